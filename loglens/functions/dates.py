@@ -29,7 +29,7 @@ def parse_game_time(text: Column) -> Column:
 
 def file_day(path: Column) -> Column:
     """The ``yyyy-MM-dd`` folder of a landed file's path as a date."""
-    return F.try_to_date(F.nullif(F.regexp_extract(path, FILE_DAY_PATTERN, 1), F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(F.regexp_extract(path, FILE_DAY_PATTERN, 1), F.lit("")), "yyyy-MM-dd")
 
 
 def compact_time_prefix(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -10,19 +11,21 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_records(tables_dir: str, sql: str) -> list[tuple]:
     """Run ``sql`` with every parquet table of ``tables_dir`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).fetchall()
 
 
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        return int(value) if value == value.to_integral_value() else round(float(value), 6)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -56,8 +59,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
-    frame = duckdb_frame(tables_dir, sql)
-    return rows_of(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+    return rows_of(duckdb_records(tables_dir, sql))
 
 
 def _key(row):
