@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import durable
+
 DEFAULT_BUCKET_BITS = 16
 DEFAULT_COARSE_BITS = 20
 KEY_BITS = 32
@@ -36,11 +38,29 @@ def explode_buckets(rules: DataFrame, lo: str = "lo", hi: str = "hi", bits: int
     return rules.withColumn("_bucket", F.explode(F.sequence(F.shiftright(F.col(lo), bits), F.shiftright(F.col(hi), bits))))
 
 
-def _maybe_broadcast(bucketed: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Broadcast the bucketed rules only after checking their row count."""
-    if broadcast_rows > 0 and bucketed.count() <= broadcast_rows:
+def bucket_rows(rules: DataFrame, lo: str = "lo", hi: str = "hi", bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """Number of rows ``explode_buckets`` makes of ``rules``, by one aggregation."""
+    spans = F.shiftright(F.col(hi), bits) - F.shiftright(F.col(lo), bits) + 1
+    return int(rules.agg(F.coalesce(F.sum(spans), F.lit(0))).first()[0])
+
+
+def _maybe_broadcast(bucketed: DataFrame, broadcast_rows: int, row_bound: int | None) -> DataFrame:
+    """Broadcast the bucketed rules only when their row count is known to be small.
+
+    ``row_bound`` is an upper bound on the bucketed rows the caller already
+    knows (for example from a superset of the rules); without one the
+    bucketed rules are materialised once and counted.  Above
+    ``broadcast_rows`` the join is a shuffled equi-join on the bucket,
+    where adaptive execution splits a hot bucket.
+    """
+    if broadcast_rows <= 0:
+        return bucketed
+    if row_bound is not None and row_bound <= broadcast_rows:
         return F.broadcast(bucketed)
-    return bucketed
+    saved = durable(bucketed)
+    if saved.count() <= broadcast_rows:
+        return F.broadcast(saved)
+    return saved
 
 
 def range_join(
@@ -52,6 +72,7 @@ def range_join(
     how: str = "inner",
     bits: int = DEFAULT_BUCKET_BITS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Join facts to every rule with ``lo <= point <= hi`` (both inclusive).
 
@@ -60,7 +81,7 @@ def range_join(
     Facts with a null point never match.  The result has the facts'
     columns followed by the rules' columns.
     """
-    bucketed = _maybe_broadcast(explode_buckets(rules, lo, hi, bits), broadcast_rows)
+    bucketed = _maybe_broadcast(explode_buckets(rules, lo, hi, bits), broadcast_rows, row_bound)
     keyed = facts.withColumn("_point_bucket", F.shiftright(F.col(point), bits))
     cond = (
         (keyed["_point_bucket"] == bucketed["_bucket"])
@@ -79,6 +100,7 @@ def range_lookup(
     default: str = "unknown",
     bits: int = DEFAULT_BUCKET_BITS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Give every fact the attributes of the one rule covering ``point``.
 
@@ -86,7 +108,7 @@ def range_lookup(
     preserved.  Facts no rule covers get ``default`` in every attribute.
     """
     slim = rules.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), *[F.col(a).alias(f"_r_{a}") for a in attrs])
-    joined = range_join(facts, slim, point, "_lo", "_hi", "left", bits, broadcast_rows)
+    joined = range_join(facts, slim, point, "_lo", "_hi", "left", bits, broadcast_rows, row_bound)
     covered = F.col("_lo").isNotNull()
     out = joined
     for a in attrs:

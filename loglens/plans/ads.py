@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from loglens.operators.grouping import observe_totals, seeded_sum, seeded_sum_by_key
 from loglens.operators.ranking import top_k
-from loglens.sources.logs import AD_COLUMNS, load, parse_ad_impressions
+from loglens.sources.logs import AD_COLUMNS, kept, load, parse_ad_impressions
 from loglens.sources.raw import once_per_line, read_table
 
 
 def ad_lines(ad_table: DataFrame, columns: list[str]) -> DataFrame:
     """Kept ad lines once per line, with ``columns``."""
-    parsed = parse_ad_impressions(ad_table).where(F.col("reason").isNull())
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parse_ad_impressions(ad_table), columns)
 
 
 def _ads(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -103,8 +102,18 @@ def ad_load_metrics(spark: SparkSession, tables_dir: str, observation: Observati
     ``observation`` receives ``lines_read`` (distinct lines), ``lines_kept``,
     ``lines_rejected`` and ``impressions`` once the returned DataFrame has
     been computed; no second pass over the input is made.
+
+    The observed query runs in a sibling session of ``spark`` (same
+    cluster and tables): once a session has observed metrics, Spark 4.1
+    cannot serialise the prediction closures of fitted ``pyspark.ml``
+    models in that session, so keeping observations apart lets the
+    caller's session go on to score models.
     """
-    parsed = parse_ad_impressions(read_table(spark, tables_dir, "ad_impressions"))
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            side.conf.set(key, value)
+    parsed = parse_ad_impressions(read_table(side, tables_dir, "ad_impressions"))
     once = once_per_line(parsed.select(*AD_COLUMNS, "reason"))
     kept = F.col("reason").isNull()
     watched = observe_totals(

@@ -22,7 +22,7 @@ from loglens.functions.dates import file_day
 from loglens.functions.net import is_ipv4
 from loglens.operators.graph import connected_components
 from loglens.operators.grouping import approx_distinct
-from loglens.sources.logs import GAME_EVENT_COLUMNS, load, parse_game_events
+from loglens.sources.logs import GAME_EVENT_COLUMNS, kept, load, parse_game_events
 from loglens.sources.raw import once_per_line, read_table
 
 REGISTRATION = 1
@@ -33,10 +33,10 @@ PURCHASE = 12
 
 def game_events(game_lines: DataFrame, columns: list[str], log_types: list[int] | None = None) -> DataFrame:
     """Kept events once per line with ``columns``, optionally of some log types only."""
-    parsed = parse_game_events(game_lines).where(F.col("reason").isNull())
+    parsed = parse_game_events(game_lines)
     if log_types is not None:
         parsed = parsed.where(F.col("log_type").isin(log_types))
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parsed, columns)
 
 
 def _events(spark: SparkSession, tables_dir: str, columns: list[str], log_types: list[int] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loglens.operators.grouping import approx_distinct
 from loglens.operators.ranges import (
     DEFAULT_BUCKET_BITS,
+    bucket_rows,
     flag_overlaps,
     merge_adjacent,
     overlapping_pairs,
@@ -34,6 +35,7 @@ from loglens.sources.logs import (
     ACCESS_HIT_COLUMNS,
     IP_RULE_COLUMNS,
     Loaded,
+    kept,
     load,
     parse_access_hits,
     parse_ip_rules,
@@ -74,13 +76,24 @@ def load_rules(rule_lines: DataFrame) -> Loaded:
 
 def valid_hits(hit_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Hits with a valid client address, once per line, with ``columns``."""
-    parsed = parse_access_hits(hit_lines).where(F.col("reason").isNull())
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parse_access_hits(hit_lines), columns)
 
 
-def locate(facts: DataFrame, rules: DataFrame, point: str = "ip_num") -> DataFrame:
-    """Add ``province`` and ``city`` of the covering accepted rule, else ``unknown``."""
-    return range_lookup(facts, rules, point, ["province", "city"], UNKNOWN)
+def rule_bucket_bound(rule_lines: DataFrame) -> int:
+    """Upper bound on bucketed rows of any subset of the well-formed rules (one scan, no shuffle)."""
+    parsed = parse_ip_rules(rule_lines)
+    return bucket_rows(parsed.where(F.col("reason").isNull()))
+
+
+def locate(facts: DataFrame, rule_lines: DataFrame, point: str = "ip_num") -> DataFrame:
+    """Add ``province`` and ``city`` of the covering accepted rule, else ``unknown``.
+
+    The broadcast size of the accepted rules is bounded by that of the
+    well-formed rules (a superset), which one aggregation over the rule
+    file gives without deriving the accepted set twice.
+    """
+    bound = rule_bucket_bound(rule_lines)
+    return range_lookup(facts, accepted_rules(rule_lines), point, ["province", "city"], UNKNOWN, row_bound=bound)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -145,14 +158,14 @@ def merged_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hit_province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid hit with the province and city of its address, or unknown."""
     hits, rules = _tables(spark, tables_dir)
-    located = locate(valid_hits(hits, ["ip_num"]), accepted_rules(rules))
+    located = locate(valid_hits(hits, ["ip_num"]), rules)
     return located.select("file", "line_no", "ip_num", "province", "city")
 
 
 def hits_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner range join of valid hits to every well-formed covering rule."""
     hits, rules = _tables(spark, tables_dir)
-    joined = range_join(valid_hits(hits, ["ip_num"]), well_formed_rules(rules), "ip_num")
+    joined = range_join(valid_hits(hits, ["ip_num"]), well_formed_rules(rules), "ip_num", row_bound=rule_bucket_bound(rules))
     return joined.select("file", "line_no", "ip_num", "lo", "hi", "province", "city")
 
 
@@ -162,7 +175,7 @@ def hits_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_hits_by_place(spark: SparkSession, tables_dir: str, place: list[str]) -> DataFrame:
     """Valid hits per ``place`` columns (province, city), unknown included."""
     hits, rules = _tables(spark, tables_dir)
-    located = locate(valid_hits(hits, ["ip_num"]), accepted_rules(rules))
+    located = locate(valid_hits(hits, ["ip_num"]), rules)
     return located.groupBy(*place).agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -191,14 +204,14 @@ def hourly_hits_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per hour of their own logged time and province; untimed hits left out."""
     hits, rules = _tables(spark, tables_dir)
     timed = valid_hits(hits, ["ip_num", "hit_time"]).where(F.col("hit_time").isNotNull())
-    located = locate(timed.withColumn("hour", F.date_trunc("hour", "hit_time")), accepted_rules(rules))
+    located = locate(timed.withColumn("hour", F.date_trunc("hour", "hit_time")), rules)
     return located.groupBy("hour", "province").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def distinct_ips_by_province_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct client addresses per province (exact below 1000)."""
     hits, rules = _tables(spark, tables_dir)
-    located = locate(valid_hits(hits, ["ip_num"]), accepted_rules(rules))
+    located = locate(valid_hits(hits, ["ip_num"]), rules)
     return approx_distinct(located, ["province"], "ip_num", "distinct_ips")
 
 
@@ -206,7 +219,7 @@ def top_hosts_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most requested hosts per province, ties by host."""
     hits, rules = _tables(spark, tables_dir)
     with_host = valid_hits(hits, ["ip_num", "host"]).where(F.col("host").isNotNull())
-    counts = locate(with_host, accepted_rules(rules)).groupBy("province", "host").agg(F.count(F.lit(1)).alias("hits"))
+    counts = locate(with_host, rules).groupBy("province", "host").agg(F.count(F.lit(1)).alias("hits"))
     top = top_n_per_group(counts, ["province"], [F.col("hits").desc(), F.col("host").asc()], 3)
     return top.select("province", F.col("rank").cast("int"), "host", "hits")
 

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from loglens.functions.dates import file_day
 from loglens.operators.ranking import top_n_per_group
-from loglens.plans.geo import accepted_rules, locate
-from loglens.sources.logs import PURCHASE_COLUMNS, load, parse_purchases, product_labels
+from loglens.plans.geo import locate
+from loglens.sources.logs import PURCHASE_COLUMNS, kept, load, parse_purchases, product_labels
 from loglens.sources.raw import once_per_line, read_table
 from loglens.sources.sinks import publish, target_from_conf
 
 
 def orders(purchase_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Well-formed orders once per line, with ``columns``."""
-    parsed = parse_purchases(purchase_lines).where(F.col("reason").isNull())
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parse_purchases(purchase_lines), columns)
 
 
 def _orders(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -30,8 +29,7 @@ def _orders(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFra
 
 
 def _located_orders(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    rules = accepted_rules(read_table(spark, tables_dir, "ip_ranges"))
-    return locate(_orders(spark, tables_dir, ["ip_num", *columns]), rules)
+    return locate(_orders(spark, tables_dir, ["ip_num", *columns]), read_table(spark, tables_dir, "ip_ranges"))
 
 
 def _target(spark: SparkSession, target):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.session import state_folder
-from loglens.sources.logs import APP_COLUMNS, load, parse_app_upgrades
+from loglens.sources.logs import APP_COLUMNS, kept, load, parse_app_upgrades
 from loglens.sources.raw import once_per_line, read_table
 
 GROUP = ["day", "user_name", "app", "channel"]
@@ -22,8 +22,7 @@ GROUP = ["day", "user_name", "app", "channel"]
 
 def launches(app_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Kept launch lines once per line, with ``columns``."""
-    parsed = parse_app_upgrades(app_lines).where(F.col("reason").isNull())
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parse_app_upgrades(app_lines), columns)
 
 
 def _launches(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

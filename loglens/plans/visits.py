@@ -16,15 +16,14 @@ from loglens.functions.dates import file_day
 from loglens.operators.ordering import with_row_position
 from loglens.operators.ranking import top_n_per_group
 from loglens.session import durable, state_folder
-from loglens.sources.logs import VISIT_COLUMNS, load, parse_teacher_visits
+from loglens.sources.logs import VISIT_COLUMNS, kept, load, parse_teacher_visits
 from loglens.sources.raw import once_per_line, read_table
 from loglens.sources.sinks import write_by_key
 
 
 def visits(visit_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Kept visits once per line, with ``columns``."""
-    parsed = parse_teacher_visits(visit_lines).where(F.col("reason").isNull())
-    return once_per_line(parsed.select(*dict.fromkeys(["file", "line_no", *columns])))
+    return kept(parse_teacher_visits(visit_lines), columns)
 
 
 def _visits(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

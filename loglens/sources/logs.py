@@ -57,7 +57,7 @@ class Loaded:
     @property
     def rows(self) -> DataFrame:
         """Kept lines, once per ``(file, line_no)``, with the layout's columns."""
-        return self._once(self.parsed.where(F.col("reason").isNull()).select(*self.columns))
+        return kept(self.parsed, self.columns, self.dedup)
 
     @property
     def rejects(self) -> DataFrame:
@@ -80,6 +80,34 @@ class Loaded:
         return self.rows
 
 
+def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame:
+    """Kept lines with ``columns`` (plus ``file``, ``line_no``), once per line.
+
+    Repeated landings are dropped before the ``reason`` filter: the
+    aggregate that drops them stops Spark from copying the parse
+    expressions into a separate filter, so each line is parsed once.
+    """
+    cols = list(dict.fromkeys(["file", "line_no", *columns]))
+    selected = parsed.select(*cols, "reason")
+    once = once_per_line(selected) if dedup else selected
+    return once.where(F.col("reason").isNull()).drop("reason")
+
+
+# Parsers run in stages: split each line once, pick fields, type them, then
+# derive the reject reason from the typed columns.  Spark keeps a stage as
+# its own projection when a later stage uses its costly results more than
+# once, so every line is split and matched once and the generated code
+# stays small enough for the JVM to compile.
+
+
+def _fields(raw: DataFrame, line: Column, sep: str, keep: list[str]) -> DataFrame:
+    return raw.select(*keep, split_fields(line, sep).alias("_f")).withColumn("_n", F.size("_f"))
+
+
+def _pick(f: DataFrame, keep: list[str], picks: dict[str, int]) -> DataFrame:
+    return f.select(*keep, "_n", *[field(F.col("_f"), i).alias(name) for name, i in picks.items()])
+
+
 # --- ip rules --------------------------------------------------------------
 
 IP_RULE_COLUMNS = ["file", "line_no", "lo", "hi", "province", "city"]
@@ -87,23 +115,27 @@ IP_RULE_COLUMNS = ["file", "line_no", "lo", "hi", "province", "city"]
 
 def parse_ip_rules(raw: DataFrame) -> DataFrame:
     """Pipe-separated IP rules: 2 ``lo`` and 3 ``hi`` (inclusive), 6 province, 7 city."""
-    f = split_fields(strip_trailing_cr(F.col("line")), "|")
-    lo = digits_to_long(field(f, 2), MAX_IPV4)
-    hi = digits_to_long(field(f, 3), MAX_IPV4)
-    reason = _first_reason(
-        (F.size(f) >= 8, "field_count"),
-        (is_ascii_digits(field(f, 2)) & is_ascii_digits(field(f, 3)), "bound_not_number"),
-        (lo.isNotNull() & hi.isNotNull() & (lo <= hi), "bound_range"),
+    keep = ["file", "line_no"]
+    picked = _pick(
+        _fields(raw, strip_trailing_cr(F.col("line")), "|", keep),
+        keep,
+        {"_lo": 2, "_hi": 3, "province": 6, "city": 7},
     )
-    return raw.select(
-        "file",
-        "line_no",
-        lo.alias("lo"),
-        hi.alias("hi"),
-        field(f, 6).alias("province"),
-        field(f, 7).alias("city"),
-        reason.alias("reason"),
+    typed = picked.select(
+        *keep,
+        "_n",
+        "province",
+        "city",
+        (is_ascii_digits(F.col("_lo")) & is_ascii_digits(F.col("_hi"))).alias("_digits"),
+        digits_to_long(F.col("_lo"), MAX_IPV4).alias("lo"),
+        digits_to_long(F.col("_hi"), MAX_IPV4).alias("hi"),
     )
+    reason = _first_reason(
+        (F.col("_n") >= 8, "field_count"),
+        (F.col("_digits"), "bound_not_number"),
+        (F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")), "bound_range"),
+    )
+    return typed.select(*keep, "lo", "hi", "province", "city", reason.alias("reason"))
 
 
 # --- access log ------------------------------------------------------------
@@ -113,19 +145,18 @@ ACCESS_HIT_COLUMNS = ["file", "line_no", "hit_time", "ip", "ip_num"]
 
 def parse_access_hits(raw: DataFrame) -> DataFrame:
     """Pipe-separated hits: 0 compact time, 1 client IPv4, 2 host."""
-    f = split_fields(F.col("line"), "|")
-    ip = field(f, 1)
-    ip_num = ipv4_to_num(ip)
-    reason = _first_reason((F.size(f) >= 2, "field_count"), (ip_num.isNotNull(), "bad_ip"))
-    return raw.select(
-        "file",
-        "line_no",
-        compact_time_prefix(field(f, 0)).alias("hit_time"),
-        ip.alias("ip"),
-        ip_num.alias("ip_num"),
-        field(f, 2).alias("host"),
-        reason.alias("reason"),
+    keep = ["file", "line_no"]
+    picked = _pick(_fields(raw, F.col("line"), "|", keep), keep, {"_time": 0, "ip": 1, "host": 2})
+    typed = picked.select(
+        *keep,
+        "_n",
+        "ip",
+        "host",
+        compact_time_prefix(F.col("_time")).alias("hit_time"),
+        ipv4_to_num(F.col("ip")).alias("ip_num"),
     )
+    reason = _first_reason((F.col("_n") >= 2, "field_count"), (F.col("ip_num").isNotNull(), "bad_ip"))
+    return typed.select(*keep, "hit_time", "ip", "ip_num", "host", reason.alias("reason"))
 
 
 # --- purchases -------------------------------------------------------------
@@ -135,24 +166,27 @@ PURCHASE_COLUMNS = ["file", "line_no", "user_id", "ip_num", "category", "product
 
 def parse_purchases(raw: DataFrame) -> DataFrame:
     """Space-separated orders: user, buyer IPv4, category, product, integer price."""
-    f = split_fields(F.col("line"), " ")
-    price = digits_to_long(field(f, 4), MAX_INT)
-    ip_num = ipv4_to_num(field(f, 1))
-    reason = _first_reason(
-        (F.size(f) == 5, "field_count"),
-        (price.isNotNull(), "bad_price"),
-        (ip_num.isNotNull(), "bad_ip"),
+    keep = ["file", "line_no"]
+    picked = _pick(
+        _fields(raw, F.col("line"), " ", keep),
+        keep,
+        {"user_id": 0, "_ip": 1, "category": 2, "product": 3, "_price": 4},
     )
-    return raw.select(
-        "file",
-        "line_no",
-        field(f, 0).alias("user_id"),
-        ip_num.alias("ip_num"),
-        field(f, 2).alias("category"),
-        field(f, 3).alias("product"),
-        price.alias("price"),
-        reason.alias("reason"),
+    typed = picked.select(
+        *keep,
+        "_n",
+        "user_id",
+        "category",
+        "product",
+        digits_to_long(F.col("_price"), MAX_INT).alias("price"),
+        ipv4_to_num(F.col("_ip")).alias("ip_num"),
+    )
+    reason = _first_reason(
+        (F.col("_n") == 5, "field_count"),
+        (F.col("price").isNotNull(), "bad_price"),
+        (F.col("ip_num").isNotNull(), "bad_ip"),
     )
+    return typed.select(*keep, "user_id", "ip_num", "category", "product", "price", reason.alias("reason"))
 
 
 # --- product tags ----------------------------------------------------------
@@ -160,10 +194,10 @@ def parse_purchases(raw: DataFrame) -> DataFrame:
 
 def parse_product_tags(raw: DataFrame) -> DataFrame:
     """Space-separated tags: 0 running number (ignored), 1 product, 2 label."""
-    f = split_fields(F.col("line"), " ")
-    label = field(f, 2)
-    reason = _first_reason((F.size(f) >= 3, "field_count"), (label != "", "empty_label"))
-    return raw.select("file", "line_no", field(f, 1).alias("product"), label.alias("label"), reason.alias("reason"))
+    keep = ["file", "line_no"]
+    picked = _pick(_fields(raw, F.col("line"), " ", keep), keep, {"product": 1, "label": 2})
+    reason = _first_reason((F.col("_n") >= 3, "field_count"), (F.col("label") != "", "empty_label"))
+    return picked.select(*keep, "product", "label", reason.alias("reason"))
 
 
 def product_labels(raw: DataFrame) -> DataFrame:
@@ -193,27 +227,30 @@ def _strict_integer(c: Column, type_name: str) -> Column:
 
 def parse_game_events(raw: DataFrame) -> DataFrame:
     """Nine pipe fields: type, Chinese wall-clock time, ip, role, class, gender, level, ingots, gold."""
-    f = split_fields(F.col("line"), "|")
-    log_type = F.when(is_ascii_digits(field(f, 0)), field(f, 0).try_cast("int"))
-    event_time = parse_game_time(field(f, 1))
-    reason = _first_reason(
-        (F.size(f) == 9, "field_count"),
-        (log_type.isNotNull(), "log_type"),
-        (event_time.isNotNull(), "time"),
+    keep = ["file", "line_no"]
+    picked = _pick(
+        _fields(raw, F.col("line"), "|", keep),
+        keep,
+        {"_type": 0, "_time": 1, "ip": 2, "role_name": 3, "role_class": 4, "gender": 5, "_level": 6, "_ingots": 7},
     )
-    return raw.select(
-        "file",
-        "line_no",
-        log_type.alias("log_type"),
-        event_time.alias("event_time"),
-        field(f, 2).alias("ip"),
-        field(f, 3).alias("role_name"),
-        field(f, 4).alias("role_class"),
-        field(f, 5).alias("gender"),
-        _strict_integer(field(f, 6), "int").alias("level"),
-        _strict_integer(field(f, 7), "bigint").alias("ingots"),
-        reason.alias("reason"),
+    typed = picked.select(
+        *keep,
+        "_n",
+        "ip",
+        "role_name",
+        "role_class",
+        "gender",
+        F.when(is_ascii_digits(F.col("_type")), F.col("_type").try_cast("int")).alias("log_type"),
+        parse_game_time(F.col("_time")).alias("event_time"),
+        _strict_integer(F.col("_level"), "int").alias("level"),
+        _strict_integer(F.col("_ingots"), "bigint").alias("ingots"),
+    )
+    reason = _first_reason(
+        (F.col("_n") == 9, "field_count"),
+        (F.col("log_type").isNotNull(), "log_type"),
+        (F.col("event_time").isNotNull(), "time"),
     )
+    return typed.select(*GAME_EVENT_COLUMNS, reason.alias("reason"))
 
 
 # --- app launches ----------------------------------------------------------
@@ -223,23 +260,20 @@ APP_COLUMNS = ["file", "line_no", "day", "user_name", "app", "channel", "city",
 
 def parse_app_upgrades(raw: DataFrame) -> DataFrame:
     """Comma-separated launches: day, user, app, channel, city, version such as ``v1.2``."""
-    f = split_fields(F.col("line"), ",")
-    version_text = field(f, 5)
-    number = F.substring(version_text, 2, 1 << 30)
+    keep = ["file", "line_no"]
+    picked = _pick(
+        _fields(raw, F.col("line"), ",", keep),
+        keep,
+        {"day": 0, "user_name": 1, "app": 2, "channel": 3, "city": 4, "version_text": 5},
+    )
+    number = F.substring(F.col("version_text"), 2, 1 << 30)
     numeric = F.coalesce(number.rlike("\\A[0-9]+(\\.[0-9]+)?\\z"), F.lit(False))
-    reason = _first_reason((F.size(f) >= 6, "field_count"), (numeric, "bad_version"))
-    return raw.select(
-        "file",
-        "line_no",
-        field(f, 0).alias("day"),
-        field(f, 1).alias("user_name"),
-        field(f, 2).alias("app"),
-        field(f, 3).alias("channel"),
-        field(f, 4).alias("city"),
-        version_text.alias("version_text"),
+    typed = picked.select(
+        *keep, "_n", "day", "user_name", "app", "channel", "city", "version_text",
         F.when(numeric, number.try_cast("double")).alias("version"),
-        reason.alias("reason"),
     )
+    reason = _first_reason((F.col("_n") >= 6, "field_count"), (F.col("version").isNotNull(), "bad_version"))
+    return typed.select(*APP_COLUMNS, reason.alias("reason"))
 
 
 # --- ad impressions --------------------------------------------------------
@@ -249,25 +283,27 @@ AD_COLUMNS = ["file", "line_no", "ad_id", "keywords", "impressions", "clicks"]
 
 def parse_ad_impressions(raw: DataFrame) -> DataFrame:
     """Comma-separated ad lines: id, ``|``-joined keywords, impressions, clicks."""
-    f = split_fields(F.col("line"), ",")
-    impressions = digits_to_long(field(f, 2), MAX_BIGINT)
-    clicks = digits_to_long(field(f, 3), MAX_BIGINT)
-    keywords = F.filter(F.split(field(f, 1), "\\|", -1), lambda k: k != "")
-    reason = _first_reason(
-        (F.size(f) >= 4, "field_count"),
-        (is_ascii_digits(field(f, 0)), "bad_ad_id"),
-        (is_ascii_digits(field(f, 2)) & is_ascii_digits(field(f, 3)), "bad_counts"),
-        (impressions.isNotNull() & clicks.isNotNull(), "count_range"),
+    keep = ["file", "line_no"]
+    picked = _pick(
+        _fields(raw, F.col("line"), ",", keep), keep, {"ad_id": 0, "_keywords": 1, "_impressions": 2, "_clicks": 3}
     )
-    return raw.select(
-        "file",
-        "line_no",
-        field(f, 0).alias("ad_id"),
-        keywords.alias("keywords"),
-        impressions.alias("impressions"),
-        clicks.alias("clicks"),
-        reason.alias("reason"),
+    typed = picked.select(
+        *keep,
+        "_n",
+        "ad_id",
+        F.filter(F.split(F.col("_keywords"), "\\|", -1), lambda k: k != "").alias("keywords"),
+        (is_ascii_digits(F.col("_impressions")) & is_ascii_digits(F.col("_clicks"))).alias("_digits"),
+        is_ascii_digits(F.col("ad_id")).alias("_id_ok"),
+        digits_to_long(F.col("_impressions"), MAX_BIGINT).alias("impressions"),
+        digits_to_long(F.col("_clicks"), MAX_BIGINT).alias("clicks"),
     )
+    reason = _first_reason(
+        (F.col("_n") >= 4, "field_count"),
+        (F.col("_id_ok"), "bad_ad_id"),
+        (F.col("_digits"), "bad_counts"),
+        (F.col("impressions").isNotNull() & F.col("clicks").isNotNull(), "count_range"),
+    )
+    return typed.select(*AD_COLUMNS, reason.alias("reason"))
 
 
 # --- teacher visits --------------------------------------------------------
@@ -277,15 +313,11 @@ VISIT_COLUMNS = ["file", "line_no", "subject", "teacher"]
 
 def parse_teacher_visits(raw: DataFrame) -> DataFrame:
     """Visit URLs ``http://<subject>.<domain>/<teacher>``, split on ``/``."""
-    f = split_fields(F.col("line"), "/")
-    teacher = field(f, 3)
-    reason = _first_reason((F.size(f) >= 4, "field_count"), (teacher != "", "no_teacher"))
-    return raw.select(
-        "file",
-        "line_no",
-        F.substring_index(field(f, 2), ".", 1).alias("subject"),
-        teacher.alias("teacher"),
-        reason.alias("reason"),
+    keep = ["file", "line_no"]
+    picked = _pick(_fields(raw, F.col("line"), "/", keep), keep, {"_host": 2, "teacher": 3})
+    reason = _first_reason((F.col("_n") >= 4, "field_count"), (F.col("teacher") != "", "no_teacher"))
+    return picked.select(
+        *keep, F.substring_index(F.col("_host"), ".", 1).alias("subject"), "teacher", reason.alias("reason")
     )
 
 
@@ -297,33 +329,37 @@ URL_DB_COLUMNS = ["file", "line_no", "url_key", "new_type"]
 
 def parse_url_catalog(raw: DataFrame) -> DataFrame:
     """Tab-separated ``http://<host>``, ``#``, old category; keyed by MD5 of the host."""
-    f = F.split(strip_trailing_cr(F.col("line")), "\t", -1)
-    url = field(f, 0)
-    host = F.substring_index(F.substring(url, 8, 1 << 30), "/", 1)
+    keep = ["file", "line_no"]
+    split = raw.select(*keep, F.split(strip_trailing_cr(F.col("line")), "\t", -1).alias("_f"))
+    picked = split.select(
+        *keep, F.size("_f").alias("_n"), field(F.col("_f"), 0).alias("_url"), field(F.col("_f"), 1).alias("_mark"),
+        field(F.col("_f"), 2).alias("old_type"),
+    )
+    host = F.substring_index(F.substring(F.col("_url"), 8, 1 << 30), "/", 1)
+    typed = picked.select(*keep, "_n", "_url", "_mark", "old_type", host.alias("host"))
     reason = _first_reason(
-        (F.size(f) == 3, "field_count"),
-        (field(f, 1) == "#", "no_marker"),
-        (url.startswith("http://"), "not_http"),
+        (F.col("_n") == 3, "field_count"),
+        (F.col("_mark") == "#", "no_marker"),
+        (F.col("_url").startswith("http://"), "not_http"),
     )
-    return raw.select(
-        "file",
-        "line_no",
-        host.alias("host"),
-        F.substring(F.md5(F.encode(host, "UTF-8")), 1, 14).alias("url_key"),
-        field(f, 2).alias("old_type"),
+    return typed.select(
+        *keep,
+        "host",
+        F.substring(F.md5(F.encode(F.col("host"), "UTF-8")), 1, 14).alias("url_key"),
+        "old_type",
         reason.alias("reason"),
     )
 
 
 def parse_url_db(raw: DataFrame) -> DataFrame:
     """Fixed width: 14-character key, then the untrimmed new category."""
-    line = strip_trailing_cr(F.col("line"))
-    reason = _first_reason((F.length(line) > 14, "short_line"))
-    return raw.select(
+    stripped = raw.select("file", "line_no", strip_trailing_cr(F.col("line")).alias("_l"))
+    reason = _first_reason((F.length("_l") > 14, "short_line"))
+    return stripped.select(
         "file",
         "line_no",
-        F.substring(line, 1, 14).alias("url_key"),
-        F.substring(line, 15, 1 << 30).alias("new_type"),
+        F.substring("_l", 1, 14).alias("url_key"),
+        F.substring("_l", 15, 1 << 30).alias("new_type"),
         reason.alias("reason"),
     )
 
@@ -336,31 +372,16 @@ VIEWING_COLUMNS = ["file", "line_no", "id", "year", "month", "movie"]
 
 def parse_members(raw: DataFrame) -> DataFrame:
     """Space-separated members: id, age, name; later words ignored."""
-    f = split_fields(F.col("line"), " ")
-    reason = _first_reason((F.size(f) >= 3, "field_count"))
-    return raw.select(
-        "file",
-        "line_no",
-        field(f, 0).alias("id"),
-        field(f, 1).alias("age"),
-        field(f, 2).alias("name"),
-        reason.alias("reason"),
-    )
+    keep = ["file", "line_no"]
+    picked = _pick(_fields(raw, F.col("line"), " ", keep), keep, {"id": 0, "age": 1, "name": 2})
+    return picked.select(*MEMBER_COLUMNS, _first_reason((F.col("_n") >= 3, "field_count")).alias("reason"))
 
 
 def parse_viewings(raw: DataFrame) -> DataFrame:
     """Space-separated viewings: member id, year, month, movie; later words ignored."""
-    f = split_fields(F.col("line"), " ")
-    reason = _first_reason((F.size(f) >= 4, "field_count"))
-    return raw.select(
-        "file",
-        "line_no",
-        field(f, 0).alias("id"),
-        field(f, 1).alias("year"),
-        field(f, 2).alias("month"),
-        field(f, 3).alias("movie"),
-        reason.alias("reason"),
-    )
+    keep = ["file", "line_no"]
+    picked = _pick(_fields(raw, F.col("line"), " ", keep), keep, {"id": 0, "year": 1, "month": 2, "movie": 3})
+    return picked.select(*VIEWING_COLUMNS, _first_reason((F.col("_n") >= 4, "field_count")).alias("reason"))
 
 
 def load(parsed: DataFrame, columns: list[str], dedup: bool = True) -> Loaded:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import file_day
-from loglens.plans.geo import accepted_rules, locate
+from loglens.plans.geo import locate
 from loglens.sources.logs import parse_access_hits, parse_ad_impressions, parse_game_events, parse_purchases
 from loglens.sources.raw import read_table
 from loglens.streaming.incremental import StreamSpec, default_spec, once_per_line_stream, run_to_completion
@@ -37,7 +37,7 @@ def streaming_province_hits(
 ) -> DataFrame:
     """Hits per province kept current as access files land; unknown included."""
     spec = spec or default_spec(spark, tables_dir, "access_hits", "province-hits-stream", state_dir)
-    rules = accepted_rules(read_table(spark, tables_dir, "ip_ranges"))
+    rules = read_table(spark, tables_dir, "ip_ranges")
 
     def build(rows: DataFrame) -> DataFrame:
         hits = parse_access_hits(rows).where(F.col("reason").isNull()).select("file", "line_no", "ip_num")
@@ -52,7 +52,7 @@ def streaming_province_revenue(
 ) -> DataFrame:
     """Revenue per province kept current as purchase files land; unknown included."""
     spec = spec or default_spec(spark, tables_dir, "purchase_log", "province-revenue-stream", state_dir)
-    rules = accepted_rules(read_table(spark, tables_dir, "ip_ranges"))
+    rules = read_table(spark, tables_dir, "ip_ranges")
 
     def build(rows: DataFrame) -> DataFrame:
         orders = parse_purchases(rows).where(F.col("reason").isNull()).select("file", "line_no", "ip_num", "price")

@@ -58,3 +58,14 @@ def test_return_model_covers_every_new_player(spark, sf_mid):
         per_day[r.day] = per_day.get(r.day, 0) + 1
     assert sum(per_day.values()) == len({(r.day, r.role_name) for r in rows})
     assert set(per_day) == {r.day for r in cohort.collect()}
+
+
+def test_models_still_score_after_observed_metrics(spark, sf_small):
+    from pyspark.sql import Observation
+
+    from loglens.plans import ads
+
+    obs = Observation("side_totals")
+    ads.ad_load_metrics(spark, sf_small, obs).collect()
+    assert obs.get["lines_kept"] > 0
+    assert models.ad_click_model(spark, sf_small).count() > 0
