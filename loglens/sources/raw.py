@@ -47,8 +47,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def once_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``(file, line_no)``.
 
-    Apply it after filters and projections so the shuffle carries only the
-    columns a job needs.  The key is unique per log line, so the shuffle
-    has no hot key even when a single source dominates the log.
+    Apply it after projections so the shuffle carries only the columns a
+    job needs.  The key is unique per log line, so the shuffle has no hot
+    key even when a single source dominates the log.  Other columns come
+    out as aggregate results, so a later filter on them (such as the
+    parse's reject reason) cannot be pushed back into the parse, which
+    would make Spark evaluate the parse expressions a second time.
     """
     return df.dropDuplicates(LINE_KEY)
