@@ -97,11 +97,15 @@ def retention_by_role_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retained_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Role names registered on a day and logging in on the next."""
+    """Role names registered on a day and logging in on the next.
+
+    The set of (day, name) registrations intersected with the set of
+    (day before, name) logins; Spark runs the intersection as a semi join.
+    """
     daily = _daily(spark, tables_dir, ["role_name"])
-    cohort = daily.where(F.col("registrations") > 0).select("role_name", "day")
-    next_day = daily.where(F.col("logged_in")).select("role_name", F.date_sub("day", 1).alias("day"))
-    return cohort.join(next_day, ["role_name", "day"]).select("day", "role_name")
+    cohort = daily.where(F.col("registrations") > 0).select("day", "role_name")
+    next_day = daily.where(F.col("logged_in")).select(F.date_sub("day", 1).alias("day"), "role_name")
+    return cohort.intersect(next_day)
 
 
 def retention_curve(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:

@@ -13,6 +13,7 @@ the caller so it can run after the caller's own filters and projections.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -93,6 +94,57 @@ def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame
     return once.where(F.col("reason").isNull()).drop("reason")
 
 
+def load_delimited(
+    lines: DataFrame,
+    sep: str,
+    fields: list[tuple[str, int, str]],
+    min_fields: int | None = None,
+    exact_fields: int | None = None,
+    limit: int | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Turn a separated log into a typed table with a ``reason`` per line.
+
+    ``fields`` lists ``(name, position, type)``; values are cast with
+    ``try_cast`` and a value that does not convert rejects the line
+    (``bad_<name>``).  Trailing empty fields are dropped before counting;
+    ``min_fields`` or ``exact_fields`` reject short or long lines
+    (``field_count``).  With ``limit`` the line is cut into at most that
+    many fields and the last one keeps the rest of the line.  ``keep``
+    names columns of ``lines`` carried through (default ``file`` and
+    ``line_no`` when present).
+    """
+    carried = keep if keep is not None else [c for c in ("file", "line_no") if c in lines.columns]
+    if limit:
+        split = F.split(F.col("line"), re.escape(sep), limit)
+    else:
+        split = split_fields(F.col("line"), sep)
+    staged = lines.select(*carried, split.alias("_f")).withColumn("_n", F.size("_f"))
+    raw_values = staged.select(*carried, "_n", *[field(F.col("_f"), pos).alias(f"_raw_{name}") for name, pos, _ in fields])
+    typed = raw_values.select(
+        *carried,
+        "_n",
+        *[F.col(f"_raw_{name}") for name, _, _ in fields],
+        *[F.col(f"_raw_{name}").try_cast(kind).alias(name) for name, _, kind in fields],
+    )
+    checks = []
+    if min_fields is not None:
+        checks.append((F.col("_n") >= min_fields, "field_count"))
+    if exact_fields is not None:
+        checks.append((F.col("_n") == exact_fields, "field_count"))
+    for name, _, kind in fields:
+        if kind != "string":
+            checks.append((F.col(f"_raw_{name}").isNull() | F.col(name).isNotNull(), f"bad_{name}"))
+    reason = _first_reason(*checks) if checks else F.lit(None).cast("string")
+    return typed.select(*carried, *[name for name, _, _ in fields], reason.alias("reason"))
+
+
+def drop_malformed(lines: DataFrame, sep: str, n: int, exact: bool = True) -> DataFrame:
+    """Lines with exactly (or at least) ``n`` fields after trailing empty fields are dropped."""
+    count = F.size(split_fields(F.col("line"), sep))
+    return lines.where(count == n if exact else count >= n)
+
+
 # Parsers run in stages: split each line once, pick fields, type them, then
 # derive the reject reason from the typed columns.  Spark keeps a stage as
 # its own projection when a later stage uses its costly results more than
