@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loglens.operators.grouping import observe_totals, seeded_sum, seeded_sum_by_key
 from loglens.operators.ranking import top_k
 from loglens.sources.logs import AD_COLUMNS, kept, load, parse_ad_impressions
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 
 
@@ -37,9 +38,7 @@ def keyword_rows(ads: DataFrame) -> DataFrame:
 def load_ad_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ad lines with their keyword list; rejects go to a quarantine."""
     loaded = load(parse_ad_impressions(read_table(spark, tables_dir, "ad_impressions")), AD_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "ad-impressions"))
 
 
 def ad_keyword_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from loglens.functions.net import is_ipv4
 from loglens.operators.graph import connected_components
 from loglens.operators.grouping import approx_distinct
 from loglens.sources.logs import GAME_EVENT_COLUMNS, kept, load, parse_game_events
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 
 REGISTRATION = 1
@@ -55,9 +56,7 @@ def _daily(spark: SparkSession, tables_dir: str, identity: list[str]) -> DataFra
 def load_game_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed game events; dropped lines go to a quarantine with their reason."""
     loaded = load(parse_game_events(read_table(spark, tables_dir, "game_log")), GAME_EVENT_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "game-events"))
 
 
 def game_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ from loglens.sources.logs import (
     parse_access_hits,
     parse_ip_rules,
 )
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
-from loglens.sources.sinks import publish, target_from_conf
+from loglens.sources.sinks import publish, report_target
 
 RULE_KEY = ["lo", "hi", "province", "city"]
 UNKNOWN = "unknown"
@@ -106,31 +107,31 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def load_ip_ranges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, validated, disjoint IP rules; rejects go to a quarantine table.
 
-    With ``out_dir`` the accepted rules and the quarantine (``file,
-    line_no, reason``) are written there as tables.
+    The accepted rules (one row per distinct rule) and the quarantine
+    (``file, line_no, reason``, overlapping rules included) are written as
+    tables under ``out_dir``, by default a new folder under the checkpoint
+    root; the rules are returned as written.
     """
     loaded = load_rules(read_table(spark, tables_dir, "ip_ranges"))
-    rules = loaded.rows.select(*RULE_KEY).distinct()
-    if out_dir:
-        loaded.write(out_dir)
-    return rules
+    root = (out_dir or new_output_folder(spark, "ip-rules")).rstrip("/")
+    loaded.rows.select(*RULE_KEY).distinct().write.mode("errorifexists").parquet(f"{root}/rules")
+    loaded.rejects.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/rules")
 
 
 def load_access_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed row per access line with a valid IPv4 client address."""
     loaded = load(parse_access_hits(read_table(spark, tables_dir, "access_hits")), ACCESS_HIT_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "access-hits"))
 
 
 def dedup_access_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw access log with repeated landings removed, one row per line."""
     raw = read_table(spark, tables_dir, "access_hits")
     rows = once_per_line(raw.select("file", "line_no", "received_at", "line"))
-    if out_dir:
-        rows.write.mode("errorifexists").parquet(out_dir)
-    return rows
+    target = out_dir or new_output_folder(spark, "access-hits-once")
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 # --- rule-file quality -----------------------------------------------------
@@ -182,15 +183,16 @@ def count_hits_by_place(spark: SparkSession, tables_dir: str, place: list[str])
 def province_hits_report(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Hits per province, unknown included, appended to report table ``access_log``.
 
-    The target comes from ``target`` or the session conf (see
-    ``target_from_conf``); the table gets columns ``(province, counts)``.
+    The target is ``target``, else the one named in the session conf, else
+    the report folder under the checkpoint root (see ``report_target``);
+    the table gets columns ``(province, counts)``.
     """
     counts = count_hits_by_place(spark, tables_dir, ["province"])
     return publish(
         counts,
         "access_log",
         ["province", "counts"],
-        target if target is not None else target_from_conf(spark),
+        report_target(spark, target),
         "province VARCHAR(255), counts BIGINT",
     )
 

@@ -15,8 +15,9 @@ from loglens.functions.dates import file_day
 from loglens.operators.ranking import top_n_per_group
 from loglens.plans.geo import locate
 from loglens.sources.logs import PURCHASE_COLUMNS, kept, load, parse_purchases, product_labels
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
-from loglens.sources.sinks import publish, target_from_conf
+from loglens.sources.sinks import publish, report_target
 
 
 def orders(purchase_lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,15 +34,13 @@ def _located_orders(spark: SparkSession, tables_dir: str, columns: list[str]) ->
 
 
 def _target(spark: SparkSession, target):
-    return target if target is not None else target_from_conf(spark)
+    return report_target(spark, target)
 
 
 def load_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed orders with the buyer's address number; rejects go to a quarantine."""
     loaded = load(parse_purchases(read_table(spark, tables_dir, "purchase_log")), PURCHASE_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "purchases"))
 
 
 def load_product_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.session import state_folder
 from loglens.sources.logs import APP_COLUMNS, kept, load, parse_app_upgrades
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 
 GROUP = ["day", "user_name", "app", "channel"]
@@ -32,9 +33,7 @@ def _launches(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataF
 def load_app_upgrades(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed launch lines with a numeric version; rejects go to a quarantine."""
     loaded = load(parse_app_upgrades(read_table(spark, tables_dir, "app_upgrades")), APP_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "app-upgrades"))
 
 
 def version_span(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from loglens.operators.ordering import with_row_position
 from loglens.operators.ranking import top_n_per_group
 from loglens.session import durable, state_folder
 from loglens.sources.logs import VISIT_COLUMNS, kept, load, parse_teacher_visits
+from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 from loglens.sources.sinks import write_by_key
 
@@ -33,9 +34,7 @@ def _visits(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFra
 def load_teacher_visits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed visits (subject, teacher); lines without both are rejected."""
     loaded = load(parse_teacher_visits(read_table(spark, tables_dir, "teacher_visits")), VISIT_COLUMNS)
-    if out_dir:
-        return loaded.write(out_dir)
-    return loaded.rows
+    return loaded.write(out_dir or new_output_folder(spark, "teacher-visits"))
 
 
 def teacher_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,13 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder ``outputs/<name>-<id>`` under the checkpoint root."""
+    import uuid
+
+    return f"{checkpoint_root(spark).rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
+
+
 def state_folder(spark: SparkSession, name: str) -> str:
     """A stable folder for a named job's state under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}"

@@ -66,19 +66,21 @@ class Loaded:
         return self._once(self.parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "reason"))
 
     def write(self, out_dir: str, mode: str = "errorifexists") -> DataFrame:
-        """Write the typed table and the quarantine under ``out_dir``.
+        """Write the typed table (``rows``) and the quarantine under ``out_dir``.
 
         The parse is persisted once so both outputs come from one scan of
-        the input; lost blocks are recomputed from the scan.
+        the input; lost blocks are recomputed from the scan.  Returns the
+        typed table as written.
         """
+        root = out_dir.rstrip("/")
         cached = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             done = Loaded(cached, self.columns, self.dedup)
-            done.rows.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/rows")
-            done.rejects.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/quarantine")
+            done.rows.write.mode(mode).parquet(f"{root}/rows")
+            done.rejects.write.mode(mode).parquet(f"{root}/quarantine")
         finally:
             cached.unpersist()
-        return self.rows
+        return self.parsed.sparkSession.read.parquet(f"{root}/rows")
 
 
 def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame:

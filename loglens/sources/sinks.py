@@ -65,6 +65,19 @@ def target_from_conf(spark: SparkSession) -> JdbcTarget | FolderTarget | None:
     return None
 
 
+def report_target(spark: SparkSession, target=None):
+    """``target`` if given, else the one named in the session conf, else the
+    folder of report tables ``reports`` under the checkpoint root."""
+    if target is not None:
+        return target
+    configured = target_from_conf(spark)
+    if configured is not None:
+        return configured
+    from loglens.session import checkpoint_root
+
+    return FolderTarget(f"{checkpoint_root(spark).rstrip('/')}/reports")
+
+
 def publish(
     df: DataFrame,
     table: str,

@@ -106,3 +106,34 @@ def test_report_raises_when_write_fails(spark, sf_small):
     broken = JdbcTarget("jdbc:derby:memory:missing_db_no_create", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     with pytest.raises(Exception):
         geo.province_hits_report(spark, sf_small, broken)
+
+
+def test_rule_loader_writes_rules_and_quarantine(spark, sf_mid, scratch_dir):
+    out = f"{scratch_dir}/rules"
+    rules = geo.load_ip_ranges(spark, sf_mid, out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert "overlap" in reasons and reasons <= {"overlap", "field_count", "bound_not_number", "bound_range"}
+    lines = spark.read.parquet(f"{sf_mid}/ip_ranges.parquet").count()
+    from loglens.sources.logs import parse_ip_rules
+
+    kept_lines = (
+        parse_ip_rules(spark.read.parquet(f"{sf_mid}/ip_ranges.parquet"))
+        .join(rules, ["lo", "hi", "province", "city"])
+        .count()
+    )
+    assert quarantine.count() + kept_lines == lines
+
+
+def test_access_loader_quarantine_and_default_report(spark, sf_small, scratch_dir):
+    out = f"{scratch_dir}/hits"
+    rows = geo.load_access_hits(spark, sf_small, out)
+    rejects = spark.read.parquet(f"{out}/quarantine")
+    distinct_lines = spark.read.parquet(f"{sf_small}/access_hits.parquet").select("file", "line_no").distinct().count()
+    assert rows.count() + rejects.count() == distinct_lines
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"field_count", "bad_ip"}
+    from loglens.session import checkpoint_root
+
+    before = geo.province_hits_report(spark, sf_small).count()
+    stored = spark.read.parquet(f"{checkpoint_root(spark)}/reports/access_log")
+    assert stored.columns == ["province", "counts"] and stored.count() >= before
