@@ -281,3 +281,36 @@ def province_hits_by_function(spark: SparkSession, tables_dir: str) -> DataFrame
     register_ip2province(spark, accepted_rules(rules))
     valid_hits(hits, ["ip_num"]).createOrReplaceTempView("hits")
     return spark.sql(PROVINCE_BY_FUNCTION_SQL)
+
+
+# --- client and referrer reports -------------------------------------------
+
+
+def hits_by_client_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid hits per client platform and browser major version from the user agent.
+
+    The user agent (field 4) names ``Browser/<major>.<minor>`` and
+    ``Platform <name>``; lines without them count under ``unknown``.
+    """
+    rows = valid_hits(read_table(spark, tables_dir, "access_hits"), ["agent"])
+    platform = F.nullif(F.regexp_extract("agent", "Platform ([^);]+)", 1), F.lit(""))
+    major = F.nullif(F.regexp_extract("agent", "Browser/([0-9]+)", 1), F.lit(""))
+    return rows.groupBy(
+        F.coalesce(platform, F.lit(UNKNOWN)).alias("platform"),
+        F.coalesce(major, F.lit(UNKNOWN)).alias("browser_major"),
+    ).agg(F.count(F.lit(1)).alias("hits"))
+
+
+def top_referrer_hosts_by_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` referring hosts sending most hits to each province (ties by host).
+
+    The referrer is field 5; hits without one, or whose referrer has no
+    ``scheme://host`` part, are left out.
+    """
+    hits, rules = _tables(spark, tables_dir)
+    rows = valid_hits(hits, ["ip_num", "referrer"])
+    host = F.nullif(F.regexp_extract("referrer", "\\A[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1), F.lit(""))
+    with_host = rows.withColumn("referrer_host", host).where(F.col("referrer_host").isNotNull())
+    counts = locate(with_host, rules).groupBy("province", "referrer_host").agg(F.count(F.lit(1)).alias("hits"))
+    top = top_n_per_group(counts, ["province"], [F.col("hits").desc(), F.col("referrer_host").asc()], n)
+    return top.select("province", F.col("rank").cast("int"), "referrer_host", "hits")

@@ -46,7 +46,7 @@ hits AS (
   SELECT DISTINCT ON (file, line_no) file, line_no,
          CASE WHEN regexp_full_match(substr(f[1], 1, 14), '[0-9]{14}')
               THEN try_strptime(substr(f[1], 1, 14), '%Y%m%d%H%M%S') END AS hit_time,
-         ip, f[3] AS host,
+         ip, f[3] AS host, f[5] AS agent, f[6] AS referrer,
          CAST(o[1] AS BIGINT) * 16777216 + CAST(o[2] AS BIGINT) * 65536
            + CAST(o[3] AS BIGINT) * 256 + CAST(o[4] AS BIGINT) AS ip_num
   FROM hit_parts
@@ -119,3 +119,17 @@ SELECT min(lo) AS lo, max(hi) AS hi, any_value(province) AS province, any_value(
 FROM marked GROUP BY chain"""
 
 DEDUP_ACCESS_HITS_SQL = """SELECT DISTINCT ON (file, line_no) file, line_no, received_at, line FROM access_hits"""
+
+HITS_BY_CLIENT_PLATFORM_SQL = f"""WITH {RULES_CTE}, {HITS_CTE}
+SELECT coalesce(nullif(regexp_extract(agent, 'Platform ([^);]+)', 1), ''), 'unknown') AS platform,
+       coalesce(nullif(regexp_extract(agent, 'Browser/([0-9]+)', 1), ''), 'unknown') AS browser_major,
+       count(*) AS hits
+FROM hits GROUP BY 1, 2"""
+
+TOP_REFERRER_HOSTS_BY_PROVINCE_SQL = f"""WITH {RULES_CTE}, {HITS_CTE},
+refs AS (SELECT province, nullif(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1), '') AS referrer_host
+         FROM located),
+counts AS (SELECT province, referrer_host, count(*) AS hits FROM refs WHERE referrer_host IS NOT NULL GROUP BY 1, 2)
+SELECT province, CAST(row_number() OVER (PARTITION BY province ORDER BY hits DESC, referrer_host COLLATE "C") AS INT) AS rank,
+       referrer_host, hits
+FROM counts QUALIFY rank <= 3"""

@@ -165,3 +165,19 @@ def price_quantiles_by_category_approx(spark: SparkSession, tables_dir: str, acc
     return per.select(
         "category", "orders", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95")
     )
+
+
+def multi_address_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers whose orders come from more than one address, for fraud review.
+
+    Per user: distinct buyer addresses, order lines and revenue; only users
+    with at least two addresses.  The distinct count is aggregated per
+    (user, address) first, so a heavy buyer adds one row per address.
+    """
+    rows = _orders(spark, tables_dir, ["user_id", "ip_num", "price"])
+    per_user = rows.groupBy("user_id").agg(
+        F.count_distinct("ip_num").alias("addresses"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("price").cast("bigint").alias("revenue"),
+    )
+    return per_user.where(F.col("addresses") >= 2)

@@ -76,3 +76,7 @@ FROM rev"""
 REVENUE_BY_CATEGORY_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE}
 SELECT category, count(*) AS orders, count(DISTINCT user_id) AS buyers, CAST(sum(price) AS BIGINT) AS revenue
 FROM orders GROUP BY category"""
+
+MULTI_ADDRESS_BUYERS_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE}
+SELECT user_id, count(DISTINCT ip_num) AS addresses, count(*) AS orders, CAST(sum(price) AS BIGINT) AS revenue
+FROM orders GROUP BY user_id HAVING count(DISTINCT ip_num) >= 2"""

@@ -198,19 +198,28 @@ ACCESS_HIT_COLUMNS = ["file", "line_no", "hit_time", "ip", "ip_num"]
 
 
 def parse_access_hits(raw: DataFrame) -> DataFrame:
-    """Pipe-separated hits: 0 compact time, 1 client IPv4, 2 host."""
+    """Pipe-separated hits: 0 compact time, 1 client IPv4, 2 host, 3 path, 4 user agent, 5 referrer."""
     keep = ["file", "line_no"]
-    picked = _pick(_fields(raw, F.col("line"), "|", keep), keep, {"_time": 0, "ip": 1, "host": 2})
+    picked = _pick(
+        _fields(raw, F.col("line"), "|", keep),
+        keep,
+        {"_time": 0, "ip": 1, "host": 2, "path": 3, "agent": 4, "referrer": 5},
+    )
     typed = picked.select(
         *keep,
         "_n",
         "ip",
         "host",
+        "path",
+        "agent",
+        "referrer",
         compact_time_prefix(F.col("_time")).alias("hit_time"),
         ipv4_to_num(F.col("ip")).alias("ip_num"),
     )
     reason = _first_reason((F.col("_n") >= 2, "field_count"), (F.col("ip_num").isNotNull(), "bad_ip"))
-    return typed.select(*keep, "hit_time", "ip", "ip_num", "host", reason.alias("reason"))
+    return typed.select(
+        *keep, "hit_time", "ip", "ip_num", "host", "path", "agent", "referrer", reason.alias("reason")
+    )
 
 
 # --- purchases -------------------------------------------------------------

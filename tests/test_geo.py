@@ -24,6 +24,8 @@ CASES = [
     (geo.ip_range_gaps, geo_sql.IP_RANGE_GAPS_SQL, False),
     (geo.merged_ip_ranges, geo_sql.MERGED_IP_RANGES_SQL, False),
     (geo.dedup_access_hits, geo_sql.DEDUP_ACCESS_HITS_SQL, False),
+    (geo.hits_by_client_platform, geo_sql.HITS_BY_CLIENT_PLATFORM_SQL, False),
+    (geo.top_referrer_hosts_by_province, geo_sql.TOP_REFERRER_HOSTS_BY_PROVINCE_SQL, False),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (orders.daily_revenue_by_province, orders_sql.DAILY_REVENUE_BY_PROVINCE_SQL, False),
     (orders.province_revenue_share, orders_sql.PROVINCE_REVENUE_SHARE_SQL, False),
     (orders.revenue_by_category, orders_sql.REVENUE_BY_CATEGORY_SQL, False),
+    (orders.multi_address_buyers, orders_sql.MULTI_ADDRESS_BUYERS_SQL, False),
 ]
 
 
