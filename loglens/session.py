@@ -51,3 +51,26 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
 def state_folder(spark: SparkSession, name: str) -> str:
     """A stable folder for a named job's state under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}"
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two per core) and adaptive execution coalesces small ones and
+    splits skewed ones at run time.  Streaming state lives in RocksDB, which
+    keeps large deduplication state on disk.  Apply with
+    ``SparkSession.builder.config(map=...)`` or ``spark.conf.set``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -26,22 +26,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan plain text files into rows ``(file, line_no, line)``.
 
-    This is the entry point for logs that land as text rather than as a
-    table.  Line numbers come from ``monotonically_increasing_id`` order
-    within each file split, which is the line order of an unsplit file;
-    large files should be landed as tables with their own line numbers.
+    Line numbers are computed without gathering a file into one task:
+    each input split's lines carry consecutive ids, a summary of one row
+    per split (its first id and line count) gives each split's offset in
+    its file, and the line number is offset plus position in the split.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    text = spark.read.option("wholetext", "false").text(path)
-    with_file = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+    from loglens.session import durable
+
+    text = durable(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
+    )
+    splits = text.groupBy("file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    # One row per split; the window per file runs over that file's splits only.
+    before = F.sum("_lines").over(Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("file", "_start", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    numbered = text.join(offsets, ["file", "_start"])
+    return numbered.select(
+        "file", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
     )
-    w = Window.partitionBy("file").orderBy("_pos")
-    return with_file.select("file", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
 def once_per_line(df: DataFrame) -> DataFrame:
