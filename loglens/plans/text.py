@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.layout import spread_small_inputs
 from loglens.session import durable, state_folder
 from loglens.sources.raw import read_table
 from loglens.sources.sinks import write_tuple_lines
@@ -36,23 +37,9 @@ def text_lines(text: Column) -> Column:
     return F.split(body, "\\r\\n|\\r|\\n", -1)
 
 
-def spread_small_inputs(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    A table of few, large rows (long texts) may be read in only a handful
-    of splits; exploding them then runs on a handful of cores.  Large
-    inputs already have many splits and are left as they are, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, cnts)`` over every line of every non-null text."""
-    present = spread_small_inputs(texts.where(F.col(text_col).isNotNull()).select(text_col))
+    present = spread_small_inputs(texts.where(F.col(text_col).isNotNull()).select(text_col), min_bytes=0)
     lines = present.select(F.explode(text_lines(F.col(text_col))).alias("line"))
     words = lines.select(F.explode(line_words(F.col("line"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnts"))

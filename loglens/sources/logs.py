@@ -29,8 +29,14 @@ from loglens.functions.text import (
     split_fields,
     strip_trailing_cr,
 )
+from loglens.operators.layout import spread_small_inputs
 from loglens.sources.raw import once_per_line
 
+# Raw logs read in fewer splits than cores are spread over all cores first
+# once they are at least this large; below it the extra shuffle costs more
+# than parsing on fewer cores.
+SPREAD_MIN_BYTES = 16 << 20
+
 MAX_IPV4 = 4294967295
 MAX_INT = 2147483647
 MAX_BIGINT = 9223372036854775807
@@ -155,7 +161,8 @@ def drop_malformed(lines: DataFrame, sep: str, n: int, exact: bool = True) -> Da
 
 
 def _fields(raw: DataFrame, line: Column, sep: str, keep: list[str]) -> DataFrame:
-    return raw.select(*keep, split_fields(line, sep).alias("_f")).withColumn("_n", F.size("_f"))
+    spread = spread_small_inputs(raw.select(*keep, line.alias("_line")), min_bytes=SPREAD_MIN_BYTES)
+    return spread.select(*keep, split_fields(F.col("_line"), sep).alias("_f")).withColumn("_n", F.size("_f"))
 
 
 def _pick(f: DataFrame, keep: list[str], picks: dict[str, int]) -> DataFrame:
