@@ -108,16 +108,20 @@ def retained_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
-    """Day-N retention of each registration cohort for N = 1..max_days."""
+    """Day-N retention of each registration cohort for N = 1..max_days.
+
+    Each cohort member is expanded to its ``max_days`` target days and
+    equi-joined to the (name, day) logins, so the join emits only matching
+    pairs rather than every login day of the name.
+    """
     daily = _daily(spark, tables_dir, ["role_name"])
     cohort = daily.where(F.col("registrations") > 0).select("role_name", F.col("day").alias("cohort_day"))
-    logins = daily.where(F.col("logged_in")).select("role_name", F.col("day").alias("login_day"))
-    gap = F.datediff("login_day", "cohort_day")
-    returns = (
-        cohort.join(logins, "role_name")
-        .where(gap.between(1, max_days))
-        .groupBy("cohort_day", gap.alias("n"))
-        .agg(F.count(F.lit(1)).alias("retained"))
+    logins = daily.where(F.col("logged_in")).select("role_name", F.col("day").alias("target_day"))
+    targets = cohort.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_days)))).withColumn(
+        "target_day", F.date_add("cohort_day", F.col("n"))
+    )
+    returns = targets.join(logins, ["role_name", "target_day"]).groupBy("cohort_day", "n").agg(
+        F.count(F.lit(1)).alias("retained")
     )
     sizes = cohort.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = sizes.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_days))))
