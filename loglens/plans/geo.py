@@ -206,7 +206,10 @@ def hourly_hits_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per hour of their own logged time and province; untimed hits left out."""
     hits, rules = _tables(spark, tables_dir)
     timed = valid_hits(hits, ["ip_num", "hit_time"]).where(F.col("hit_time").isNotNull())
-    located = locate(timed.withColumn("hour", F.date_trunc("hour", "hit_time")), rules)
+    # Built from the wall-clock parts, so the hour never passes through a session time zone.
+    t = F.col("hit_time")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    located = locate(timed.withColumn("hour", hour), rules)
     return located.groupBy("hour", "province").agg(F.count(F.lit(1)).alias("hits"))
 
 
