@@ -21,19 +21,32 @@ def connected_components(edges: DataFrame, entity: str, value: str, max_rounds:
     """Label each entity with the smallest entity of its component.
 
     ``edges`` holds ``(entity, value)`` links.  Returns ``(entity,
-    component, component_size)``.  Runs until no label changes; the
-    number of rounds grows with the component diameter.
+    component, component_size)``.  Each round propagates labels through
+    shared values and then jumps pointers (an entity takes its label's
+    label), so a long chain of entities converges in a number of rounds
+    that grows with the logarithm of its length rather than the length.
+    Runs until no label changes.
     """
-    links = durable(edges.select(F.col(entity).alias("e"), F.col(value).alias("v")).where(F.col("e").isNotNull() & F.col("v").isNotNull()).distinct())
+    links = durable(
+        edges.select(F.col(entity).alias("e"), F.col(value).alias("v"))
+        .where(F.col("e").isNotNull() & F.col("v").isNotNull())
+        .distinct()
+    )
     labels = durable(links.select("e").distinct().withColumn("label", F.col("e")))
     for _ in range(max_rounds):
         value_labels = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
         proposed = links.join(value_labels, "v").groupBy("e").agg(F.min("vlabel").alias("proposed"))
+        spread = labels.join(proposed, "e", "left").select(
+            "e", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
+        )
+        # Labels are entities of the same component, so a label's label is one too.
+        parent = spread.select(F.col("e").alias("label"), F.col("label").alias("grand"))
+        jumped = spread.join(parent, "label", "left").select(
+            "e", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+        )
         updated = durable(
-            labels.join(proposed, "e", "left").select(
-                "e",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+            jumped.join(labels.withColumnRenamed("label", "_old"), "e").select(
+                "e", "label", (F.col("label") < F.col("_old")).alias("_changed")
             )
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

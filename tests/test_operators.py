@@ -87,3 +87,16 @@ def test_top_n_breaks_ties_and_keeps_small_groups(spark):
 def test_union_keeps_duplicates(spark):
     a = spark.createDataFrame([("bj", 27.8)], "city string, t double")
     assert union_all(a, a, a).count() == 3
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    from loglens.operators.graph import connected_components
+
+    # A chain e0-e1-...-e199 through values v0..v198, a hub value shared by f0..f49, and a loner.
+    chain = [(f"e{i:03d}", f"v{i}") for i in range(199)] + [(f"e{i + 1:03d}", f"v{i}") for i in range(199)]
+    hub = [(f"f{i:02d}", "hub") for i in range(50)]
+    edges = spark.createDataFrame(chain + hub + [("z", "alone")], "name string, ip string")
+    got = {r.name: (r.component, r.component_size) for r in connected_components(edges, "name", "ip").collect()}
+    assert all(got[f"e{i:03d}"] == ("e000", 200) for i in range(200))
+    assert all(got[f"f{i:02d}"] == ("f00", 50) for i in range(50))
+    assert got["z"] == ("z", 1)
