@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import file_day
@@ -201,3 +201,48 @@ def ingots_by_class_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buys.groupBy(F.to_date("event_time").alias("day"), "role_class").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("ingots").cast("bigint").alias("ingots")
     )
+
+
+LOGOUT = 3
+
+
+def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play sessions: each login followed directly by a logout of the same role.
+
+    Events of types 2 and 3 are ordered per role by time, then file and
+    line.  A login whose next event is a logout makes one session with its
+    length in seconds; a login followed by another login, or by nothing,
+    is left open and not reported.  The next event comes from a window per
+    (role, day); the last event of a day takes the first event of the
+    role's next active day from a summary of one row per (role, day), so
+    no role's whole history is gathered into one task.
+    """
+    events = _events(spark, tables_dir, ["log_type", "event_time", "role_name"], [LOGIN, LOGOUT]).where(
+        F.col("role_name").isNotNull()
+    )
+    events = events.withColumn("day", F.to_date("event_time"))
+    position = F.struct("event_time", "file", "line_no")
+    w = Window.partitionBy("role_name", "day").orderBy("event_time", "file", "line_no")
+    firsts = events.groupBy("role_name", "day").agg(
+        F.min_by(F.struct("log_type", "event_time"), position).alias("_first")
+    )
+    # One row per (role, active day): a window per role over its days.
+    next_day_first = firsts.select(
+        "role_name", "day", F.lead("_first").over(Window.partitionBy("role_name").orderBy("day")).alias("_after")
+    )
+    with_next = events.join(next_day_first, ["role_name", "day"], "left")
+    has_next = F.lead("event_time").over(w).isNotNull()
+    paired = with_next.select(
+        "role_name",
+        "log_type",
+        F.col("event_time").alias("login_time"),
+        F.when(has_next, F.lead("log_type").over(w)).otherwise(F.col("_after.log_type")).alias("next_type"),
+        F.when(has_next, F.lead("event_time").over(w)).otherwise(F.col("_after.event_time")).alias("logout_time"),
+    )
+    sessions = paired.where((F.col("log_type") == LOGIN) & (F.col("next_type") == LOGOUT))
+    return sessions.select(
+        "role_name",
+        "login_time",
+        "logout_time",
+        F.timestamp_diff("SECOND", F.col("login_time"), F.col("logout_time")).cast("bigint").alias("seconds"),
+    )

@@ -115,3 +115,13 @@ reach(src, dst) AS (
   SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src),
 groups AS (SELECT src AS role_name, min(dst COLLATE "C") AS group_id FROM reach GROUP BY src)
 SELECT role_name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
+
+PLAYER_SESSIONS_SQL = f"""WITH {GAME_CTE},
+ordered AS (
+  SELECT role_name, log_type, event_time,
+         lead(log_type) OVER w AS next_type, lead(event_time) OVER w AS next_time
+  FROM events WHERE log_type IN (2, 3) AND role_name IS NOT NULL
+  WINDOW w AS (PARTITION BY role_name ORDER BY event_time, file COLLATE "C", line_no))
+SELECT role_name, event_time AS login_time, next_time AS logout_time,
+       CAST(date_diff('second', event_time, next_time) AS BIGINT) AS seconds
+FROM ordered WHERE log_type = 2 AND next_type = 3"""

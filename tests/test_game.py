@@ -25,6 +25,7 @@ CASES = [
     (game.role_ip_lists, game_sql.ROLE_IP_LISTS_SQL),
     (game.ingots_by_class_daily, game_sql.INGOTS_BY_CLASS_DAILY_SQL),
     (game.shared_ip_player_groups, game_sql.SHARED_IP_PLAYER_GROUPS_SQL),
+    (game.player_sessions, game_sql.PLAYER_SESSIONS_SQL),
 ]
 
 
@@ -82,3 +83,17 @@ def test_midnight_belongs_to_its_own_day(spark, scratch_dir):
     assert [(r.new_users, r.retained) for r in by_class] == [(3, 0)]
     curve = {(r.n): r.retained for r in game.retention_curve(spark, scratch_dir).collect()}
     assert curve == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
+
+
+def test_sessions_cross_midnight_and_skip_open_logins(spark, scratch_dir):
+    lines = [
+        "2|2024年3月1日,星期五,23:50:00|1.2.3.4|a|c|m|1|0|0/8",
+        "3|2024年3月2日,星期六,00:10:00|1.2.3.4|a|c|m|1|0|0/8",
+        "2|2024年3月2日,星期六,08:00:00|1.2.3.4|a|c|m|1|0|0/8",
+        "2|2024年3月2日,星期六,09:00:00|1.2.3.4|a|c|m|1|0|0/8",
+        "3|2024年3月4日,星期一,09:30:00|1.2.3.4|a|c|m|1|0|0/8",
+        "2|2024年3月4日,星期一,10:00:00|1.2.3.4|b|c|m|1|0|0/8",
+    ]
+    _lines(spark, lines).write.parquet(f"{scratch_dir}/game_log.parquet")
+    got = sorted((r.role_name, r.seconds) for r in game.player_sessions(spark, scratch_dir).collect())
+    assert got == [("a", 1200), ("a", 2 * 86400 + 1800)]
