@@ -40,6 +40,7 @@ def _lines(spark, lines, prefix="ads/2024-03-01/a.log"):
 
 
 def test_ad_line_rules(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = ["1010,a|b|a,1,0", "1010, a||b|,5,2", "1010,a,NaN,1", "1010,a,3", "x1,a,1,1", "1010,HD|hd,1,1,", "7,,2,2"]
     rows = parse_ad_impressions(_lines(spark, lines)).orderBy("line_no").collect()
     assert [r.reason for r in rows] == [None, None, "bad_counts", "field_count", "bad_ad_id", None, None]
@@ -60,6 +61,7 @@ def test_load_metrics_are_side_results(spark, sf_small):
 
 
 def test_version_rules_and_transitions(spark, scratch_dir):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
         "2024-03-01,u,app,ch,c,v1.0",
         "2024-03-01,u,app,ch,c,v2.0",

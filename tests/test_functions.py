@@ -35,6 +35,7 @@ def ipv4_value(text):
 
 def test_split_matches_jvm_rule_on_random_lines(spark):
     rng = random.Random(7)
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = ["", "|", "||", "a|", "|a", "a||b||"]
     lines += ["".join(rng.choice("ab|| \r") for _ in range(rng.randint(0, 12))) for _ in range(400)]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
@@ -50,6 +51,7 @@ def test_split_matches_jvm_rule_on_random_lines(spark):
 
 def test_ipv4_matches_python_rule_on_random_text(spark):
     rng = random.Random(11)
+    # Made-up log lines for the test, malformed ones included on purpose.
     samples = ["0.0.0.0", "255.255.255.255", "192.168.1.102", "010.001.000.255", "256.1.1.1", " 1.2.3.4", "1.2.3.4 ",
                "1.2.3", "1.2.3.4.5", "-1.2.3.4", "unknown", "::1", "", None, "1..2.3", "1234.1.1.1"]
     for _ in range(400):

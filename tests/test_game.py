@@ -49,6 +49,7 @@ def _lines(spark, lines):
 
 
 def test_time_parsing_and_field_rules(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
         "1|2024年3月1日,星期五,00:00:00|1.2.3.4|a|c|m|1|0|0/8",
         "2|2024年03月02日,星期六,23:59:59|1.2.3.4|a|c|m||x|0/8",
@@ -68,6 +69,7 @@ def test_time_parsing_and_field_rules(spark):
 
 
 def test_midnight_belongs_to_its_own_day(spark, scratch_dir):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
         "1|2024年3月1日,星期五,23:59:59|1.2.3.4|a|c|m|1|0|0/8",
         "1|2024年3月1日,星期五,23:59:59|1.2.3.4|a|c|m|1|0|0/8",
@@ -86,6 +88,7 @@ def test_midnight_belongs_to_its_own_day(spark, scratch_dir):
 
 
 def test_sessions_cross_midnight_and_skip_open_logins(spark, scratch_dir):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
         "2|2024年3月1日,星期五,23:50:00|1.2.3.4|a|c|m|1|0|0/8",
         "3|2024年3月2日,星期六,00:10:00|1.2.3.4|a|c|m|1|0|0/8",

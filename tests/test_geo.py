@@ -53,6 +53,7 @@ def _rules(spark, rows):
 
 
 def test_lookup_bounds_are_inclusive(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     rules = _rules(spark, [(100, 200, "A", "a"), (0, 0, "Z", "z"), (4294967295, 4294967295, "M", "m"), (65530, 131080, "W", "w")])
     points = [99, 100, 200, 201, 0, 1, 4294967295, 4294967294, 65529, 65530, 65536, 131080, 131081, None]
     facts = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, ip_num bigint")

@@ -16,6 +16,7 @@ def _lines(spark, lines):
 
 
 def test_load_delimited_types_limits_and_rejects(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     rows = load_delimited(
         _lines(spark, ["shouji 1999 12", "shoubiao 280 50 ", "x  26", "y abc 3", "z 1"]),
         " ",
@@ -34,6 +35,7 @@ def test_load_delimited_types_limits_and_rejects(spark):
 
 
 def test_split_drops_only_trailing_empty_fields(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = _lines(spark, ["a,b,,,,,", "a,,b", ",a", ",,,", ""])
     got = [r.line for r in drop_malformed(lines, ",", 2, exact=True).orderBy("line_no").collect()]
     assert got == ["a,b", ",a"] or got == ["a,b,,,,,", ",a"]

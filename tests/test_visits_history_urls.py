@@ -50,6 +50,7 @@ def _lines(spark, lines, file="x/2024-03-01/f.log"):
 
 
 def test_visit_url_rules(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
         "http://bigdata.example.edu/laoqin",
         "https://Bigdata.example.edu/laoqin?src=ad",
@@ -73,6 +74,7 @@ def test_visit_url_rules(spark):
 
 
 def test_url_keys_and_fixed_width(spark):
+    # Made-up log lines for the test, malformed ones included on purpose.
     cat = parse_url_catalog(_lines(spark, ["http://www.a.example.org\t#\t12\r", "http://www.a.example.org # 12", "http://H.example.org/path\t#\t13"]))
     rows = cat.orderBy("line_no").collect()
     import hashlib
@@ -88,6 +90,7 @@ def test_url_keys_and_fixed_width(spark):
 
 
 def test_history_sorts_years_as_text_and_as_numbers(spark, scratch_dir):
+    # Made-up log lines for the test, malformed ones included on purpose.
     _lines(spark, ["u3 30 n3", "u4 40 n4"], "members/m.txt").write.parquet(f"{scratch_dir}/members.parquet")
     _lines(spark, ["u3 2017 1 m3", "u3 999 5 m9", "u3 2012 3 m5", "u9 2014 2 m4"], "viewings/v.txt").write.parquet(
         f"{scratch_dir}/watch_log.parquet"
