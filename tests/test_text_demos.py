@@ -72,3 +72,35 @@ def test_export_sink_sees_every_row(spark, sf_small):
     rows = spark_rows(partitions.partition_sink_export(spark, sf_small, sink))
     assert sink.rows.value == len(rows)
     assert sink.hits.value == sum(r[2] for r in rows)
+
+
+def test_partition_sink_round_trip_through_a_folder(spark, sf_small, scratch_dir):
+    import json
+
+    folder = os.path.join(scratch_dir, "exported")
+    os.makedirs(folder)
+
+    def to_folder(rows):
+        import uuid
+
+        batch = [r.asDict() for r in rows]
+        with open(os.path.join(folder, f"{uuid.uuid4().hex}.json"), "w", encoding="utf-8") as out:
+            json.dump(batch, out, ensure_ascii=False)
+
+    report = partitions.partition_sink_export(spark, sf_small, to_folder)
+    exported = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            exported += [(d["province"], d["city"], d["hits"]) for d in json.load(f)]
+    assert sorted(exported) == sorted(spark_rows(report))
+
+
+def test_word_count_text_lines_parse_back(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "wc_lines")
+    counts = dict(spark_rows(text.word_count_report(spark, sf_small, out)))
+    parsed = {}
+    for row in spark.read.text(out).collect():
+        body = row.value[1:-1]
+        word, _, n = body.rpartition(",")
+        parsed[word] = int(n)
+    assert parsed == counts
