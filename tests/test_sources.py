@@ -35,3 +35,17 @@ def test_cluster_settings_scale_partitions_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, sf_small, scratch_dir):
+    import pytest
+
+    from loglens.__main__ import main, resolve
+
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["visits.teacher_visit_counts", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        resolve("nomodule.job")
+    with pytest.raises(SystemExit):
+        resolve("geo.no_such_job")
