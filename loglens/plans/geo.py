@@ -31,6 +31,7 @@ from loglens.operators.ranges import (
     range_lookup,
 )
 from loglens.operators.ranking import top_n_per_group
+from loglens.operators.sql import run_sql
 from loglens.sources.logs import (
     ACCESS_HIT_COLUMNS,
     IP_RULE_COLUMNS,
@@ -249,9 +250,7 @@ def province_hits_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark plans an equi-join instead of a nested loop.
     """
     hits, rules = _tables(spark, tables_dir)
-    valid_hits(hits, ["ip_num"]).createOrReplaceTempView("hits")
-    well_formed_rules(rules).createOrReplaceTempView("rules")
-    return spark.sql(PROVINCE_HITS_SQL)
+    return run_sql(spark, PROVINCE_HITS_SQL, hits=valid_hits(hits, ["ip_num"]), rules=well_formed_rules(rules))
 
 
 def register_ip2province(spark: SparkSession, rules: DataFrame, name: str = "ip2province") -> None:
@@ -282,8 +281,7 @@ def province_hits_by_function(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     hits, rules = _tables(spark, tables_dir)
     register_ip2province(spark, accepted_rules(rules))
-    valid_hits(hits, ["ip_num"]).createOrReplaceTempView("hits")
-    return spark.sql(PROVINCE_BY_FUNCTION_SQL)
+    return run_sql(spark, PROVINCE_BY_FUNCTION_SQL, hits=valid_hits(hits, ["ip_num"]))
 
 
 # --- client and referrer reports -------------------------------------------
