@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from loglens.session import state_folder
 
 RESULT_VERSION = "version"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -35,6 +37,10 @@ class StreamSpec:
     glob: str
     state_dir: str
     files_per_batch: int = 1
+    # Deduplication state grows with the lines inside the watermark window;
+    # RocksDB keeps it on local disk instead of executor memory.  A state
+    # folder keeps the provider it was created with.
+    state_store: str = ROCKSDB_STATE_STORE
 
 
 def landed_rows(spark: SparkSession, spec: StreamSpec, schema: StructType) -> DataFrame:
@@ -78,14 +84,19 @@ def run_to_completion(
             f"{result_dir}/{RESULT_VERSION}={batch_id}"
         )
 
-    query = (
-        build(landed_rows(spark, spec, schema))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{spec.state_dir.rstrip('/')}/progress")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    previous = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, spec.state_store)
+    try:
+        query = (
+            build(landed_rows(spark, spec, schema))
+            .writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{spec.state_dir.rstrip('/')}/progress")
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
     return latest_result(spark, result_dir)
 
