@@ -21,10 +21,12 @@ NO_VIEWING = "(null,null,null)"
 
 
 def members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept member lines (a building block of the jobs below)."""
     return load(parse_members(read_table(spark, tables_dir, "members")), MEMBER_COLUMNS, dedup=False).rows
 
 
 def viewings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept viewing lines (a building block of the jobs below)."""
     return load(parse_viewings(read_table(spark, tables_dir, "watch_log")), VIEWING_COLUMNS, dedup=False).rows
 
 

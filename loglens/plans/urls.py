@@ -16,10 +16,12 @@ from loglens.sources.raw import read_table
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept catalogue lines (a building block of the jobs below)."""
     return load(parse_url_catalog(read_table(spark, tables_dir, "url_catalog")), URL_CATALOG_COLUMNS, dedup=False).rows
 
 
 def category_db(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept category database lines (a building block of the jobs below)."""
     return load(parse_url_db(read_table(spark, tables_dir, "url_db")), URL_DB_COLUMNS, dedup=False).rows
 
 
