@@ -137,7 +137,7 @@ def province_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.select(
         "province",
         "revenue",
-        (F.col("revenue") / F.sum("revenue").over(everything)).cast("double").alias("share"),
+        F.try_divide(F.col("revenue"), F.sum("revenue").over(everything)).cast("double").alias("share"),
         F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("int").alias("rank"),
     )
 
