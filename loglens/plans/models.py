@@ -63,14 +63,18 @@ def score_keywords(model, pairs: DataFrame) -> DataFrame:
 def ad_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (ad, keyword): observed impressions, clicks and CTR, and the learned click probability."""
     ads = ad_lines(read_table(spark, tables_dir, "ad_impressions"), ["ad_id", "keywords", "impressions", "clicks"])
-    model = fit_click_model(click_training_rows(ads))
+    training = click_training_rows(ads)
     pairs = keyword_rows(ads).groupBy("ad_id", "keyword").agg(
         F.sum("impressions").cast("bigint").alias("impressions"), F.sum("clicks").cast("bigint").alias("clicks")
     )
     observed = F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions")).cast("double")
-    return score_keywords(model, pairs.withColumn("observed_ctr", observed)).select(
-        "ad_id", "keyword", "impressions", "clicks", "observed_ctr", F.col("predicted_ctr").cast("double")
-    )
+    pairs = pairs.withColumn("observed_ctr", observed)
+    columns = ["ad_id", "keyword", "impressions", "clicks", "observed_ctr"]
+    if training.limit(1).count() == 0:
+        # Nothing was shown: there is nothing to learn from.
+        return pairs.select(*columns, F.lit(None).cast("double").alias("predicted_ctr"))
+    model = fit_click_model(training)
+    return score_keywords(model, pairs).select(*columns, F.col("predicted_ctr").cast("double"))
 
 
 FEATURE_TYPES = {"logins": 2, "logouts": 3, "level_ups": 4, "fights": 8, "quests": 9, "rewards": 10, "purchases": 12}
@@ -105,12 +109,18 @@ def next_day_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     numeric = ["events", "max_level", "ingots_spent", "signup_hour", *FEATURE_TYPES]
     stages = [
         StringIndexer(inputCol="role_class", outputCol="class_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["class_idx"], outputCols=["class_vec"]),
+        OneHotEncoder(inputCols=["class_idx"], outputCols=["class_vec"], dropLast=False),
         VectorAssembler(inputCols=[*numeric, "class_vec"], outputCol="features"),
         LogisticRegression(labelCol="returned", regParam=0.01, maxIter=50),
     ]
-    model = Pipeline(stages=stages).fit(examples.where(F.col("day") < F.lit(last_day)))
-    scored = model.transform(examples)
+    training = examples.where(F.col("day") < F.lit(last_day)) if last_day is not None else examples.limit(0)
+    if training.limit(1).count() == 0:
+        # No registration day has a following day in the data yet: nothing to learn.
+        scored = examples.withColumn("probability", F.lit(None))
+        probability = F.lit(None).cast("double")
+    else:
+        scored = Pipeline(stages=stages).fit(training).transform(examples)
+        probability = vector_to_array("probability")[1].cast("double")
     return scored.select(
         "day",
         "role_name",
@@ -120,5 +130,5 @@ def next_day_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("max_level").cast("int"),
         F.col("ingots_spent").cast("bigint"),
         F.when(F.col("day") < F.lit(last_day), F.col("returned")).alias("returned"),
-        vector_to_array("probability")[1].cast("double").alias("return_probability"),
+        probability.alias("return_probability"),
     )

@@ -8,10 +8,12 @@ caller-supplied sink, the way results are pushed to an external store.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from loglens.session import durable
 from loglens.sources.raw import once_per_line, read_table
 from loglens.sources.sinks import write_partitions
 
+# The per-partition code below runs in Python workers; shipping this module
+# by value means executors need only pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_STATS_SCHEMA = "file string, line_no bigint, fields int, chars int, has_query boolean"
 
 

@@ -84,12 +84,12 @@ def run_to_completion(
             f"{result_dir}/{RESULT_VERSION}={batch_id}"
         )
 
+    aggregate = build(landed_rows(spark, spec, schema))
     previous = spark.conf.get(STATE_STORE_CONF)
     spark.conf.set(STATE_STORE_CONF, spec.state_store)
     try:
         query = (
-            build(landed_rows(spark, spec, schema))
-            .writeStream.outputMode("complete")
+            aggregate.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{spec.state_dir.rstrip('/')}/progress")
             .foreachBatch(publish)
             .trigger(availableNow=True)
@@ -98,9 +98,19 @@ def run_to_completion(
     finally:
         spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
+    if not _has_versions(spark, result_dir):
+        # Nothing has landed yet: the result is empty.
+        return spark.createDataFrame([], aggregate.schema)
     return latest_result(spark, result_dir)
 
 
+def _has_versions(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
 def default_spec(spark: SparkSession, tables_dir: str, table: str, name: str, state_dir: str | None) -> StreamSpec:
     """Stream ``<table>.parquet`` files of ``tables_dir``; state in ``state_dir`` or a new folder."""
     import uuid
