@@ -119,15 +119,17 @@ def range_lookup(
 def flag_overlaps(rules: DataFrame, order: list[str], bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Add ``overlaps``: whether a rule shares an address with another rule.
 
-    ``rules`` must hold distinct rules (``lo``, ``hi`` plus ``order``
-    columns that make a rule unique).  Within each bucket the rules are
+    A rule is ``lo``, ``hi`` plus the ``order`` columns; repeated rows of
+    one rule count as that rule once.  Within each bucket the rules are
     clipped to it and swept in order: a rule overlaps an earlier one when
     its start is at most the running maximum of earlier ends, and a later
     one when the next start is at most its end.  Every overlap shows in the
     bucket of a shared address, so a rule flagged in any bucket overlaps.
     """
     keys = ["lo", "hi", *order]
-    b = explode_buckets(rules.select(*keys), bits=bits)
+    # One exchange by bucket serves the per-bucket dedup and the window, so
+    # ``rules`` may repeat a rule.
+    b = explode_buckets(rules.select(*keys), bits=bits).repartition("_bucket").dropDuplicates(["_bucket", *keys])
     clip_lo = F.greatest(F.col("lo"), F.shiftleft(F.col("_bucket"), bits))
     clip_hi = F.least(F.col("hi"), F.shiftleft(F.col("_bucket") + 1, bits) - 1)
     b = b.withColumn("_clo", clip_lo).withColumn("_chi", clip_hi)

@@ -62,14 +62,15 @@ def well_formed_rules(rule_lines: DataFrame) -> DataFrame:
 
 def accepted_rules(rule_lines: DataFrame) -> DataFrame:
     """Disjoint rules: well-formed rules that overlap no other rule."""
-    flags = flag_overlaps(well_formed_rules(rule_lines), ["province", "city"])
+    parsed = parse_ip_rules(rule_lines).where(F.col("reason").isNull()).select(*RULE_KEY)
+    flags = flag_overlaps(parsed, ["province", "city"])
     return flags.where(~F.col("overlaps")).select(*RULE_KEY)
 
 
 def load_rules(rule_lines: DataFrame) -> Loaded:
     """Accepted rules as typed rows; the quarantine adds lines of overlapping rules."""
     parsed = parse_ip_rules(rule_lines)
-    flags = flag_overlaps(parsed.where(F.col("reason").isNull()).select(*RULE_KEY).distinct(), ["province", "city"])
+    flags = flag_overlaps(parsed.where(F.col("reason").isNull()).select(*RULE_KEY), ["province", "city"])
     flagged = parsed.join(flags, RULE_KEY, "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("overlaps"), F.lit("overlap")))
     )
