@@ -140,3 +140,12 @@ def test_access_loader_quarantine_and_default_report(spark, sf_small, scratch_di
     before = geo.province_hits_report(spark, sf_small).count()
     stored = spark.read.parquet(f"{checkpoint_root(spark)}/reports/access_log")
     assert stored.columns == ["province", "counts"] and stored.count() >= before
+
+
+def test_ip2province_function_handles_nulls_and_misses(spark):
+    rules = _rules(spark, [(100, 200, "A", "a"), (300, 300, "B", "b")])
+    geo.register_ip2province(spark, rules, "ip2province_test")
+    facts = spark.createDataFrame([(1, 150), (2, None), (3, 250), (4, 300), (5, 0)], "id int, ip_num bigint")
+    facts.createOrReplaceTempView("facts_for_function")
+    got = dict(spark.sql("SELECT id, ip2province_test(ip_num) AS p FROM facts_for_function").collect())
+    assert got == {1: "A", 2: None, 3: "unknown", 4: "B", 5: "unknown"}
