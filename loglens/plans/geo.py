@@ -254,13 +254,17 @@ def province_hits_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sql(spark, PROVINCE_HITS_SQL, hits=valid_hits(hits, ["ip_num"]), rules=well_formed_rules(rules))
 
 
-def register_ip2province(spark: SparkSession, rules: DataFrame, name: str = "ip2province") -> None:
+def register_ip2province(
+    spark: SparkSession, rules: DataFrame, name: str = "ip2province", row_bound: int | None = None
+) -> None:
     """Register SQL function ``name(ip_num bigint) -> province`` over disjoint rules.
 
     The rule table is shipped to the Python workers as sorted arrays and
-    searched in vectorised batches; its row count is checked first.
+    searched in vectorised batches.  Its size is checked before it is
+    collected: ``row_bound`` is an upper bound the caller already knows,
+    otherwise the rules are counted.
     """
-    n = rules.count()
+    n = row_bound if row_bound is not None else rules.count()
     if n > FUNCTION_RULE_LIMIT:
         raise ValueError(f"{n} rules exceed the {FUNCTION_RULE_LIMIT} a SQL function can hold; use a range join")
     pdf = rules.select("lo", "hi", "province").toPandas()
@@ -281,7 +285,9 @@ def province_hits_by_function(spark: SparkSession, tables_dir: str) -> DataFrame
     distinct address rather than once per hit.
     """
     hits, rules = _tables(spark, tables_dir)
-    register_ip2province(spark, accepted_rules(rules))
+    # Accepted rules are a subset of the well-formed rule lines, which one scan counts.
+    bound = parse_ip_rules(rules).where(F.col("reason").isNull()).count()
+    register_ip2province(spark, accepted_rules(rules), row_bound=bound)
     return run_sql(spark, PROVINCE_BY_FUNCTION_SQL, hits=valid_hits(hits, ["ip_num"]))
 
 
