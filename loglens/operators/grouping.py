@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loglens.session import durable
+
 
 def cogroup(
     left: DataFrame,
@@ -71,20 +74,26 @@ def approx_distinct(
     ``exact_below`` are counted exactly in a second pass restricted to
     those keys; they hold few distinct values, so map-side partial
     aggregation keeps that pass small even when a group has many rows.
+    Both passes read the narrow ``(keys, value)`` projection, persisted
+    once, so the input is derived a single time; the per-key result is
+    materialised in the checkpoint folder before the projection is
+    released.
     """
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small_keys, [df[k].eqNullSafe(small_keys[k]) for k in keys], "left_semi")
-        .where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est")).cast("bigint").alias(out),
-    )
+    pairs = df.select(*keys, value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sketch = pairs.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+        small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
+        exact = (
+            pairs.join(small_keys, [pairs[k].eqNullSafe(small_keys[k]) for k in keys], "left_semi")
+            .where(F.col(value).isNotNull())
+            .groupBy(*keys)
+            .agg(F.count_distinct(value).alias("_exact"))
+        )
+        joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
+        estimate = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
+        return durable(joined.select(*[sketch[k] for k in keys], estimate.cast("bigint").alias(out)))
+    finally:
+        pairs.unpersist()
 
 
 def observe_totals(df: DataFrame, observation: Observation, **metrics: Column) -> DataFrame:
