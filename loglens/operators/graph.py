@@ -37,18 +37,16 @@ def connected_components(edges: DataFrame, entity: str, value: str, max_rounds:
         value_labels = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
         proposed = links.join(value_labels, "v").groupBy("e").agg(F.min("vlabel").alias("proposed"))
         spread = labels.join(proposed, "e", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
+            "e",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
         )
         # Labels are entities of the same component, so a label's label is one too.
         parent = spread.select(F.col("e").alias("label"), F.col("label").alias("grand"))
         jumped = spread.join(parent, "label", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        updated = durable(
-            jumped.join(labels.withColumnRenamed("label", "_old"), "e").select(
-                "e", "label", (F.col("label") < F.col("_old")).alias("_changed")
-            )
+            "e", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "_old"
         )
+        updated = durable(jumped.select("e", "label", (F.col("label") < F.col("_old")).alias("_changed")))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
