@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan plain text files into rows ``(file, line_no, line)``.
+    """Scan plain text files under ``path`` (day folders included) into rows ``(file, line_no, line)``.
 
     Line numbers are computed without gathering a file into one task:
     each input split's lines carry consecutive ids, a summary of one row
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     from loglens.session import durable
 
     text = durable(
-        spark.read.text(path).select(
+        spark.read.option("recursiveFileLookup", "true").text(path).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_id"),

@@ -49,3 +49,29 @@ def test_command_line_runs_a_job(spark, sf_small, scratch_dir):
         resolve("nomodule.job")
     with pytest.raises(SystemExit):
         resolve("geo.no_such_job")
+
+
+def test_text_files_to_province_counts(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from loglens.plans.geo import accepted_rules, locate
+    from loglens.sources.logs import kept, parse_access_hits
+
+    # Made-up rule and access lines for the test, one malformed on purpose.
+    rules_dir = os.path.join(scratch_dir, "ip")
+    hits_dir = os.path.join(scratch_dir, "access", "2024-03-01")
+    os.makedirs(rules_dir)
+    os.makedirs(hits_dir)
+    with open(os.path.join(rules_dir, "ip_rules.txt"), "w", encoding="utf-8") as out:
+        out.write("1.0.0.0|1.0.0.255|16777216|16777471|亚洲|华域|甲省|甲市||net|1|x|x|1|1\r\n")
+        out.write("2.0.0.0|2.0.0.255|33554432|33554687|亚洲|华域|乙省|乙市||net|1|x|x|1|1\n")
+    with open(os.path.join(hits_dir, "node-1.log"), "w", encoding="utf-8") as out:
+        out.write("20240301000000000000000|1.0.0.7|h.example.com|/|ua||\n")
+        out.write("20240301000001000000000|2.0.0.255|h.example.com|/|ua||\n")
+        out.write("20240301000002000000000|9.9.9.9|h.example.com|/|ua||\n")
+        out.write("20240301000003000000000|300.1.1.1|h.example.com|/|ua||\n")
+    rules = read_lines(spark, rules_dir)
+    hits = kept(parse_access_hits(read_lines(spark, os.path.join(scratch_dir, "access"))), ["ip_num"])
+    counts = dict(locate(hits, rules).groupBy("province").agg(F.count(F.lit(1))).collect())
+    assert counts == {"甲省": 1, "乙省": 1, "unknown": 1}
+    assert accepted_rules(rules).count() == 2
