@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.session import state_folder
+from loglens.session import path_exists, state_folder
 from loglens.sources.logs import APP_COLUMNS, kept, load, parse_app_upgrades
 from loglens.session import new_output_folder
 from loglens.sources.raw import read_table
@@ -116,11 +116,8 @@ def merge_latest_versions(spark: SparkSession, rows: DataFrame, state_dir: str)
     root = state_dir.rstrip("/")
     log_path = f"{root}/merged_days"
     done: dict[str, int] = {}
-    try:
+    if path_exists(spark, log_path):
         done = {r.day: r.seq for r in spark.read.parquet(log_path).collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     # One row per distinct day: the merge loop is driven by days, not rows.
     days = sorted(r.day for r in rows.select("day").distinct().collect())
     pending = [d for d in days if d not in done]

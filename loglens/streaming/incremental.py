@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.session import state_folder
+from loglens.session import path_exists, state_folder
 
 RESULT_VERSION = "version"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -98,18 +98,12 @@ def run_to_completion(
     finally:
         spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
-    if not _has_versions(spark, result_dir):
+    if not path_exists(spark, result_dir):
         # Nothing has landed yet: the result is empty.
         return spark.createDataFrame([], aggregate.schema)
     return latest_result(spark, result_dir)
 
 
-def _has_versions(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
 
 def default_spec(spark: SparkSession, tables_dir: str, table: str, name: str, state_dir: str | None) -> StreamSpec:
     """Stream ``<table>.parquet`` files of ``tables_dir``; state in ``state_dir`` or a new folder."""
