@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, mixing, quality, secrets, sharding, simhash, texts, token_files
+from loglens.llm import decontamination, licenses, lines, mixing, quality, secrets, sharding, simhash, texts, token_files
 from loglens.llm import private_data as personal
 from loglens.session import new_output_folder
 
@@ -144,3 +144,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with weighted sources takes of every document."""
     found = mixing.mixed_pieces(table(spark, tables_dir, "documents"), source_weight())
     return found.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, one changed word allowed."""
+    return lines.repeated_lines(table(spark, tables_dir, "documents"))
