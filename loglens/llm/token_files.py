@@ -25,7 +25,9 @@ first and last document id of a block.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -36,11 +38,12 @@ from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 18
 #: Distinct pieces of text that a worker remembers the ids of.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 WHITE, BLACK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: Pieces that a byte-level tokenizer never joins: a word with the one space before it, or other white space.
 PIECE = re.compile(rf"{WHITE}+(?!{BLACK})| ?{BLACK}+|{WHITE}")
+DOUBLE = re.compile(r"\s\s|^\s|\s\Z")
 
 BLOCKS = (
     "part int, block int, first_doc bigint, last_doc bigint, doc_ids array<bigint>, starts array<int>, "
@@ -48,6 +51,14 @@ BLOCKS = (
 )
 
 
+def pieces_of(text: str) -> list[str]:
+    """``text`` cut where no token can cross."""
+    if not text or DOUBLE.search(text):
+        return PIECE.findall(text)
+    # Without neighbouring white space, every space starts a piece.
+    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else PIECE.findall(text)
+
+
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``ids`` in ``width`` bits each, lowest bit first."""
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
@@ -75,20 +86,34 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [PIECE.findall(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({p for own in pieces for p in own if p not in self.known})
+    def learn(self, pieces: Iterable[str]) -> None:
+        new = list(set(pieces) - self.known.keys())
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1))
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update((piece, ids[a:b]) for piece, a, b in zip(some, ends.tolist(), ends[1:].tolist()))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        pieces = [pieces_of(t or "") for t in texts]
+        self.learn(chain.from_iterable(pieces))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        for at, text in enumerate(texts):
+            if text and any(token in text for token in self.added):  # these also part the white space before them
+                ids[at] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this worker process, shared by its tasks."""
+    return Encoder(tokenizer_json)
 
 
 def write_token_files(
@@ -114,7 +139,7 @@ def write_token_files(
     )
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        ids_of, part, number = encoder(shared.value), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         texts: list[bytes] = []
 
@@ -129,7 +154,7 @@ def write_token_files(
         for batch in batches:
             own, whole = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(own), 256):
-                for k, ids in zip(own[at : at + 256], encoder.encode(whole[at : at + 256].to_pylist())):
+                for k, ids in zip(own[at : at + 256], ids_of.encode(whole[at : at + 256].to_pylist())):
                     keys.append(k)
                     texts.append(ids + end)
                     held += len(texts[-1]) // 4
