@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.texts import stored
+
 BUCKET_BYTES = 32 << 20
 
 
@@ -68,7 +70,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     counts = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip"))
+    # One row per bucket.  Stored, its size is known, so Spark broadcasts it if small and no document is shuffled.
+    starts = stored(counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip")), "shard-buckets")
     return rows.join(starts, "bucket").select(
         "record.*", F.col("shard").alias("_shard"), (F.col("skip") + F.col("position")).alias("_slot")
     )
