@@ -137,6 +137,7 @@ def mixed_pieces(
     first, last = F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)
     parts = placed.where("size > 0").select(ROW, "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     uses = block_uses(targets, seed, block_words, shard_words).groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = stored(uses, "mix-blocks")  # its size is then known, so it is broadcast only if small
     piece = F.struct(
         F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("start"),
         F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("end"),
