@@ -17,16 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import ascii_lower, let, stored
+from loglens.llm.texts import let, stored
 
 #: In shorter lines one changed word is more than a fifth of the line.
 LEAST_WORDS = 5
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line_no, line, words, hash) of every line of enough words; A-Z in lower case, outer white space cut."""
+    """(key, line_no, line, words, hash) of every line of enough words; in lower case, outer white space cut."""
     each = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n", -1)).alias("line_no", "raw"))
-    lines = each.select("key", "line_no", F.btrim(ascii_lower(F.col("raw")), F.lit(" \t\r\x0b\x0c")).alias("line"))
+    lines = each.select("key", "line_no", F.lower(F.btrim("raw", F.lit(" \t\r\x0b\x0c"))).alias("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).withColumn("hash", F.xxhash64("line"))
 
@@ -39,15 +39,16 @@ def end_hashes(line: Column, words: Column) -> Column:
     they meet lines with a word less.
     """
 
-    def ends(of: Column) -> Column:
-        half = F.floor((of - 1) / 2)
-        size = F.pow(F.lit(2), F.length(F.bin(half)) - 1).cast("int")
-        head = F.call_function("substring_index", line, F.lit(" "), size)
-        tail = F.call_function("substring_index", line, F.lit(" "), -size)
-        return F.array(F.xxhash64(F.lit("head"), size, head), F.xxhash64(F.lit("tail"), size, tail))
+    def size(of: Column) -> Column:
+        return F.pow(F.lit(2), F.length(F.bin(F.floor((of - 1) / 2))) - 1).cast("int")
+
+    def ends(count: Column) -> Column:
+        head = F.call_function("substring_index", line, F.lit(" "), count)
+        tail = F.call_function("substring_index", line, F.lit(" "), -count)
+        return F.array(F.xxhash64(F.lit("head"), count, head), F.xxhash64(F.lit("tail"), count, tail))
 
     fewer = F.greatest(words - 1, F.lit(LEAST_WORDS))
-    return F.array_distinct(F.concat(ends(words), ends(fewer)))
+    return F.flatten(F.transform(F.array_distinct(F.array(size(words), size(fewer))), ends))
 
 
 def running_xor(hashes: Column, step: int = 32) -> Column:
