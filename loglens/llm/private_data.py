@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and contexts learned from them.
 
 Four patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers.  What they find seeds a bootstrap: the two words before each
+numbers.  What they find seeds a bootstrap: the three words before each
 find form a context, contexts and identifiers make a graph, and a few
 rounds of scoring spread belief between them.  A context is trusted when
 most of its places in the whole corpus introduce believed identifiers;
@@ -29,6 +29,8 @@ PATTERNS = {
 TOKEN = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]++"
 LEARNED = "learned"
 KINDS = [*PATTERNS, LEARNED]
+#: Words before an identifier that form its context.
+CONTEXT = 3
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>"
 
 
@@ -109,9 +111,9 @@ def with_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def context_of(before: Column) -> Column:
-    """The last two words of ``before`` in lower case, null where there are fewer."""
+    """The last ``CONTEXT`` words of ``before`` in lower case, null where there are fewer."""
     words = words_of(ascii_lower(before), PLAIN_WORD)
-    return let(words, lambda w: F.when(F.size(w) >= 2, F.concat_ws(" ", F.get(w, F.size(w) - 2), F.get(w, F.size(w) - 1))))
+    return let(words, lambda w: F.when(F.size(w) >= CONTEXT, F.array_join(F.slice(w, -CONTEXT, CONTEXT), " ")))
 
 
 def trusted_contexts(
@@ -134,8 +136,10 @@ def trusted_contexts(
             let(
                 words,
                 lambda w: F.when(
-                    F.size(w) >= 2,
-                    F.transform(F.sequence(F.lit(0), F.size(w) - 2), lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1))),
+                    F.size(w) >= CONTEXT,
+                    F.transform(
+                        F.sequence(F.lit(0), F.size(w) - CONTEXT), lambda i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(CONTEXT)])
+                    ),
                 ),
             )
         ).alias("context")
