@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.session import path_exists, state_folder
+from loglens.session import is_folder, path_exists, state_folder
 
 RESULT_VERSION = "version"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -36,7 +36,7 @@ class StreamSpec:
     source_dir: str
     glob: str
     state_dir: str
-    files_per_batch: int = 1
+    files_per_batch: int = 1000
     # Deduplication state grows with the lines inside the watermark window;
     # RocksDB keeps it on local disk instead of executor memory.  A state
     # folder keeps the provider it was created with.
@@ -53,9 +53,13 @@ def landed_rows(spark: SparkSession, spec: StreamSpec, schema: StructType) -> Da
     )
 
 
-def once_per_line_stream(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
-    """Drop repeated landings of a line, keeping state for ``delay`` past event time."""
-    return rows.withWatermark(event_time, delay).dropDuplicates(["file", "line_no", event_time])
+def once_per_line_stream(rows: DataFrame) -> DataFrame:
+    """Drop repeated landings of a line, however late they or the line itself arrive.
+
+    There is no watermark, so no line is ever too late; the keys of all
+    counted lines stay in the state store, on disk.
+    """
+    return rows.dropDuplicates(["file", "line_no"])
 
 
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -106,7 +110,11 @@ def run_to_completion(
 
 
 def default_spec(spark: SparkSession, tables_dir: str, table: str, name: str, state_dir: str | None) -> StreamSpec:
-    """Stream ``<table>.parquet`` files of ``tables_dir``; state in ``state_dir`` or a new folder."""
+    """Stream ``<table>.parquet`` of ``tables_dir``, a file or a folder of files; state in ``state_dir`` or a new folder."""
     import uuid
 
-    return StreamSpec(tables_dir, f"{table}.parquet", state_dir or state_folder(spark, f"{name}-{uuid.uuid4().hex}"))
+    state = state_dir or state_folder(spark, f"{name}-{uuid.uuid4().hex}")
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return StreamSpec(path, "*.parquet", state)
+    return StreamSpec(tables_dir, f"{table}.parquet", state)

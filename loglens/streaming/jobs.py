@@ -10,23 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.dates import file_day
 from loglens.plans.geo import locate
 from loglens.sources.logs import parse_access_hits, parse_ad_impressions, parse_game_events, parse_purchases
 from loglens.sources.raw import read_table
 from loglens.streaming.incremental import StreamSpec, default_spec, once_per_line_stream, run_to_completion
 
-# Copies of a file are deduplicated for this long after the file's day.
-FILE_DAY_DELAY = "7 days"
-# Game lines are accepted up to two days after their event day; the
-# watermark trails the newest event time by one more day so a line of day
-# D landing in the file of day D+2 is still counted.
-EVENT_DELAY = "3 days"
-
-
-def _file_day_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_landed_day", F.to_timestamp(file_day(F.col("file"))))
-
 
 def _schema(spark: SparkSession, tables_dir: str, table: str):
     return read_table(spark, tables_dir, table).schema
@@ -41,7 +29,7 @@ def streaming_province_hits(
 
     def build(rows: DataFrame) -> DataFrame:
         hits = parse_access_hits(rows).where(F.col("reason").isNull()).select("file", "line_no", "ip_num")
-        once = once_per_line_stream(_file_day_time(hits), "_landed_day", FILE_DAY_DELAY)
+        once = once_per_line_stream(hits)
         return locate(once, rules).groupBy("province").agg(F.count(F.lit(1)).alias("hits"))
 
     return run_to_completion(spark, spec, _schema(spark, tables_dir, "access_hits"), build)
@@ -56,7 +44,7 @@ def streaming_province_revenue(
 
     def build(rows: DataFrame) -> DataFrame:
         orders = parse_purchases(rows).where(F.col("reason").isNull()).select("file", "line_no", "ip_num", "price")
-        once = once_per_line_stream(_file_day_time(orders), "_landed_day", FILE_DAY_DELAY)
+        once = once_per_line_stream(orders)
         return locate(once, rules).groupBy("province").agg(F.sum("price").cast("bigint").alias("revenue"))
 
     return run_to_completion(spark, spec, _schema(spark, tables_dir, "purchase_log"), build)
@@ -71,7 +59,7 @@ def streaming_keyword_totals(
     def build(rows: DataFrame) -> DataFrame:
         ads = parse_ad_impressions(rows).where(F.col("reason").isNull())
         ads = ads.select("file", "line_no", "ad_id", "keywords", "impressions", "clicks")
-        once = once_per_line_stream(_file_day_time(ads), "_landed_day", FILE_DAY_DELAY)
+        once = once_per_line_stream(ads)
         words = once.select("ad_id", F.explode("keywords").alias("keyword"), "impressions", "clicks")
         return words.groupBy("ad_id", "keyword").agg(
             F.sum("impressions").cast("bigint").alias("impressions"), F.sum("clicks").cast("bigint").alias("clicks")
@@ -88,9 +76,7 @@ def streaming_daily_new_players(
 
     def build(rows: DataFrame) -> DataFrame:
         events = parse_game_events(rows).where(F.col("reason").isNull() & (F.col("log_type") == 1))
-        # Watermarks need a zoned timestamp; the wall-clock time itself stays for the day.
-        timed = events.select("file", "line_no", "event_time", F.col("event_time").cast("timestamp").alias("_event_ts"))
-        once = once_per_line_stream(timed, "_event_ts", EVENT_DELAY)
+        once = once_per_line_stream(events.select("file", "line_no", "event_time"))
         return once.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("new_users"))
 
     return run_to_completion(spark, spec, _schema(spark, tables_dir, "game_log"), build)

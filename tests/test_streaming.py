@@ -50,3 +50,18 @@ def test_stream_matches_batch_across_restart(spark, sf_small, scratch_dir, table
 def test_default_stream_reads_whole_table(spark, sf_small):
     got = sorted(spark_rows(jobs.streaming_province_hits(spark, sf_small)))
     assert got == sorted(spark_rows(geo.province_hits_report(spark, sf_small)))
+
+
+def test_stream_reads_folder_tables_and_very_late_lines(spark, sf_small, scratch_dir):
+    for table in ("ip_ranges", "game_log"):
+        spark.read.parquet(os.path.join(sf_small, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    state = os.path.join(scratch_dir, "state")
+    jobs.streaming_daily_new_players(spark, scratch_dir, state)
+    # Made-up registrations: one far in the future, then one long before it.
+    for n, day in enumerate(("2204年3月5日", "2024年2月1日")):
+        line = f"1|{day},星期二,10:00:00|10.0.0.1|late{n}|c|f|1|0|0/800000000"
+        row = spark.createDataFrame([(f"game/late/{n}.log", 1, line)], "file string, line_no long, line string")
+        landed = row.withColumn("received_at", F.lit(None).cast("timestamp"))
+        landed.write.mode("append").parquet(os.path.join(scratch_dir, "game_log.parquet"))
+        got = spark_rows(jobs.streaming_daily_new_players(spark, scratch_dir, state))
+    assert len(got) > 2 and sorted(got) == sorted(spark_rows(game.daily_new_players(spark, scratch_dir)))
