@@ -1,13 +1,10 @@
-"""Grouping operators: cogroup, seeded sums, hybrid distinct counts, side totals."""
+"""Grouping operators: cogroup, seeded sums, approximate distinct counts, side totals."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loglens.session import durable
-
 
 def cogroup(
     left: DataFrame,
@@ -59,41 +56,16 @@ def seeded_sum_by_key(df: DataFrame, keys: list[str], value: str, seed: int, sha
     )
 
 
-def approx_distinct(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Distinct count of ``value`` per key: HyperLogLog, exact for small groups.
-
-    Pass one sketches every group (``approx_count_distinct``, relative
-    standard deviation ``rsd``).  Groups whose estimate is under
-    ``exact_below`` are counted exactly in a second pass restricted to
-    those keys; they hold few distinct values, so map-side partial
-    aggregation keeps that pass small even when a group has many rows.
-    Both passes read the narrow ``(keys, value)`` projection, persisted
-    once, so the input is derived a single time; the per-key result is
-    materialised in the checkpoint folder before the projection is
-    released.
+def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str, lg_entries: int = 14) -> DataFrame:
+    """Distinct count of ``value`` per key from one Theta sketch each.
+
+    A sketch keeps up to ``2 ** lg_entries`` hashes: it counts exactly
+    below that and within about 1% above.  Sketches are built per
+    partition and merged, so a key with most rows costs no more than any
+    other.
     """
-    pairs = df.select(*keys, value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sketch = pairs.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-        small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
-        exact = (
-            pairs.join(small_keys, [pairs[k].eqNullSafe(small_keys[k]) for k in keys], "left_semi")
-            .where(F.col(value).isNotNull())
-            .groupBy(*keys)
-            .agg(F.count_distinct(value).alias("_exact"))
-        )
-        joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-        estimate = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-        return durable(joined.select(*[sketch[k] for k in keys], estimate.cast("bigint").alias(out)))
-    finally:
-        pairs.unpersist()
+    sketch = F.theta_sketch_agg(value, lg_entries)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out))
 
 
 def observe_totals(df: DataFrame, observation: Observation, **metrics: Column) -> DataFrame:

@@ -30,25 +30,6 @@ def partition_by_key(df: DataFrame, key: str, order: list[Column | str], partiti
     return df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
 
 
-def spread_small_inputs(df: DataFrame, min_bytes: int = 4 << 20) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    A table landed as one or two files is read in as many splits, so its
-    per-row work would run on as many cores.  When the estimated size is
-    at least ``min_bytes`` and there are fewer splits than cores, rows are
-    dealt round robin to every core first.  Inputs with many splits (any
-    large table) and streams are returned unchanged, so no shuffle is
-    added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size >= min_bytes else df
-
-
 def map_batches(
     df: DataFrame,
     fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.layout import spread_small_inputs
 from loglens.session import durable, state_folder
 from loglens.sources.raw import read_table
 from loglens.sources.sinks import write_tuple_lines
@@ -39,7 +38,7 @@ def text_lines(text: Column) -> Column:
 
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, cnts)`` over every line of every non-null text."""
-    present = spread_small_inputs(texts.where(F.col(text_col).isNotNull()).select(text_col), min_bytes=0)
+    present = texts.where(F.col(text_col).isNotNull()).select(text_col)
     lines = present.select(F.explode(text_lines(F.col(text_col))).alias("line"))
     words = lines.select(F.explode(line_words(F.col("line"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnts"))
