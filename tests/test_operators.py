@@ -18,14 +18,14 @@ def _lines(spark, lines):
 def test_load_delimited_types_limits_and_rejects(spark):
     # Made-up log lines for the test, malformed ones included on purpose.
     rows = load_delimited(
-        _lines(spark, ["shouji 1999 12", "shoubiao 280 50 ", "x  26", "y abc 3", "z 1"]),
+        _lines(spark, ["lamp 45 7", "kettle 30 2 ", "x  26", "y abc 3", "z 1"]),
         " ",
         [("name", 0, "string"), ("price", 1, "int"), ("amount", 2, "int")],
         min_fields=3,
     ).orderBy("line_no").collect()
     assert [(r.name, r.price, r.amount, r.reason) for r in rows] == [
-        ("shouji", 1999, 12, None),
-        ("shoubiao", 280, 50, None),
+        ("lamp", 45, 7, None),
+        ("kettle", 30, 2, None),
         ("x", None, 26, "bad_price"),
         ("y", None, 3, "bad_price"),
         ("z", 1, None, "field_count"),
@@ -36,10 +36,10 @@ def test_load_delimited_types_limits_and_rejects(spark):
 
 def test_split_drops_only_trailing_empty_fields(spark):
     # Made-up log lines for the test, malformed ones included on purpose.
-    lines = _lines(spark, ["a,b,,,,,", "a,,b", ",a", ",,,", ""])
+    lines = _lines(spark, ["x,y,,", "x,,y", ",z", ",,,", ""])
     got = [r.line for r in drop_malformed(lines, ",", 2, exact=True).orderBy("line_no").collect()]
-    assert got == ["a,b", ",a"] or got == ["a,b,,,,,", ",a"]
-    assert [r.line for r in drop_malformed(lines, ",", 3, exact=False).collect()] == ["a,,b"]
+    assert got == ["x,y,,", ",z"]
+    assert [r.line for r in drop_malformed(lines, ",", 3, exact=False).collect()] == ["x,,y"]
 
 
 def test_layout_invariants(spark):
@@ -59,24 +59,23 @@ def test_layout_invariants(spark):
 
 
 def test_cogroup_keeps_both_sides(spark):
-    left = spark.createDataFrame([("aa", 1), ("bb", 2), ("cc", 3), ("ee", 5), ("aa", 0)], "k string, v int")
-    right = spark.createDataFrame([("aa", 10), ("bb", 20), ("cc", 30), ("dd", 40)], "k string, w int")
+    left = spark.createDataFrame([("left", 7), ("both", 4), ("both", 3)], "k string, v int")
+    right = spark.createDataFrame([("right", 50), ("both", 60)], "k string, w int")
     got = {r.k: ([x.v for x in r.l], [x.w for x in r.r]) for r in cogroup(left, right, "k", ["v"], ["w"], "l", "r").collect()}
-    assert got == {"aa": ([0, 1], [10]), "bb": ([2], [20]), "cc": ([3], [30]), "dd": ([], [40]), "ee": ([5], [])}
+    assert got == {"left": ([7], []), "both": ([3, 4], [60]), "right": ([], [50])}
     inner = left.join(right, "k")
-    assert sorted(r.k for r in inner.collect()) == ["aa", "aa", "bb", "cc"]
+    assert sorted(r.k for r in inner.collect()) == ["both", "both"]
 
 
 def test_seeded_sums_follow_logical_shards(spark):
-    nums = spark.createDataFrame([(i, i // 3) for i in range(1, 7)], "v int, shard int")
-    assert seeded_sum(nums, "v", 0, "shard").first().total == 21
-    assert seeded_sum(nums, "v", 10, "shard").first().total == 21 + 10 * (3 + 1)
-    pets = spark.createDataFrame(
-        [("cat", 2, 0), ("mouse", 6, 0), ("cat", 5, 0), ("dog", 12, 1), ("cat", 12, 1), ("dog", 0, 1)],
-        "k string, v int, shard int",
-    )
-    got = {r.k: r.total for r in seeded_sum_by_key(pets, ["k"], "v", 10, "shard").collect()}
-    assert got == {"cat": 39, "mouse": 16, "dog": 22}
+    # 100 and 200 in one shard, 300 in another: a seed for each shard and one for the merge.
+    totals = spark.createDataFrame([(100, 0), (200, 0), (300, 1)], "v int, shard int")
+    assert seeded_sum(totals, "v", 0, "shard").first().total == 600
+    assert seeded_sum(totals, "v", 7, "shard").first().total == 600 + 7 * (2 + 1)
+    # "wide" has rows in two shards and so gets two seeds, "narrow" one.
+    keyed = spark.createDataFrame([("wide", 1, 0), ("wide", 1, 1), ("narrow", 5, 1), ("narrow", 5, 1)], "k string, v int, shard int")
+    got = {r.k: r.total for r in seeded_sum_by_key(keyed, ["k"], "v", 1000, "shard").collect()}
+    assert got == {"wide": 2002, "narrow": 1010}
 
 
 def test_top_n_breaks_ties_and_keeps_small_groups(spark):
