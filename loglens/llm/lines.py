@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import let, stored
+from loglens.llm.texts import ROW, let, numbered, stored
 
 #: In shorter lines one changed word is more than a fifth of the line.
 LEAST_WORDS = 5
@@ -134,15 +134,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = by_end.join(shared, "end", "left_semi").select("hash").distinct()
     near = stored(first.join(near, "hash", "left_semi").select("hash", "first"), "line-near")
     found = lines.select("hash", "line", place).join(near, "hash").where("place = first")
-    found = stored(found.groupBy("hash").agg(F.any_value("first").alias("first"), F.any_value("line").alias("line")), "line-texts")
-
-    versions = stored(found.select("hash", "first", F.explode(neighbourhood(F.col("line"))).alias("version")), "line-versions")
-    earliest = versions.groupBy("version").agg(F.min(F.struct("first", "hash")).alias("least"))
-    pairs = versions.join(earliest, "version").where("least.first < first")
-    pairs = pairs.select("hash", F.col("least.hash").alias("earlier")).distinct()
-    texts = found.select("hash", "line")
-    earlier = texts.select(F.col("hash").alias("earlier"), F.col("line").alias("earlier_line"))
-    edited = pairs.join(texts, "hash").join(earlier, "earlier").where(one_edit_apart(F.col("line"), F.col("earlier_line")))
+    # Numbered in line order, so that one number per version stands for its earliest line.
+    found = found.groupBy("hash").agg(F.any_value("place").alias("first"), F.any_value("line").alias("line")).orderBy("first")
+    found = numbered(found.select("hash", "line"), "line-texts")
+
+    versions = stored(found.select(ROW, F.explode(neighbourhood(F.col("line"))).alias("version")), "line-versions")
+    earliest = versions.groupBy("version").agg(F.min(ROW).alias("earlier"))
+    pairs = versions.join(earliest, "version").where(F.col("earlier") < F.col(ROW)).select(ROW, "earlier").distinct()
+    earlier = found.select(F.col(ROW).alias("earlier"), F.col("line").alias("earlier_line"))
+    edited = pairs.join(found, ROW).join(earlier, "earlier").where(one_edit_apart(F.col("line"), F.col("earlier_line")))
     edited = stored(edited.select("hash").distinct().withColumn("edited", F.lit(True)), "line-edited")
 
     known = first.select("hash", "first").join(edited, "hash", "left")
