@@ -45,3 +45,14 @@ def compact_time_prefix(text: Column) -> Column:
         F.substring(head, 13, 2).try_cast("int"),
     ]
     return F.when(ok & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
+
+
+def iso_time(text: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` as wall-clock time; null for another shape or a time that does not exist."""
+    shaped = text.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
+    return F.when(shaped, compact_time_prefix(F.translate(text, "-T:", "")))
+
+
+def full_hour(time: Column) -> Column:
+    """Wall-clock ``time`` cut to the hour, without passing through a session time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))

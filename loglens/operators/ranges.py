@@ -16,9 +16,7 @@ coarse_bits)`` rows), never by the data.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.session import durable
@@ -268,32 +266,3 @@ def merge_adjacent(rules: DataFrame, attrs: list[str], coarse_bits: int = DEFAUL
     return chained.groupBy("_chain", *attrs).agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count(F.lit(1)).alias("rules")
     ).select("lo", "hi", *attrs, "rules")
-
-
-def range_function_udf(rules_pdf, attr: str, default: str) -> Column:
-    """Vectorised lookup of ``attr`` for a sorted, disjoint rule table.
-
-    Used to expose a rule table as a SQL function.  The rule table is
-    shipped to the Python workers, so it must fit in memory; the caller
-    checks its size first.
-    """
-    ordered = rules_pdf.sort_values("lo")
-    los = ordered["lo"].to_numpy(dtype="int64")
-    his = ordered["hi"].to_numpy(dtype="int64")
-    values = ordered[attr].to_numpy(dtype=object)
-
-    @F.pandas_udf("string")
-    def lookup(points: pd.Series) -> pd.Series:
-        pts = points.to_numpy(dtype="float64")
-        valid = ~np.isnan(pts)
-        ints = np.where(valid, pts, -1).astype("int64")
-        idx = np.searchsorted(los, ints, side="right") - 1
-        safe = np.clip(idx, 0, max(len(los) - 1, 0))
-        hit = valid & (idx >= 0) & (len(los) > 0)
-        if len(los):
-            hit &= ints <= his[safe]
-        out = np.where(hit, values[safe] if len(los) else default, default).astype(object)
-        out[~valid] = None
-        return pd.Series(out)
-
-    return lookup

@@ -17,6 +17,9 @@ from loglens.operators.ranking import top_k
 from loglens.sources.logs import AD_COLUMNS, kept, load, parse_ad_impressions
 from loglens.session import new_output_folder
 from loglens.sources.raw import once_per_line, read_table
+from loglens.sources.sinks import report_target
+
+METRICS = ["lines_read", "lines_kept", "lines_rejected", "impressions"]
 
 
 def ad_lines(ad_table: DataFrame, columns: list[str]) -> DataFrame:
@@ -95,12 +98,16 @@ def seeded_total_by_ad(spark: SparkSession, tables_dir: str, seed: int = 10) ->
     return seeded_sum_by_key(_ads(spark, tables_dir, ["ad_id", "impressions"]), ["ad_id"], "impressions", seed, "file")
 
 
-def ad_load_metrics(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
+def ad_load_metrics(
+    spark: SparkSession, tables_dir: str, observation: Observation | None = None, target=None, out_dir: str | None = None
+) -> DataFrame:
     """Load ad lines and report side totals of the same pass.
 
-    ``observation`` receives ``lines_read`` (distinct lines), ``lines_kept``,
-    ``lines_rejected`` and ``impressions`` once the returned DataFrame has
-    been computed; no second pass over the input is made.
+    The typed lines are written to ``out_dir`` (by default a new folder
+    under the checkpoint root) and returned as written.  The totals of that
+    pass, ``lines_read`` (distinct lines), ``lines_kept``,
+    ``lines_rejected`` and ``impressions``, are appended as one record to
+    report table ``ad_load_metrics`` and stay readable in ``observation``.
 
     The observed query runs in a sibling session of ``spark`` (same
     cluster and tables): once a session has observed metrics, Spark 4.1
@@ -113,14 +120,19 @@ def ad_load_metrics(spark: SparkSession, tables_dir: str, observation: Observati
         if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
             side.conf.set(key, value)
     parsed = parse_ad_impressions(read_table(side, tables_dir, "ad_impressions"))
-    once = once_per_line(parsed.select(*AD_COLUMNS, "reason"))
-    kept = F.col("reason").isNull()
+    once = once_per_line(parsed.select(*AD_COLUMNS, F.col("reason").isNull().alias("_kept")))
+    totals = observation or Observation("ad_load_metrics")
     watched = observe_totals(
         once,
-        observation or Observation("ad_load_metrics"),
+        totals,
         lines_read=F.count(F.lit(1)),
-        lines_kept=F.count_if(kept),
-        lines_rejected=F.count_if(~kept),
-        impressions=F.coalesce(F.sum(F.when(kept, F.col("impressions"))), F.lit(0)).cast("bigint"),
+        lines_kept=F.count_if("_kept"),
+        lines_rejected=F.count_if(~F.col("_kept")),
+        impressions=F.coalesce(F.sum(F.when(F.col("_kept"), F.col("impressions"))), F.lit(0)).cast("bigint"),
     )
-    return watched.where(kept).select(*AD_COLUMNS)
+    rows = watched.where("_kept").select(*AD_COLUMNS)
+    path = out_dir or new_output_folder(spark, "ad-load")
+    rows.write.parquet(path)
+    record = spark.createDataFrame([tuple(totals.get[name] for name in METRICS)], ", ".join(f"{m} bigint" for m in METRICS))
+    report_target(spark, target).append(record, "ad_load_metrics", ", ".join(f"{m} BIGINT" for m in METRICS))
+    return spark.read.schema(rows.schema).parquet(path)

@@ -23,7 +23,7 @@ from loglens.functions.net import is_ipv4
 from loglens.operators.graph import connected_components
 from loglens.operators.grouping import approx_distinct
 from loglens.sources.logs import GAME_EVENT_COLUMNS, kept, load, parse_game_events
-from loglens.session import new_output_folder
+from loglens.session import durable, new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 
 REGISTRATION = 1
@@ -32,21 +32,28 @@ ADMIN_LOGIN = 0
 PURCHASE = 12
 
 
-def game_events(game_lines: DataFrame, columns: list[str], log_types: list[int] | None = None) -> DataFrame:
-    """Kept events once per line with ``columns``, optionally of some log types only."""
+def game_events(
+    game_lines: DataFrame, columns: list[str], log_types: list[int] | None = None, once: bool = True
+) -> DataFrame:
+    """Kept events with ``columns``, optionally of some log types only.
+
+    Once per line, unless repeats cannot change the result (``once=False``).
+    """
     parsed = parse_game_events(game_lines)
     if log_types is not None:
         parsed = parsed.where(F.col("log_type").isin(log_types))
-    return kept(parsed, columns)
+    return kept(parsed, columns, once)
 
 
-def _events(spark: SparkSession, tables_dir: str, columns: list[str], log_types: list[int] | None = None) -> DataFrame:
-    return game_events(read_table(spark, tables_dir, "game_log"), columns, log_types)
+def _events(
+    spark: SparkSession, tables_dir: str, columns: list[str], log_types: list[int] | None = None, once: bool = True
+) -> DataFrame:
+    return game_events(read_table(spark, tables_dir, "game_log"), columns, log_types, once)
 
 
-def _daily(spark: SparkSession, tables_dir: str, identity: list[str]) -> DataFrame:
+def _daily(spark: SparkSession, tables_dir: str, identity: list[str], once: bool = True) -> DataFrame:
     """Per identity and day: registration rows, and whether it registered / logged in."""
-    events = _events(spark, tables_dir, ["log_type", "event_time", *identity], [REGISTRATION, LOGIN])
+    events = _events(spark, tables_dir, ["log_type", "event_time", *identity], [REGISTRATION, LOGIN], once)
     return events.groupBy(*identity, F.to_date("event_time").alias("day")).agg(
         F.count_if(F.col("log_type") == REGISTRATION).alias("registrations"),
         F.max(F.col("log_type") == LOGIN).alias("logged_in"),
@@ -101,7 +108,7 @@ def retained_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     The set of (day, name) registrations intersected with the set of
     (day before, name) logins; Spark runs the intersection as a semi join.
     """
-    daily = _daily(spark, tables_dir, ["role_name"])
+    daily = _daily(spark, tables_dir, ["role_name"], once=False)
     cohort = daily.where(F.col("registrations") > 0).select("day", "role_name")
     next_day = daily.where(F.col("logged_in")).select(F.date_sub("day", 1).alias("day"), "role_name")
     return cohort.intersect(next_day)
@@ -114,7 +121,7 @@ def retention_curve(spark: SparkSession, tables_dir: str, max_days: int = 7) ->
     equi-joined to the (name, day) logins, so the join emits only matching
     pairs rather than every login day of the name.
     """
-    daily = _daily(spark, tables_dir, ["role_name"])
+    daily = _daily(spark, tables_dir, ["role_name"], once=False)
     cohort = daily.where(F.col("registrations") > 0).select("role_name", F.col("day").alias("cohort_day"))
     logins = daily.where(F.col("logged_in")).select("role_name", F.col("day").alias("target_day"))
     targets = cohort.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_days)))).withColumn(
@@ -165,16 +172,17 @@ def daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct players logging in per day (exact below 1000)."""
-    logins = _events(spark, tables_dir, ["event_time", "role_name"], [LOGIN]).withColumn("day", F.to_date("event_time"))
+    logins = _events(spark, tables_dir, ["event_time", "role_name"], [LOGIN], once=False)
+    logins = logins.withColumn("day", F.to_date("event_time"))
     return approx_distinct(logins, ["day"], "role_name", "active_players")
 
 
 def late_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events that landed in the file of a later day than their own time."""
-    events = _events(spark, tables_dir, ["event_time"])
-    landed = events.withColumn("file_day", file_day(F.col("file")))
-    late = landed.where(F.to_date("event_time") < F.col("file_day"))
-    return late.select(
+    parsed = parse_game_events(read_table(spark, tables_dir, "game_log"))
+    landed = parsed.withColumn("file_day", file_day(F.col("file")))
+    late = landed.where(F.col("reason").isNull() & (F.to_date("event_time") < F.col("file_day")))
+    return once_per_line(late.select("file", "line_no", "event_time", "file_day")).select(
         "file", "line_no", "event_time", "file_day", F.datediff("file_day", F.to_date("event_time")).cast("int").alias("lag_days")
     )
 
@@ -189,7 +197,7 @@ def role_ip_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_ip_player_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Role names grouped transitively through shared client addresses."""
-    events = _events(spark, tables_dir, ["log_type", "role_name", "ip"])
+    events = _events(spark, tables_dir, ["log_type", "role_name", "ip"], once=False)
     links = events.where((F.col("log_type") != ADMIN_LOGIN) & is_ipv4(F.col("ip")) & F.col("role_name").isNotNull())
     groups = connected_components(links.select("role_name", "ip"), "role_name", "ip")
     return groups.select("role_name", F.col("component").alias("group_id"), F.col("component_size").alias("group_size"))
@@ -246,3 +254,38 @@ def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "logout_time",
         F.timestamp_diff("SECOND", F.col("login_time"), F.col("logout_time")).cast("bigint").alias("seconds"),
     )
+
+
+def daily_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per calendar day of their own time and log type."""
+    events = _events(spark, tables_dir, ["event_time", "log_type"])
+    return events.groupBy(F.to_date("event_time").alias("day"), "log_type").agg(F.count(F.lit(1)).alias("events"))
+
+
+def player_value_by_cohort(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
+    """Paying players and ingots spent by each registration cohort up to day N, for N = 0..max_days.
+
+    Purchases are summed per name and day first and then matched with the
+    days after a registration, so a busy name adds one row a day.
+    """
+    events = _events(spark, tables_dir, ["log_type", "event_time", "role_name", "ingots"], [REGISTRATION, PURCHASE])
+    bought = F.col("log_type") == PURCHASE
+    daily = durable(
+        events.groupBy("role_name", F.to_date("event_time").alias("day")).agg(
+            F.max(~bought).alias("registered"),
+            F.max(bought).alias("paid"),
+            F.coalesce(F.sum(F.when(bought, F.col("ingots"))), F.lit(0)).cast("bigint").alias("ingots"),
+        )
+    )
+    cohort = daily.where("registered").select("role_name", F.col("day").alias("cohort_day"))
+    after = cohort.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(max_days)))).withColumn("day", F.date_add("cohort_day", F.col("after")))
+    spent = after.join(daily.where("paid").select("role_name", "day", "ingots"), ["role_name", "day"])
+    # What was spent on day N counts for N and all later days.
+    value = spent.withColumn("n", F.explode(F.sequence("after", F.lit(max_days)))).groupBy("cohort_day", "n").agg(
+        F.count_distinct("role_name").alias("payers"), F.sum("ingots").alias("ingots")
+    )
+    sizes = cohort.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = sizes.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
+    filled = grid.join(value, ["cohort_day", "n"], "left").fillna(0, ["payers", "ingots"])
+    per_player = (F.col("ingots") / F.col("cohort_size")).alias("ingots_per_player")
+    return filled.select("cohort_day", "n", "cohort_size", "payers", "ingots", per_player)

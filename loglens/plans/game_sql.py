@@ -125,3 +125,20 @@ ordered AS (
 SELECT role_name, event_time AS login_time, next_time AS logout_time,
        CAST(date_diff('second', event_time, next_time) AS BIGINT) AS seconds
 FROM ordered WHERE log_type = 2 AND next_type = 3"""
+
+DAILY_EVENTS_BY_TYPE_SQL = f"""WITH {GAME_CTE}
+SELECT CAST(event_time AS DATE) AS day, log_type, count(*) AS events FROM events GROUP BY 1, 2"""
+
+PLAYER_VALUE_BY_COHORT_SQL = f"""WITH {GAME_CTE},
+cohorts AS (SELECT DISTINCT d, role_name FROM regs),
+sizes AS (SELECT d, count(*) AS cohort_size FROM cohorts GROUP BY d),
+buys AS (SELECT CAST(event_time AS DATE) AS bought, role_name, ingots FROM events WHERE log_type = 12),
+grid AS (SELECT d, cohort_size, CAST(n AS INT) AS n FROM sizes, range(8) AS days(n)),
+found AS (
+  SELECT g.d, g.n, count(DISTINCT b.role_name) AS payers, coalesce(sum(b.ingots), 0) AS ingots
+  FROM grid g JOIN cohorts c ON c.d = g.d
+  LEFT JOIN buys b ON b.role_name = c.role_name AND b.bought BETWEEN g.d AND g.d + g.n
+  GROUP BY 1, 2
+)
+SELECT d AS cohort_day, n, cohort_size, payers, CAST(ingots AS BIGINT) AS ingots, ingots / CAST(cohort_size AS DOUBLE) AS ingots_per_player
+FROM grid JOIN found USING (d, n)"""

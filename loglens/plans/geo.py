@@ -15,17 +15,18 @@ and aggregations shuffle only partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.dates import full_hour
 from loglens.operators.grouping import approx_distinct
 from loglens.operators.ranges import (
     DEFAULT_BUCKET_BITS,
     bucket_rows,
+    explode_buckets,
     flag_overlaps,
     merge_adjacent,
     overlapping_pairs,
-    range_function_udf,
     range_gaps,
     range_join,
     range_lookup,
@@ -41,14 +42,12 @@ from loglens.sources.logs import (
     parse_access_hits,
     parse_ip_rules,
 )
-from loglens.session import new_output_folder
+from loglens.session import durable, new_output_folder
 from loglens.sources.raw import once_per_line, read_table
 from loglens.sources.sinks import publish, report_target
 
 RULE_KEY = ["lo", "hi", "province", "city"]
 UNKNOWN = "unknown"
-# The SQL function exposes rule tables up to this many rows to Python workers.
-FUNCTION_RULE_LIMIT = 5_000_000
 
 
 # --- building blocks -------------------------------------------------------
@@ -77,9 +76,9 @@ def load_rules(rule_lines: DataFrame) -> Loaded:
     return load(flagged, IP_RULE_COLUMNS, dedup=False)
 
 
-def valid_hits(hit_lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Hits with a valid client address, once per line, with ``columns``."""
-    return kept(parse_access_hits(hit_lines), columns)
+def valid_hits(hit_lines: DataFrame, columns: list[str], once: bool = True) -> DataFrame:
+    """Hits with a valid client address and ``columns``; once per line unless repeats do no harm (``once=False``)."""
+    return kept(parse_access_hits(hit_lines), columns, once)
 
 
 def rule_bucket_bound(rule_lines: DataFrame) -> int:
@@ -208,17 +207,14 @@ def hourly_hits_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per hour of their own logged time and province; untimed hits left out."""
     hits, rules = _tables(spark, tables_dir)
     timed = valid_hits(hits, ["ip_num", "hit_time"]).where(F.col("hit_time").isNotNull())
-    # Built from the wall-clock parts, so the hour never passes through a session time zone.
-    t = F.col("hit_time")
-    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    located = locate(timed.withColumn("hour", hour), rules)
+    located = locate(timed.withColumn("hour", full_hour(F.col("hit_time"))), rules)
     return located.groupBy("hour", "province").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def distinct_ips_by_province_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct client addresses per province (exact below 1000)."""
+    """Approximate distinct client addresses per province (exact below 16,000)."""
     hits, rules = _tables(spark, tables_dir)
-    located = locate(valid_hits(hits, ["ip_num"]), rules)
+    located = locate(valid_hits(hits, ["ip_num"], once=False), rules)
     return approx_distinct(located, ["province"], "ip_num", "distinct_ips")
 
 
@@ -254,40 +250,47 @@ def province_hits_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sql(spark, PROVINCE_HITS_SQL, hits=valid_hits(hits, ["ip_num"]), rules=well_formed_rules(rules))
 
 
-def register_ip2province(
-    spark: SparkSession, rules: DataFrame, name: str = "ip2province", row_bound: int | None = None
-) -> None:
+#: Two functions, because Spark allows no subquery inside the array filter.
+IP2PROVINCE_SQL = (
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}_rules(n BIGINT)
+RETURNS ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, province: STRING>>
+RETURN (SELECT max(rules) FROM {name}_buckets WHERE _bucket = shiftright(n, {bits}))
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(n BIGINT)
+RETURNS STRING
+RETURN CASE WHEN n IS NOT NULL
+            THEN coalesce(get(filter({name}_rules(n), r -> n BETWEEN r.lo AND r.hi), 0).province, '{unknown}') END
+""",
+)
+
+
+def register_ip2province(spark: SparkSession, rules: DataFrame, name: str = "ip2province") -> None:
     """Register SQL function ``name(ip_num bigint) -> province`` over disjoint rules.
 
-    The rule table is shipped to the Python workers as sorted arrays and
-    searched in vectorised batches.  Its size is checked before it is
-    collected: ``row_bound`` is an upper bound the caller already knows,
-    otherwise the rules are counted.
+    The rules are stored as one array per address bucket, which holds at
+    most as many rules as the bucket has addresses.  Spark turns a call
+    into a join on the bucket, so the rule table may have any size.
     """
-    n = row_bound if row_bound is not None else rules.count()
-    if n > FUNCTION_RULE_LIMIT:
-        raise ValueError(f"{n} rules exceed the {FUNCTION_RULE_LIMIT} a SQL function can hold; use a range join")
-    pdf = rules.select("lo", "hi", "province").toPandas()
-    spark.udf.register(name, range_function_udf(pdf, "province", UNKNOWN))
+    rule = F.struct("lo", "hi", "province")
+    buckets = explode_buckets(rules.select("lo", "hi", "province")).groupBy("_bucket").agg(F.collect_list(rule).alias("rules"))
+    durable(buckets).createOrReplaceTempView(f"{name}_buckets")
+    for statement in IP2PROVINCE_SQL:
+        spark.sql(statement.format(name=name, bits=DEFAULT_BUCKET_BITS, unknown=UNKNOWN))
 
 
 PROVINCE_BY_FUNCTION_SQL = """
-SELECT ip2province(ip_num) AS province, CAST(sum(n) AS BIGINT) AS hits
-FROM (SELECT ip_num, count(*) AS n FROM hits GROUP BY ip_num) per_address
-GROUP BY ip2province(ip_num)
+SELECT province, count(*) AS hits
+FROM (SELECT ip2province(ip_num) AS province FROM hits) located
+GROUP BY province
 """
 
 
 def province_hits_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits per province through the ``ip2province`` SQL function.
-
-    Hits are first counted per address, so the function runs once per
-    distinct address rather than once per hit.
-    """
+    """Hits per province through the ``ip2province`` SQL function."""
     hits, rules = _tables(spark, tables_dir)
-    # Accepted rules are a subset of the well-formed rule lines, which one scan counts.
-    bound = parse_ip_rules(rules).where(F.col("reason").isNull()).count()
-    register_ip2province(spark, accepted_rules(rules), row_bound=bound)
+    register_ip2province(spark, accepted_rules(rules))
     return run_sql(spark, PROVINCE_BY_FUNCTION_SQL, hits=valid_hits(hits, ["ip_num"]))
 
 
@@ -322,3 +325,74 @@ def top_referrer_hosts_by_province(spark: SparkSession, tables_dir: str, n: int
     counts = locate(with_host, rules).groupBy("province", "referrer_host").agg(F.count(F.lit(1)).alias("hits"))
     top = top_n_per_group(counts, ["province"], [F.col("hits").desc(), F.col("referrer_host").asc()], n)
     return top.select("province", F.col("rank").cast("int"), "referrer_host", "hits")
+
+
+# --- changes of the rule file --------------------------------------------------
+
+
+def placed_everywhere(rules: DataFrame) -> DataFrame:
+    """Disjoint ``rules`` plus the ranges between them, whose province and city are null."""
+    saved = durable(rules.select(*RULE_KEY))
+    nowhere = F.lit(None).cast("string")
+    gaps = range_gaps(saved).select(F.col("gap_lo").alias("lo"), F.col("gap_hi").alias("hi"), nowhere.alias("province"), nowhere.alias("city"))
+    return saved.unionByName(gaps)
+
+
+def rule_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Maximal address runs that ``new`` rules place elsewhere than ``old`` ones.
+
+    Both sides cover all addresses, so every address lies in one old and
+    one new range.  The two are intersected per address bucket; a piece
+    counts in the bucket of its first address only.
+    """
+    a = explode_buckets(placed_everywhere(old)).toDF("a_lo", "a_hi", "old_province", "old_city", "_bucket")
+    b = explode_buckets(placed_everywhere(new)).toDF("b_lo", "b_hi", "new_province", "new_city", "_bucket")
+    lo, hi = F.greatest("a_lo", "b_lo"), F.least("a_hi", "b_hi")
+    pieces = a.join(b, "_bucket").where((lo <= hi) & (F.shiftright(lo, DEFAULT_BUCKET_BITS) == F.col("_bucket")))
+    same = F.col("old_province").eqNullSafe(F.col("new_province")) & F.col("old_city").eqNullSafe(F.col("new_city"))
+    places = ["old_province", "old_city", "new_province", "new_city"]
+    return merge_adjacent(pieces.where(~same).select(lo.alias("lo"), hi.alias("hi"), *places), places).drop("rules")
+
+
+def ip_rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address runs that the next rule file places elsewhere, with the logged hits they had."""
+    hits, rules = _tables(spark, tables_dir)
+    changes = durable(rule_changes(accepted_rules(rules), accepted_rules(read_table(spark, tables_dir, "ip_ranges_next"))))
+    runs = changes.select(F.col("lo").alias("run"), F.col("hi").alias("run_end"))
+    affected = range_join(valid_hits(hits, ["ip_num"]), runs, "ip_num", "run", "run_end")
+    counts = affected.groupBy(F.col("run").alias("lo")).agg(F.count(F.lit(1)).alias("hits"))
+    return changes.join(counts, "lo", "left").fillna(0, ["hits"])
+
+
+# --- visits rebuilt from hits -------------------------------------------------
+
+SESSION_GAP = 1800
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Web visits: a visitor's hits that each follow the one before within ``gap`` seconds.
+
+    A visitor is an address with a user agent.  Hits in the same slot of
+    ``gap`` seconds always belong together, so they are summed up per slot
+    first.  Only slots are put in order, at most 48 a day for each visitor
+    with the default gap, however many hits a shared address sends.
+    """
+    hits = valid_hits(read_table(spark, tables_dir, "access_hits"), ["ip_num", "hit_time", "agent", "host"])
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("hit_time"))
+    timed = hits.where(F.col("hit_time").isNotNull()).fillna("", ["agent", "host"]).withColumn("slot", F.floor(second / gap))
+    slots = timed.groupBy("ip_num", "agent", "slot").agg(
+        F.min("hit_time").alias("started"),
+        F.max("hit_time").alias("ended"),
+        F.count(F.lit(1)).alias("hits"),
+        F.collect_set("host").alias("hosts"),
+    )
+    visitor = Window.partitionBy("ip_num", "agent").orderBy("slot")
+    pause = F.timestamp_diff("SECOND", F.lag("ended").over(visitor), F.col("started"))
+    begins = slots.withColumn("begins", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("slot")))
+    joined = begins.withColumn("visit", F.max("begins").over(visitor))
+    return joined.groupBy("ip_num", "agent", "visit").agg(
+        F.min("started").alias("started"),
+        F.max("ended").alias("ended"),
+        F.sum("hits").alias("hits"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("hosts")))).cast("bigint").alias("hosts"),
+    ).drop("visit")

@@ -133,3 +133,48 @@ counts AS (SELECT province, referrer_host, count(*) AS hits FROM refs WHERE refe
 SELECT province, CAST(row_number() OVER (PARTITION BY province ORDER BY hits DESC, referrer_host COLLATE "C") AS INT) AS rank,
        referrer_host, hits
 FROM counts QUALIFY rank <= 3"""
+
+NEXT_RULES_CTE = (
+    RULES_CTE.replace("ip_ranges", "ip_ranges_next")
+    .replace("rule_fields", "next_fields")
+    .replace("well_formed", "next_well_formed")
+    .replace("accepted", "next_accepted")
+)
+
+IP_RULE_CHANGES_SQL = f"""WITH {RULES_CTE}, {NEXT_RULES_CTE}, {HITS_CTE},
+cuts AS (
+  SELECT CAST(0 AS BIGINT) AS lo UNION SELECT lo FROM accepted UNION SELECT hi + 1 FROM accepted
+  UNION SELECT lo FROM next_accepted UNION SELECT hi + 1 FROM next_accepted
+),
+pieces AS (SELECT lo, coalesce(lead(lo) OVER (ORDER BY lo), 4294967296) - 1 AS hi FROM cuts WHERE lo <= 4294967295),
+places AS (
+  SELECT p.lo, least(p.hi, 4294967295) AS hi, a.province AS op, a.city AS oc, b.province AS np, b.city AS nc
+  FROM pieces p LEFT JOIN accepted a ON p.lo BETWEEN a.lo AND a.hi LEFT JOIN next_accepted b ON p.lo BETWEEN b.lo AND b.hi
+),
+marked AS (
+  SELECT *, CASE WHEN op IS NOT DISTINCT FROM lag(op) OVER w AND oc IS NOT DISTINCT FROM lag(oc) OVER w
+                  AND np IS NOT DISTINCT FROM lag(np) OVER w AND nc IS NOT DISTINCT FROM lag(nc) OVER w
+                 THEN 0 ELSE 1 END AS starts
+  FROM places WINDOW w AS (ORDER BY lo)
+),
+runs AS (SELECT *, sum(starts) OVER (ORDER BY lo) AS run FROM marked),
+changes AS (
+  SELECT min(lo) AS lo, max(hi) AS hi, op, oc, np, nc FROM runs
+  WHERE op IS DISTINCT FROM np OR oc IS DISTINCT FROM nc GROUP BY run, op, oc, np, nc
+)
+SELECT c.lo, c.hi, op AS old_province, oc AS old_city, np AS new_province, nc AS new_city, count(h.ip_num) AS hits
+FROM changes c LEFT JOIN hits h ON h.ip_num BETWEEN c.lo AND c.hi GROUP BY ALL"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {RULES_CTE}, {HITS_CTE},
+timed AS (
+  SELECT ip_num, coalesce(agent, '') AS agent, hit_time, coalesce(host, '') AS host FROM hits WHERE hit_time IS NOT NULL
+),
+marked AS (
+  SELECT *, CASE WHEN epoch(hit_time) - epoch(lag(hit_time) OVER w) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM timed WINDOW w AS (PARTITION BY ip_num, agent ORDER BY hit_time)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip_num, agent ORDER BY hit_time ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT ip_num, agent, min(hit_time) AS started, max(hit_time) AS ended, count(*) AS hits, count(DISTINCT host) AS hosts
+FROM numbered GROUP BY ip_num, agent, visit"""

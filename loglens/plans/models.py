@@ -25,8 +25,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.dates import file_day
 from loglens.plans.ads import ad_lines, keyword_rows
 from loglens.plans.game import LOGIN, REGISTRATION, game_events
+from loglens.session import durable
 from loglens.sources.raw import read_table
 
 HASH_FEATURES = 1 << 18
@@ -86,7 +88,7 @@ def first_day_features(events: DataFrame) -> DataFrame:
     daily = events.groupBy("role_name", day.alias("day")).agg(
         F.max(F.col("log_type") == REGISTRATION).alias("registered"),
         F.max(F.col("log_type") == LOGIN).alias("logged_in"),
-        F.first("role_class", ignorenulls=True).alias("role_class"),
+        F.min_by("role_class", F.when(F.col("role_class").isNotNull(), F.struct("event_time", "file", "line_no"))).alias("role_class"),
         F.count(F.lit(1)).alias("events"),
         F.max("level").alias("max_level"),
         F.coalesce(F.sum(F.when(F.col("log_type") == 12, F.col("ingots"))), F.lit(0)).alias("ingots_spent"),
@@ -105,7 +107,9 @@ def next_day_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "game_log"), ["log_type", "event_time", "role_name", "role_class", "level", "ingots"]
     )
     examples = first_day_features(events).fillna(0, ["max_level", "signup_hour"]).fillna("", ["role_class"])
-    last_day = events.agg(F.max(F.to_date("event_time")).alias("last")).first()["last"]
+    examples = durable(examples)
+    # The latest day that has landed; a single line's own time may lie in the future.
+    last_day = read_table(spark, tables_dir, "game_log").agg(F.max(file_day(F.col("file"))).alias("last")).first()["last"]
     numeric = ["events", "max_level", "ingots_spent", "signup_hour", *FEATURE_TYPES]
     stages = [
         StringIndexer(inputCol="role_class", outputCol="class_idx", handleInvalid="keep"),

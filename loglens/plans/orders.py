@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.dates import file_day
+from loglens.functions.dates import file_day, full_hour
 from loglens.operators.ranking import top_n_per_group
 from loglens.plans.geo import locate
-from loglens.sources.logs import PURCHASE_COLUMNS, kept, load, parse_purchases, product_labels
-from loglens.session import new_output_folder
+from loglens.session import durable, new_output_folder
+from loglens.sources.logs import PURCHASE_COLUMNS, kept, load, parse_purchases, parse_timed_purchases, product_labels
 from loglens.sources.raw import read_table
 from loglens.sources.sinks import publish, report_target
 
@@ -181,3 +181,57 @@ def multi_address_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("price").cast("bigint").alias("revenue"),
     )
     return per_user.where(F.col("addresses") >= 2)
+
+
+def hourly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per hour of the order's own time and category."""
+    rows = kept(parse_timed_purchases(read_table(spark, tables_dir, "timed_purchases")), ["order_time", "category", "price"])
+    return rows.groupBy(full_hour(F.col("order_time")).alias("hour"), "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("price").cast("bigint").alias("revenue")
+    )
+
+
+def buyer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per customer: orders, revenue, usual province, favourite category and labels of bought products.
+
+    Orders are first summed up per customer, province, category and
+    product; all parts of a profile come from these sums.  Ties go to the
+    smallest text.
+    """
+    located = _located_orders(spark, tables_dir, ["user_id", "category", "product", "price"])
+    bought = durable(
+        located.groupBy("user_id", "province", "category", "product").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"))
+    )
+
+    def most_frequent(column: str) -> DataFrame:
+        per = bought.groupBy("user_id", column).agg(F.sum("n").alias("n"))
+        return per.groupBy("user_id").agg(F.min_by(column, F.struct(-F.col("n"), column)).alias(column))
+
+    totals = bought.groupBy("user_id").agg(F.sum("n").alias("orders"), F.sum("spent").cast("bigint").alias("revenue"))
+    labelled = bought.join(product_labels(read_table(spark, tables_dir, "product_tags")), "product")
+    per_label = labelled.groupBy("user_id", "label").agg(F.sum("n").alias("n"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "label")))
+    interests = per_label.groupBy("user_id").agg(
+        F.transform(ranked, lambda r: F.struct(r["label"].alias("label"), (-r["less"]).alias("purchases"))).alias("labels")
+    )
+    joined = totals.join(most_frequent("province"), "user_id").join(most_frequent("category"), "user_id")
+    labels = F.coalesce("labels", F.array().cast("array<struct<label:string,purchases:bigint>>"))
+    return joined.join(interests, "user_id", "left").withColumn("labels", labels)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others that most of its buyers also bought.
+
+    Each pair of products is counted once, in order of name, and then read
+    from both sides.
+    """
+    bought = kept(parse_purchases(read_table(spark, tables_dir, "purchase_log")), ["user_id", "product"], dedup=False)
+    baskets = durable(bought.select("user_id", "product").distinct())
+    other = baskets.withColumnRenamed("product", "companion")
+    pairs = baskets.join(other, "user_id").where(F.col("product") < F.col("companion"))
+    counts = durable(pairs.groupBy("product", "companion").agg(F.count(F.lit(1)).alias("common_buyers")))
+    both = counts.union(counts.select("companion", "product", "common_buyers"))
+    top = top_n_per_group(both, ["product"], [F.col("common_buyers").desc(), F.col("companion").asc()], n)
+    buyers = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    share = (F.col("common_buyers") / F.col("buyers")).alias("share")
+    return top.join(buyers, "product").select("product", F.col("rank").cast("int"), "companion", "common_buyers", share)

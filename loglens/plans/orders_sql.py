@@ -80,3 +80,50 @@ FROM orders GROUP BY category"""
 MULTI_ADDRESS_BUYERS_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE}
 SELECT user_id, count(DISTINCT ip_num) AS addresses, count(*) AS orders, CAST(sum(price) AS BIGINT) AS revenue
 FROM orders GROUP BY user_id HAVING count(DISTINCT ip_num) >= 2"""
+
+HOURLY_REVENUE_BY_CATEGORY_SQL = r"""WITH fields AS (
+  SELECT file, line_no, string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM timed_purchases
+),
+timed AS (
+  SELECT DISTINCT ON (file, line_no) f, string_split(f[3], '.') AS o,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(f[1], '%Y-%m-%dT%H:%M:%S') END AS t
+  FROM fields
+  WHERE len(f) = 6 AND regexp_full_match(f[6], '[0-9]+') AND TRY_CAST(f[6] AS HUGEINT) < 2147483648
+    AND regexp_full_match(f[3], '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+)
+SELECT date_trunc('hour', t) AS hour, f[4] AS category, count(*) AS orders, CAST(sum(CAST(f[6] AS BIGINT)) AS BIGINT) AS revenue
+FROM timed
+WHERE t IS NOT NULL AND len(list_filter(o, lambda part: CAST(part AS INT) > 255)) = 0
+GROUP BY 1, 2"""
+
+BUYER_PROFILES_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE}, {LABELS_CTE},
+provinces AS (
+  SELECT user_id, province FROM located_orders GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, province COLLATE "C") = 1
+),
+categories AS (
+  SELECT user_id, category FROM orders GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category COLLATE "C") = 1
+),
+per_label AS (SELECT user_id, label, count(*) AS purchases FROM labelled GROUP BY 1, 2),
+interests AS (
+  SELECT user_id, list({{'label': label, 'purchases': purchases}} ORDER BY purchases DESC, label COLLATE "C") AS labels
+  FROM per_label GROUP BY 1
+),
+totals AS (SELECT user_id, count(*) AS orders, CAST(sum(price) AS BIGINT) AS revenue FROM orders GROUP BY 1)
+SELECT user_id, t.orders, revenue, province, category, coalesce(labels, []) AS labels
+FROM totals t JOIN provinces USING (user_id) JOIN categories USING (user_id) LEFT JOIN interests USING (user_id)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE},
+baskets AS (SELECT DISTINCT user_id, product FROM orders),
+buyers AS (SELECT product, count(*) AS buyers FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.product, b.product AS companion, count(*) AS common_buyers
+  FROM baskets a JOIN baskets b ON a.user_id = b.user_id AND a.product <> b.product GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY common_buyers DESC, companion COLLATE "C") AS INT) AS rank FROM pairs
+)
+SELECT product, rank, companion, common_buyers, common_buyers / CAST(buyers AS DOUBLE) AS share
+FROM ranked JOIN buyers USING (product) WHERE rank <= 5"""

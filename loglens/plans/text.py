@@ -59,3 +59,16 @@ def word_count_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts from most to least frequent, ties by word."""
     counts = word_counts(read_table(spark, tables_dir, "documents"))
     return counts.orderBy(F.col("cnts").desc(), F.col("word").asc())
+
+
+def count_file_words(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts of the text files under ``path``, written as ``(word,count)`` text lines.
+
+    Lines end as the files have it: at a line feed, a carriage return or
+    both.  ``out_dir`` must not exist; by default a new folder under the
+    session's checkpoint root is used.
+    """
+    words = spark.read.text(path).select(F.explode(line_words(F.col("value"))).alias("word"))
+    counts = durable(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnts")))
+    write_tuple_lines(counts, out_dir or state_folder(spark, f"word-counts-{uuid.uuid4().hex}"))
+    return counts

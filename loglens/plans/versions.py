@@ -13,21 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.session import path_exists, state_folder
+from loglens.session import durable, new_output_folder, path_exists, state_folder
 from loglens.sources.logs import APP_COLUMNS, kept, load, parse_app_upgrades
-from loglens.session import new_output_folder
 from loglens.sources.raw import read_table
 
 GROUP = ["day", "user_name", "app", "channel"]
 
 
-def launches(app_lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Kept launch lines once per line, with ``columns``."""
-    return kept(parse_app_upgrades(app_lines), columns)
+def launches(app_lines: DataFrame, columns: list[str], once: bool = True) -> DataFrame:
+    """Kept launch lines with ``columns``; once per line unless repeats do no harm (``once=False``)."""
+    return kept(parse_app_upgrades(app_lines), columns, once)
 
 
-def _launches(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    return launches(read_table(spark, tables_dir, "app_upgrades"), columns)
+def _launches(spark: SparkSession, tables_dir: str, columns: list[str], once: bool = True) -> DataFrame:
+    return launches(read_table(spark, tables_dir, "app_upgrades"), columns, once)
 
 
 def load_app_upgrades(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def load_app_upgrades(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def version_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest version per user, app, channel and day, where they differ."""
-    rows = _launches(spark, tables_dir, [*GROUP, "version"])
+    rows = _launches(spark, tables_dir, [*GROUP, "version"], once=False)
     spans = rows.groupBy(*GROUP).agg(F.min("version").alias("min_version"), F.max("version").alias("max_version"))
     return spans.where(F.col("min_version") < F.col("max_version"))
 
@@ -62,7 +61,7 @@ def transitions(rows: DataFrame) -> DataFrame:
 
 def version_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent version changes per user, app, channel and day; downgrades included."""
-    return transitions(_launches(spark, tables_dir, [*GROUP, "version"]))
+    return transitions(_launches(spark, tables_dir, [*GROUP, "version"], once=False))
 
 
 def transitions_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,61 +81,54 @@ def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- latest-version table, merged day by day --------------------------------
+# --- latest-version table ----------------------------------------------------
 
 LATEST_COLUMNS = ["user_name", "app", "channel", "version_text", "version", "last_day"]
+LATEST_SCHEMA = (
+    "user_name string, app string, channel string, version_text string, version double, last_day string, "
+    "file string, line_no bigint"
+)
+MERGE_LOG_SCHEMA = "seq int, snapshot string, day string, lines bigint"
 
 
-def _last_of_day(rows: DataFrame) -> DataFrame:
-    """Per (user, app), the day's last line by (file, line_no)."""
-    last = rows.groupBy("user_name", "app").agg(
-        F.max_by(F.struct("channel", "version_text", "version", "day"), F.struct("file", "line_no")).alias("_l")
-    )
-    return last.select(
-        "user_name", "app", "_l.channel", "_l.version_text", "_l.version", F.col("_l.day").alias("last_day")
-    )
-
+def merge_lines(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Upsert launch ``rows`` into ``latest`` by (user_name, app).
 
-def merge_day(state: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Upsert one day's latest lines into the state by (user_name, app)."""
-    updates = _last_of_day(day_rows)
-    kept = state.join(updates.select("user_name", "app"), ["user_name", "app"], "left_anti")
-    return kept.unionByName(updates.select(*LATEST_COLUMNS))
+    A row gives way only to a later line, by day, file and line number, so
+    lines can arrive in any order and merging them twice changes nothing.
+    """
+    both = latest.unionByName(rows.withColumnRenamed("day", "last_day"))
+    last = both.groupBy("user_name", "app").agg(
+        F.max_by(F.struct("channel", "version_text", "version"), F.struct("last_day", "file", "line_no")).alias("_l"),
+        F.max(F.struct("last_day", "file", "line_no")).alias("_at"),
+    )
+    return last.select("user_name", "app", "_l.*", "_at.*")
 
 
 def merge_latest_versions(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
-    """Merge every unmerged day of ``rows`` into the table under ``state_dir``.
+    """Merge every day of ``rows`` that has new lines into the table under ``state_dir``.
 
-    Rows are first staged once, partitioned by day number, so each merge
-    reads only its own day.  Each merged day becomes a new snapshot folder
-    and a record ``(seq, day)`` in the merge log; a restart reads the log
-    and resumes with the first unmerged day.  Re-merging a day gives the
-    same snapshot.  Returns the latest snapshot.
+    The merge log notes each merged day with its number of lines; a day is
+    merged again when that number has grown.  All days due are merged in
+    one go into a new snapshot, and logging them is the last step, so a
+    stopped run leaves the table as it was and the next one does the same
+    days.  Returns the newest snapshot; older ones may be deleted.
     """
     root = state_dir.rstrip("/")
     log_path = f"{root}/merged_days"
-    done: dict[str, int] = {}
-    if path_exists(spark, log_path):
-        done = {r.day: r.seq for r in spark.read.parquet(log_path).collect()}
-    # One row per distinct day: the merge loop is driven by days, not rows.
-    days = sorted(r.day for r in rows.select("day").distinct().collect())
-    pending = [d for d in days if d not in done]
-    empty = "user_name string, app string, channel string, version_text string, version double, last_day string"
-    seq = max(done.values()) if done else 0
-    state = spark.read.parquet(f"{root}/snapshots/{seq}") if done else spark.createDataFrame([], empty)
-    if not pending:
-        return state
-    numbered = spark.createDataFrame(list(enumerate(pending)), "_idx int, day string")
-    staged_path = f"{root}/staged-{uuid.uuid4().hex}"
-    rows.join(F.broadcast(numbered), "day").write.partitionBy("_idx").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    for idx, day in enumerate(pending):
-        seq += 1
-        state = merge_day(state, staged.where(F.col("_idx") == idx).drop("_idx"))
-        state.write.mode("overwrite").parquet(f"{root}/snapshots/{seq}")
-        state = spark.read.parquet(f"{root}/snapshots/{seq}")
-        spark.createDataFrame([(seq, day)], "seq int, day string").write.mode("append").parquet(log_path)
-    return state
+    log = spark.read.parquet(log_path) if path_exists(spark, log_path) else spark.createDataFrame([], MERGE_LOG_SCHEMA)
+    newest = log.agg(F.max("seq"), F.max_by("snapshot", "seq")).first()
+    latest = spark.read.parquet(f"{root}/{newest[1]}") if newest[1] else spark.createDataFrame([], LATEST_SCHEMA)
+    merged = log.groupBy("day").agg(F.max("lines").alias("known"))
+    found = rows.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
+    due = durable(found.join(merged, "day", "left").where(F.col("lines") > F.coalesce("known", F.lit(0))).select("day", "lines"))
+    if not due.isEmpty():
+        snapshot = f"snapshots/{uuid.uuid4().hex}"
+        merge_lines(latest, rows.join(due.select("day"), "day", "left_semi")).write.parquet(f"{root}/{snapshot}")
+        latest = spark.read.parquet(f"{root}/{snapshot}")
+        done = due.select(F.lit((newest[0] or 0) + 1).alias("seq"), F.lit(snapshot).alias("snapshot"), "day", "lines")
+        done.write.mode("append").parquet(log_path)
+    return latest.select(*LATEST_COLUMNS)
 
 
 def latest_app_versions_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -145,6 +137,7 @@ def latest_app_versions_merge(spark: SparkSession, tables_dir: str, state_dir: s
     ``state_dir`` holds the table and its merge log; by default a new
     folder under the session's checkpoint root is used.
     """
-    rows = _launches(spark, tables_dir, ["day", "user_name", "app", "channel", "version_text", "version"])
+    columns = ["day", "user_name", "app", "channel", "version_text", "version"]
+    rows = _launches(spark, tables_dir, columns, once=False)
     folder = state_dir or state_folder(spark, f"latest-app-versions-{uuid.uuid4().hex}")
     return merge_latest_versions(spark, rows, folder)

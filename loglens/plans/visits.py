@@ -22,9 +22,10 @@ from loglens.sources.raw import read_table
 from loglens.sources.sinks import write_by_key
 
 
-def visits(visit_lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Kept visits once per line, with ``columns``."""
-    return kept(parse_teacher_visits(visit_lines), columns)
+def visits(visit_lines: DataFrame, columns: list[str], subject: str | None = None) -> DataFrame:
+    """Kept visits once per line, with ``columns``; of one ``subject`` only if given."""
+    parsed = parse_teacher_visits(visit_lines)
+    return kept(parsed if subject is None else parsed.where(F.col("subject") == subject), columns)
 
 
 def _visits(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def top_teachers_per_subject(spark: SparkSession, tables_dir: str, n: int = 2) -
 
 def top_teachers_of_subject(spark: SparkSession, tables_dir: str, subject: str = "bigdata", n: int = 2) -> DataFrame:
     """The ``n`` most visited teachers of one subject (matched exactly)."""
-    chosen = _visits(spark, tables_dir, ["subject", "teacher"]).where(F.col("subject") == subject)
+    chosen = visits(read_table(spark, tables_dir, "teacher_visits"), ["teacher"], subject)
     counts = chosen.groupBy("teacher").agg(F.count(F.lit(1)).alias("visits"))
     top = counts.orderBy(F.col("visits").desc(), F.col("teacher").asc()).limit(n)
     # At most n rows: numbering them in one window is bounded.
@@ -72,12 +73,15 @@ def teacher_ranking_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visits_written_by_subject(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visit counts written with one folder per subject, sorted inside; returns the rows.
 
+    Folders are named ``folder=subject-<subject>``, so that an empty subject
+    has its own folder; the files hold all columns, subject included.
     ``out_dir`` must not exist; by default a new folder under the
     session's checkpoint root is used.
     """
     counts = durable(teacher_visit_counts(spark, tables_dir))
     target = out_dir or state_folder(spark, f"visits-by-subject-{uuid.uuid4().hex}")
-    write_by_key(counts, target, "subject", [F.col("visits").desc(), F.col("teacher").asc()])
+    named = counts.withColumn("folder", F.concat(F.lit("subject-"), "subject"))
+    write_by_key(named, target, "folder", [F.col("visits").desc(), F.col("teacher").asc()])
     return counts
 
 

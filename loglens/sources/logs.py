@@ -16,11 +16,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.dates import compact_time_prefix, parse_game_time
+from loglens.functions.dates import compact_time_prefix, iso_time, parse_game_time
 from loglens.functions.net import ipv4_to_num
 from loglens.functions.text import (
     digits_to_long,
@@ -66,34 +65,31 @@ class Loaded:
         return self._once(self.parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "reason"))
 
     def write(self, out_dir: str, mode: str = "errorifexists") -> DataFrame:
-        """Write the typed table (``rows``) and the quarantine under ``out_dir``.
+        """Write the typed table and the quarantine as folders ``part=rows`` and ``part=quarantine`` of ``out_dir``.
 
-        The parse is persisted once so both outputs come from one scan of
-        the input; lost blocks are recomputed from the scan.  Returns the
+        Both come from one pass over the input and one shuffle.  Returns the
         typed table as written.
         """
-        root = out_dir.rstrip("/")
-        cached = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            done = Loaded(cached, self.columns, self.dedup)
-            done.rows.write.mode(mode).parquet(f"{root}/rows")
-            done.rejects.write.mode(mode).parquet(f"{root}/quarantine")
-        finally:
-            cached.unpersist()
-        return self.parsed.sparkSession.read.parquet(f"{root}/rows")
+        part = F.when(F.col("reason").isNull(), "rows").otherwise("quarantine")
+        lines = self._once(self.parsed.select(*self.columns, "reason")).withColumn("part", part)
+        lines.write.mode(mode).partitionBy("part").parquet(out_dir)
+        written = self.parsed.sparkSession.read.schema(lines.schema).parquet(out_dir)
+        return written.where(F.col("part") == "rows").select(*self.columns)
 
 
 def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame:
     """Kept lines with ``columns`` (plus ``file``, ``line_no``), once per line.
 
-    Repeated landings are dropped before the ``reason`` filter: the
-    aggregate that drops them stops Spark from copying the parse
-    expressions into a separate filter, so each line is parsed once.
+    Repeated landings are dropped before the filter: the aggregate that
+    drops them stops Spark from copying the parse expressions into a
+    separate filter, so each line is parsed once.  Pass ``dedup=False``
+    where a repeated line cannot change the result, such as a minimum or a
+    distinct count; this saves the shuffle.
     """
     cols = list(dict.fromkeys(["file", "line_no", *columns]))
-    selected = parsed.select(*cols, "reason")
+    selected = parsed.select(*cols, F.col("reason").isNull().alias("_kept"))
     once = once_per_line(selected) if dedup else selected
-    return once.where(F.col("reason").isNull()).drop("reason")
+    return once.where("_kept").drop("_kept")
 
 
 def load_delimited(
@@ -229,27 +225,38 @@ PURCHASE_COLUMNS = ["file", "line_no", "user_id", "ip_num", "category", "product
 
 def parse_purchases(raw: DataFrame) -> DataFrame:
     """Space-separated orders: user, buyer IPv4, category, product, integer price."""
+    return _parse_orders(raw, 0)
+
+
+def parse_timed_purchases(raw: DataFrame) -> DataFrame:
+    """Orders that lead with their wall-clock time as ``yyyy-MM-ddTHH:mm:ss``, in ``order_time``."""
+    return _parse_orders(raw, 1)
+
+
+def _parse_orders(raw: DataFrame, first: int) -> DataFrame:
+    """Orders whose user stands in field ``first``; a field before it is the order's time."""
     keep = ["file", "line_no"]
-    picked = _pick(
-        _fields(raw, F.col("line"), " ", keep),
-        keep,
-        {"user_id": 0, "_ip": 1, "category": 2, "product": 3, "_price": 4},
-    )
+    names = ["_time"][:first] + ["user_id", "_ip", "category", "product", "_price"]
+    picked = _pick(_fields(raw, F.col("line"), " ", keep), keep, {name: at for at, name in enumerate(names)})
+    times = [iso_time(F.col("_time")).alias("order_time")] if first else []
     typed = picked.select(
         *keep,
         "_n",
         "user_id",
         "category",
         "product",
+        *times,
         digits_to_long(F.col("_price"), MAX_INT).alias("price"),
         ipv4_to_num(F.col("_ip")).alias("ip_num"),
     )
     reason = _first_reason(
-        (F.col("_n") == 5, "field_count"),
+        (F.col("_n") == len(names), "field_count"),
         (F.col("price").isNotNull(), "bad_price"),
         (F.col("ip_num").isNotNull(), "bad_ip"),
+        *[(F.col("order_time").isNotNull(), "bad_time") for _ in times],
     )
-    return typed.select(*keep, "user_id", "ip_num", "category", "product", "price", reason.alias("reason"))
+    timed = ["order_time"][:first]
+    return typed.select(*keep, *timed, "user_id", "ip_num", "category", "product", "price", reason.alias("reason"))
 
 
 # --- product tags ----------------------------------------------------------

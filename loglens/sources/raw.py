@@ -8,9 +8,15 @@ Every raw table holds one row per landed line: ``file`` (source path),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
+
+from loglens.session import durable
 
 LINE_KEY = ["file", "line_no"]
+#: Types that a hash aggregation can carry as values.
+FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,11 +37,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     per split (its first id and line count) gives each split's offset in
     its file, and the line number is offset plus position in the split.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from loglens.session import durable
-
     text = durable(
         spark.read.option("recursiveFileLookup", "true").text(path).select(
             F.col("_metadata.file_path").alias("file"),
@@ -59,16 +60,16 @@ def once_per_line(df: DataFrame) -> DataFrame:
 
     Apply it after projections so the shuffle carries only the columns a
     job needs.  The key is unique per log line, so the shuffle has no hot
-    key even when a single source dominates the log.  Other columns come
-    out as aggregate results, so a later filter on them (such as the
-    parse's reject reason) cannot be pushed back into the parse, which
-    would make Spark evaluate the parse expressions a second time.
-
-    A 64-bit hash of the key leads the grouping keys: file paths share
-    long prefixes, so sorting on the hash first lets the sort's 8-byte
-    key prefix tell rows apart (about 20% faster on 3.5 million lines).
-    """
-    from pyspark.sql import functions as F
+    key even when a single source dominates the log.
 
-    hashed = df.withColumn("_line_hash", F.xxhash64(*LINE_KEY))
-    return hashed.dropDuplicates(["_line_hash", *LINE_KEY]).drop("_line_hash")
+    Copies of a line are identical, so text columns join the grouping key;
+    numbers, times and flags are carried as values.  With only such values
+    left Spark groups by hash and sorts no line.  A later filter on a
+    carried flag (such as whether the parse kept the line) stays behind the
+    grouping, so the parse expressions are not evaluated a second time.
+    """
+    carried = [f.name for f in df.schema if f.name not in LINE_KEY and isinstance(f.dataType, FIXED_WIDTH)]
+    if not carried:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in carried]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried]).select(*df.columns)

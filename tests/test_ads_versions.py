@@ -7,6 +7,7 @@ from pyspark.sql import Observation
 
 from loglens.plans import ads, ads_sql, versions, versions_sql
 from loglens.sources.logs import parse_ad_impressions, parse_app_upgrades
+from loglens.sources.sinks import FolderTarget
 from tests.oracle import assert_same_rows, spark_rows
 
 CASES = [
@@ -60,6 +61,12 @@ def test_load_metrics_are_side_results(spark, sf_small):
     assert m["impressions"] == sum(r.impressions for r in kept)
 
 
+def test_load_metrics_reach_the_report_table(spark, sf_small, scratch_dir):
+    rows = ads.ad_load_metrics(spark, sf_small, target=FolderTarget(scratch_dir))
+    (record,) = spark.read.parquet(f"{scratch_dir}/ad_load_metrics").collect()
+    assert record.lines_kept == rows.count() and record.lines_read == record.lines_kept + record.lines_rejected
+
+
 def test_version_rules_and_transitions(spark, scratch_dir):
     # Made-up log lines for the test, malformed ones included on purpose.
     lines = [
@@ -80,10 +87,20 @@ def test_version_rules_and_transitions(spark, scratch_dir):
     assert steps == [(1, 1.0, 2.0), (2, 2.0, 1.5), (3, 1.5, 1.1)]
 
 
-def test_latest_versions_merge_resumes_and_is_idempotent(spark, sf_small, scratch_dir):
+def test_latest_versions_merge_takes_late_lines_and_is_idempotent(spark, scratch_dir):
+    def land(day, number, text):
+        row = spark.createDataFrame([(f"app/{day}/c.log", number, text)], "file string, line_no long, line string")
+        row.write.mode("append").parquet(f"{scratch_dir}/app_upgrades.parquet")
+        return sorted(spark_rows(versions.latest_app_versions_merge(spark, scratch_dir, state)))
+
+    # Made-up launches; the last two lines arrive after a later day was merged.
     state = f"{scratch_dir}/latest"
-    first = sorted(spark_rows(versions.latest_app_versions_merge(spark, sf_small, state)))
-    again = sorted(spark_rows(versions.latest_app_versions_merge(spark, sf_small, state)))
-    assert first == again
-    log = spark.read.parquet(f"{state}/merged_days").collect()
-    assert len(log) == len({r.day for r in log})
+    assert land("2024-03-01", 1, "2024-03-01,u,app,ch,c,v1.0") == [("u", "app", "ch", "v1.0", 1, "2024-03-01")]
+    newest = ("u", "app", "ch", "v3.0", 3, "2024-03-03")
+    assert land("2024-03-03", 1, "2024-03-03,u,app,ch,c,v3.0") == [newest]
+    assert land("2024-03-02", 1, "2024-03-02,u,app,ch,c,v2.0") == [newest]
+    both = [newest, ("w", "app", "ch", "v1.0", 1, "2024-03-01")]
+    assert land("2024-03-01", 2, "2024-03-01,w,app,ch,c,v1.0") == both
+    merged = spark.read.parquet(f"{state}/merged_days").count()
+    assert sorted(spark_rows(versions.latest_app_versions_merge(spark, scratch_dir, state))) == both
+    assert spark.read.parquet(f"{state}/merged_days").count() == merged

@@ -14,6 +14,8 @@ from tests.oracle import assert_same_rows, spark_rows
 CASES = [
     (game.load_game_events, game_sql.LOAD_GAME_EVENTS_SQL),
     (game.game_quarantine_report, game_sql.GAME_QUARANTINE_REPORT_SQL),
+    (game.daily_events_by_type, game_sql.DAILY_EVENTS_BY_TYPE_SQL),
+    (game.player_value_by_cohort, game_sql.PLAYER_VALUE_BY_COHORT_SQL),
     (game.daily_new_players, game_sql.DAILY_NEW_PLAYERS_SQL),
     (game.next_day_retention, game_sql.NEXT_DAY_RETENTION_SQL),
     (game.retention_by_role_class, game_sql.RETENTION_BY_ROLE_CLASS_SQL),

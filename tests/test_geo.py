@@ -26,6 +26,8 @@ CASES = [
     (geo.dedup_access_hits, geo_sql.DEDUP_ACCESS_HITS_SQL, False),
     (geo.hits_by_client_platform, geo_sql.HITS_BY_CLIENT_PLATFORM_SQL, False),
     (geo.top_referrer_hosts_by_province, geo_sql.TOP_REFERRER_HOSTS_BY_PROVINCE_SQL, False),
+    (geo.ip_rule_changes, geo_sql.IP_RULE_CHANGES_SQL, False),
+    (geo.visitor_sessions, geo_sql.VISITOR_SESSIONS_SQL, False),
 ]
 
 
@@ -131,7 +133,7 @@ def test_rule_loader_writes_rules_and_quarantine(spark, sf_mid, scratch_dir):
 def test_access_loader_quarantine_and_default_report(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/hits"
     rows = geo.load_access_hits(spark, sf_small, out)
-    rejects = spark.read.parquet(f"{out}/quarantine")
+    rejects = spark.read.parquet(f"{out}/part=quarantine")
     distinct_lines = spark.read.parquet(f"{sf_small}/access_hits.parquet").select("file", "line_no").distinct().count()
     assert rows.count() + rejects.count() == distinct_lines
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"field_count", "bad_ip"}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import orders, orders_sql
+from loglens.sources.sinks import FolderTarget
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -22,6 +23,9 @@ CASES = [
     (orders.province_revenue_share, orders_sql.PROVINCE_REVENUE_SHARE_SQL, False),
     (orders.revenue_by_category, orders_sql.REVENUE_BY_CATEGORY_SQL, False),
     (orders.multi_address_buyers, orders_sql.MULTI_ADDRESS_BUYERS_SQL, False),
+    (orders.hourly_revenue_by_category, orders_sql.HOURLY_REVENUE_BY_CATEGORY_SQL, False),
+    (orders.buyer_profiles, orders_sql.BUYER_PROFILES_SQL, False),
+    (orders.products_bought_together, orders_sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
 ]
 
 
@@ -47,3 +51,27 @@ def test_price_quantiles_rank_error(spark, request, which):
             ranks = [i + 1 for i, v in enumerate(row.p) if v == value]
             assert ranks, "quantile must be a price of the category"
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_orders_by_hand(spark, scratch_dir):
+    # Made-up rules, labels and orders: A has two cities and a total past 2^31, B one order, one buyer is nowhere.
+    def table(name, lines):
+        rows = [(f"{name}/2024-03-01/a.log", n, line) for n, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{scratch_dir}/{name}.parquet")
+
+    table("ip_ranges", ["||1|9|||A|many||", "||10|19|||A|rich||", "||20|29|||B|only||"])
+    table("product_tags", ["1 pen school", "2 pen office", "3 car rich"])
+    table("purchase_log", [
+        "u1 0.0.0.1 c1 pen 5", "u1 0.0.0.2 c1 pen 5", "u2 0.0.0.10 c2 car 2147483647", "u1 0.0.0.20 c2 cup 10", "u3 0.0.1.0 c1 cup 10",
+    ])
+    assert {tuple(r) for r in orders.province_revenue(spark, scratch_dir).collect()} == {("A", 2147483657), ("B", 10), ("unknown", 10)}
+    cities = {tuple(r) for r in orders.top_city_per_province(spark, scratch_dir, FolderTarget(f"{scratch_dir}/out")).collect()}
+    assert cities == {("A", "many"), ("B", "only"), ("unknown", "unknown")}
+    ranks = {r.province: r["rank"] for r in orders.province_revenue_share(spark, scratch_dir).collect()}
+    assert ranks == {"A": 1, "B": 2, "unknown": 2}
+    assert {tuple(r) for r in orders.buyers_per_label(spark, scratch_dir).collect()} == {("school", 1, 2), ("office", 1, 2), ("rich", 1, 1)}
+    profiles = {r.user_id: tuple(r)[1:] for r in orders.buyer_profiles(spark, scratch_dir).collect()}
+    assert profiles["u1"] == (3, 20, "A", "c1", [("office", 2), ("school", 2)])
+    assert profiles["u3"] == (1, 10, "unknown", "c1", [])
+    together = {tuple(r) for r in orders.products_bought_together(spark, scratch_dir).collect()}
+    assert together == {("cup", 1, "pen", 1, 0.5), ("pen", 1, "cup", 1, 1.0)}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from loglens.plans import ads, game, geo, orders, visits
+from loglens.plans import ads, game, geo, orders, versions, visits
 from tests.oracle import spark_rows
 
 RANGE_JOBS = [geo.hit_province_lookup, geo.hits_range_join, geo.province_hits_sql, geo.top_hosts_by_province, orders.province_revenue]
@@ -26,6 +28,15 @@ def test_hit_scan_reads_only_needed_columns(spark, sf_small):
     assert "received_at" not in plan
 
 
+def test_repeated_lines_are_dropped_without_sorting(spark, sf_small):
+    assert "SortAggregate" not in _plan(geo.hit_province_lookup(spark, sf_small))
+
+
+@pytest.mark.parametrize("job", [game.retention_curve, versions.version_span, game.approx_daily_active_players], ids=lambda j: j.__name__)
+def test_jobs_that_repeats_cannot_change_shuffle_no_lines(spark, sf_small, job):
+    assert not re.search(r"hashpartitioning\([^)]*line_no", _plan(job(spark, sf_small)))
+
+
 def test_top_n_limits_rows_before_the_shuffle(spark, sf_small):
     plan = _plan(visits.top_teachers_per_subject(spark, sf_small))
     assert "WindowGroupLimit" in plan

@@ -10,11 +10,11 @@ from loglens.operators.ranges import (
     flag_overlaps,
     merge_adjacent,
     overlapping_pairs,
-    range_function_udf,
     range_gaps,
     range_join,
     range_lookup,
 )
+from loglens.plans.geo import register_ip2province
 
 MAX = 4294967295
 
@@ -72,8 +72,8 @@ def test_interval_operators_match_brute_force(spark, seed):
     brute = {p: next((r[2] for r in accepted if r[0] <= p <= r[1]), "unknown") for p in points}
     assert located == brute
 
-    udf = range_function_udf(accepted_df.toPandas(), "province", "unknown")
-    via_function = {r.ip_num: r.p for r in facts.select("ip_num", udf("ip_num").alias("p")).collect()}
+    register_ip2province(spark, accepted_df, "place_of")
+    via_function = {r.ip_num: r.p for r in facts.selectExpr("ip_num", "place_of(ip_num) AS p").collect()}
     assert via_function == brute
 
     gaps = sorted((g.gap_lo, g.gap_hi) for g in range_gaps(accepted_df).collect())

@@ -103,16 +103,18 @@ def test_history_sorts_years_as_text_and_as_numbers(spark, scratch_dir):
     assert full["u4"] == (["40 n4"], "null null null")
 
 
-def test_visits_written_one_folder_per_subject(spark, sf_small, scratch_dir):
+def test_visits_written_one_folder_per_subject(spark, scratch_dir):
+    # Made-up visits; one subject is empty, one looks like a number.
+    urls = ["http:///t", "http://007.example.edu/b", "http://007.example.edu/a", "http://007.example.edu/b", "http://x.example.edu/c"]
+    lines = [("visits/2024-03-01/w.log", n, url) for n, url in enumerate(urls, 1)]
+    spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(f"{scratch_dir}/teacher_visits.parquet")
     out = os.path.join(scratch_dir, "by_subject")
-    rows = spark_rows(visits.visits_written_by_subject(spark, sf_small, out))
-    folders = sorted(d for d in os.listdir(out) if d.startswith("subject="))
-    assert folders == sorted({f"subject={r[0]}" for r in rows})
-    for folder in folders:
-        files = sorted(f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".parquet"))
-        got = []
-        for name in files:
-            got += [(r.visits, r.teacher) for r in spark.read.parquet(os.path.join(out, folder, name)).collect()]
-        assert got == sorted(got, key=lambda t: (-t[0], t[1]))
+    rows = spark_rows(visits.visits_written_by_subject(spark, scratch_dir, out))
+    assert sorted(rows) == [("", "t", 1), ("007", "a", 1), ("007", "b", 2), ("x", "c", 1)]
+    assert sorted(d for d in os.listdir(out) if "=" in d) == ["folder=subject-", "folder=subject-007", "folder=subject-x"]
+    assert sorted(spark_rows(spark.read.parquet(out).drop("folder"))) == sorted(rows)
+    files = sorted(name for name in os.listdir(f"{out}/folder=subject-007") if name.endswith(".parquet"))
+    teachers = [r.teacher for name in files for r in spark.read.parquet(f"{out}/folder=subject-007/{name}").collect()]
+    assert teachers == ["b", "a"]
     with pytest.raises(Exception):
-        visits.visits_written_by_subject(spark, sf_small, out)
+        visits.visits_written_by_subject(spark, scratch_dir, out)
