@@ -8,9 +8,8 @@ result table.  Progress (offsets and state) lives in a checkpoint folder,
 so a restarted job resumes where it stopped; a replayed micro-batch
 rewrites the same version, so nothing is counted twice.
 
-Deduplication state is bounded by an event-time watermark: a copy of a
-line that lands after the watermark has passed its time is dropped as
-late, and so is an original line that late.  The delay is a parameter.
+There is no watermark, so a line counts however late it lands; the keys of
+counted lines stay in the state store, on disk.
 """
 
 from __future__ import annotations
@@ -37,8 +36,7 @@ class StreamSpec:
     glob: str
     state_dir: str
     files_per_batch: int = 1000
-    # Deduplication state grows with the lines inside the watermark window;
-    # RocksDB keeps it on local disk instead of executor memory.  A state
+    # Deduplication state grows with the log; RocksDB keeps it on local disk instead of executor memory.  A state
     # folder keeps the provider it was created with.
     state_store: str = ROCKSDB_STATE_STORE
 
@@ -108,7 +106,6 @@ def run_to_completion(
     return latest_result(spark, result_dir)
 
 
-
 def default_spec(spark: SparkSession, tables_dir: str, table: str, name: str, state_dir: str | None) -> StreamSpec:
     """Stream ``<table>.parquet`` of ``tables_dir``, a file or a folder of files; state in ``state_dir`` or a new folder."""
     import uuid
