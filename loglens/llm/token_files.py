@@ -25,13 +25,13 @@ first and last document id of a block.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,11 +39,14 @@ from pyspark.sql import functions as F
 BLOCK_TOKENS = 1 << 18
 #: Distinct pieces of text that a worker remembers the ids of.
 REMEMBERED = 1_000_000
+#: Texts encoded in one step.
+TEXTS_AT_ONCE = 1024
 
 WHITE, BLACK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: Pieces that a byte-level tokenizer never joins: a word with the one space before it, or other white space.
 PIECE = re.compile(rf"{WHITE}+(?!{BLACK})| ?{BLACK}+|{WHITE}")
-DOUBLE = re.compile(r"\s\s|^\s|\s\Z")
+#: Texts with white space side by side or at an end, or with the character that marks cuts.
+UNEVEN = r"[\s\v\x{85}\pZ][\s\v\x{85}\pZ]|^[\s\v\x{85}\pZ]|[\s\v\x{85}\pZ]$|\x00"
 
 BLOCKS = (
     "part int, block int, first_doc bigint, last_doc bigint, doc_ids array<bigint>, starts array<int>, "
@@ -51,12 +54,11 @@ BLOCKS = (
 )
 
 
-def pieces_of(text: str) -> list[str]:
-    """``text`` cut where no token can cross."""
-    if not text or DOUBLE.search(text):
-        return PIECE.findall(text)
-    # Without neighbouring white space, every space starts a piece.
-    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else PIECE.findall(text)
+def cut_even(texts: pa.Array) -> pa.Array:
+    """Texts with single white space only, cut before each space, around each line end and between a word and its stop."""
+    stops = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", "\\1\0\\2")
+    marked = pc.replace_substring(pc.replace_substring(stops, " ", "\0 "), "\n", "\0\n\0")
+    return pc.split_pattern(marked, "\0")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -89,8 +91,8 @@ class Encoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        new = list(set(pieces) - self.known.keys())
+    def learn(self, pieces: list[str]) -> None:
+        new = [piece for piece in pieces if piece not in self.known]
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -98,15 +100,31 @@ class Encoder:
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update((piece, ids[a:b]) for piece, a, b in zip(some, ends.tolist(), ends[1:].tolist()))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def join(self, pieces: pa.Array) -> list[np.ndarray]:
+        """The ids of texts given as lists of pieces; each distinct piece is looked up once."""
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        pieces = [pieces_of(t or "") for t in texts]
-        self.learn(chain.from_iterable(pieces))
-        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-        for at, text in enumerate(texts):
-            if text and any(token in text for token in self.added):  # these also part the white space before them
-                ids[at] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.learn(distinct)
+        found = [self.known[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, place = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        counts = sizes[place]
+        ends = np.append(0, np.cumsum(counts))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(starts[place] - ends[:-1], counts)]
+        borders = ends[np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))]
+        return [ids[a:b] for a, b in zip(borders, borders[1:])]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.fill_null("")
+        uneven = pc.match_substring_regex(texts, UNEVEN)
+        even = iter(self.join(cut_even(texts.filter(pc.invert(uneven)))))
+        rest = iter(self.join(pa.array(map(PIECE.findall, texts.filter(uneven).to_pylist()), pa.list_(pa.string()))))
+        ids = [next(rest if odd else even) for odd in uneven.to_pylist()]
+        for token in self.added:  # these also part the white space before them
+            for at in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                ids[at] = np.array(self.tokenizer.encode(texts[at].as_py(), add_special_tokens=False).ids, "<u4")
         return ids
 
 
@@ -130,7 +148,7 @@ def write_token_files(
 
     size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True), end_id + 1)
     width = max(1, (size - 1).bit_length())
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     schema = pa.schema(
         [("part", pa.int32()), ("block", pa.int32()), ("first_doc", pa.int64()), ("last_doc", pa.int64())]
@@ -141,11 +159,11 @@ def write_token_files(
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, number = encoder(shared.value), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
-        texts: list[bytes] = []
+        texts: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            starts = np.cumsum([0] + [len(t) // 4 for t in texts[:-1]])
+            ids = np.concatenate([part for own in texts for part in (own, end)])
+            starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
             known = [k for k in keys if k is not None] or [None]
             row = [part, number, known[0], known[-1], keys, starts, len(ids), width, pack(ids, width)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
@@ -153,11 +171,12 @@ def write_token_files(
         held = 0
         for batch in batches:
             own, whole = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(own), 256):
-                for k, ids in zip(own[at : at + 256], ids_of.encode(whole[at : at + 256].to_pylist())):
+            for at in range(0, len(own), TEXTS_AT_ONCE):
+                some = slice(at, at + TEXTS_AT_ONCE)
+                for k, ids in zip(own[some], ids_of.encode(whole[some])):
                     keys.append(k)
-                    texts.append(ids + end)
-                    held += len(texts[-1]) // 4
+                    texts.append(ids)
+                    held += len(ids) + 1
                     if held >= BLOCK_TOKENS:
                         yield block()
                         keys, texts, held, number = [], [], 0, number + 1

@@ -12,6 +12,7 @@ from math import comb
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,9 +182,9 @@ def test_packed_ids_and_encoder():
     from tokenizers import Tokenizer
 
     content = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
-    texts = ["a  b\n\n c", "", None, " x\t\x1c y　", "don't\n \nstop", "end <|endoftext|> more", "日本 語\x00!"]
-    plain = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(content).encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    assert token_files.Encoder(content).encode(texts) == plain
+    texts = ["a  b\n\n c", "", None, " x\t\x1c y　", "don't\n \nstop", "end <|endoftext|> more", "日本 語\x00!", "a\nb c\u2003d\xa0 e", "x\x1c y\n", "e.g., U.S. a.b,c ... it's."]
+    plain = [e.ids for e in Tokenizer.from_str(content).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [list(ids) for ids in token_files.Encoder(content).encode(pa.array(texts))] == plain
 
 
 def test_token_files_round_trip(spark, odd):
