@@ -205,15 +205,19 @@ def with_verdict(
 
     Documents of a stratum without certified cutoffs only face the basic checks.
     """
-    m = F.col(measures)
     # A row per stratum: small, and checked by Spark's size estimate before it is broadcast.
     found = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
     judged = measured.join(found, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-    above = [F.coalesce(grid_step(m, rule) > F.col("_cutoffs")[rule], F.lit(False)) for rule in SHARES]
-    rejected = fails_basics(m)
-    for rule in above:
-        rejected = rejected | rule
-    return judged.withColumn(into, ~rejected).drop("_stratum", "_cutoffs")
+
+    def passes(known: Column) -> Column:
+        rejected = fails_basics(known["m"])
+        for rule in SHARES:
+            rejected = rejected | F.coalesce(grid_step(known["m"], rule) > known["cutoffs"][rule], F.lit(False))
+        return ~rejected
+
+    # One expression, so that a filter on it cannot be taken apart and measure the texts once for each part.
+    verdict = let(F.struct(F.col(measures).alias("m"), F.col("_cutoffs").alias("cutoffs")), passes)
+    return judged.withColumn(into, verdict).drop("_stratum", "_cutoffs")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
