@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and contexts learned from them.
 
 Four patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers.  What they find seeds a bootstrap: the three words before each
-find form a context, contexts and identifiers make a graph, and a few
-rounds of scoring spread belief between them.  A context is trusted when
+numbers.  What they find seeds a bootstrap: the last one, two and three
+words before each find form its contexts, contexts and identifiers make
+a graph, and a few rounds of scoring spread belief between them.  A context is trusted when
 most of its places in the whole corpus introduce believed identifiers;
 other identifier-like tokens at trusted contexts are then reported too,
 though no fixed pattern knows their form.
@@ -29,8 +29,8 @@ PATTERNS = {
 TOKEN = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]++"
 LEARNED = "learned"
 KINDS = [*PATTERNS, LEARNED]
-#: Words before an identifier that form its context.
-CONTEXT = 3
+#: Numbers of words before an identifier that form its contexts.
+CONTEXTS = (1, 2, 3)
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>"
 
 
@@ -110,10 +110,51 @@ def with_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("_base", F.sort_array(base)).withColumn("_tokens", tokens)
 
 
-def context_of(before: Column) -> Column:
-    """The last ``CONTEXT`` words of ``before`` in lower case, null where there are fewer."""
-    words = words_of(ascii_lower(before), PLAIN_WORD)
-    return let(words, lambda w: F.when(F.size(w) >= CONTEXT, F.array_join(F.slice(w, -CONTEXT, CONTEXT), " ")))
+def context_hash(words: Column, at: Column, length: int) -> Column:
+    """Hash of ``length`` words from ``at`` on; the length is part of it."""
+    return F.xxhash64(F.lit(length), *[F.get(words, at + k) for k in range(length)])
+
+
+def contexts_of(before: Column) -> Column:
+    """The contexts at the end of ``before``, as structs of length and hash; fewer where there are fewer words."""
+    context = "struct<length:int,context:bigint>"
+
+    def ends(w: Column) -> Column:
+        each = [
+            F.when(F.size(w) >= n, F.struct(F.lit(n).alias("length"), context_hash(w, F.size(w) - n, n).alias("context")).cast(context))
+            for n in CONTEXTS
+        ]
+        return F.filter(F.array(*each), lambda c: c.isNotNull())
+
+    return let(words_of(ascii_lower(before), PLAIN_WORD), ends)
+
+
+def context_places(texts: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
+    """How often each of ``contexts`` stands in ``texts``, as rows of ``context`` and ``places``."""
+
+    def every(w: Column) -> Column:
+        def starting(i: Column) -> Column:
+            return F.array(*[context_hash(w, i, n) for n in CONTEXTS])
+
+        return F.when(F.size(w) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), starting)))
+
+    found = texts.select(F.explode(let(words_of(ascii_lower(F.col(text)), PLAIN_WORD), every)).alias("context"))
+    return found.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("places"))
+
+
+def reachable_contexts(edges: DataFrame, rounds: int, support: int) -> DataFrame:
+    """Contexts that ``rounds`` of scoring can reach from the seeds, however well they score.
+
+    All others end without a score, so their places need no counting.
+    """
+    hoped = edges.where("seed").select("value").distinct()
+    for left in range(rounds, 0, -1):
+        behind = edges.join(hoped, "value", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("values"))
+        reached = stored(behind.where(F.col("values") >= support).select("context"), "private-reached")
+        if left > 1:
+            through = edges.join(reached, "context", "left_semi").select("value")
+            hoped = through.union(edges.where("seed").select("value")).distinct()
+    return reached
 
 
 def trusted_contexts(
@@ -121,32 +162,17 @@ def trusted_contexts(
 ) -> DataFrame:
     """Contexts that mostly introduce identifiers, as rows of ``context``.
 
-    ``mentions`` holds (context, value, seed).  A context's score is the
-    believed share of all its places in ``texts``; an identifier is
+    ``mentions`` holds (length, context, value, seed).  A context's score
+    is the believed share of all its places in ``texts``; an identifier is
     believed as far as one of its contexts is right: 1 - prod(1 - score).
+    Contexts of different length overlap and are no separate evidence, so
+    the product is taken for each length and the best length counts.
     Seeds are believed from the start.  A context counts only once
     ``support`` different believed identifiers stand behind it.
     """
-    edges = mentions.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
+    edges = mentions.groupBy("length", "context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
     edges = stored(edges, "private-edges")
-    busy = edges.groupBy("context").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= support)
-    words = words_of(ascii_lower(F.col(text)), PLAIN_WORD)
-    pairs = texts.select(
-        F.explode(
-            let(
-                words,
-                lambda w: F.when(
-                    F.size(w) >= CONTEXT,
-                    F.transform(
-                        F.sequence(F.lit(0), F.size(w) - CONTEXT), lambda i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(CONTEXT)])
-                    ),
-                ),
-            )
-        ).alias("context")
-    )
-    places = pairs.join(stored(busy.select("context"), "private-contexts"), "context").groupBy("context").agg(
-        F.count(F.lit(1)).alias("places")
-    )
+    places = context_places(texts, text, reachable_contexts(edges, rounds, support))
     edges = stored(edges.join(places, "context"), "private-graph")
     belief = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("belief"))
     for _ in range(rounds):
@@ -162,13 +188,15 @@ def trusted_contexts(
         scores = stored(scores, "private-scores")
         belief = (
             edges.join(scores, "context", "left")
-            .groupBy("value")
+            .groupBy("value", "length")
             .agg(
                 F.greatest(
                     F.max(F.col("seed").cast("double")),
                     1 - F.exp(F.sum(F.log(1 - F.coalesce("score", F.lit(0.0))))),
                 ).alias("belief")
             )
+            .groupBy("value")
+            .agg(F.max("belief").alias("belief"))
         )
     return scores.where(F.col("score") >= confidence).select("context")
 
@@ -200,14 +228,13 @@ def private_spans(
     )
     mentions = (
         found.select(ROW, F.explode(marked).alias("m"))
-        .select(ROW, "m.span", "m.seed", context_of(F.col("m.span.before")).alias("context"))
-        .withColumn("value", F.lower("span.value"))
-        .where("context is not null")
+        .select(ROW, "m.span", "m.seed", F.explode(contexts_of(F.col("m.span.before"))).alias("c"))
+        .select(ROW, "span", "seed", "c.*", F.lower("span.value").alias("value"))
     )
     mentions = stored(mentions, "private-mentions")
     contexts = trusted_contexts(mentions, plain, "text", rounds, support, confidence)
     learned = (
-        mentions.where("not seed").join(contexts, "context", "left_semi").groupBy(ROW).agg(F.collect_list("span").alias("_learned"))
+        mentions.where("not seed").join(contexts, "context", "left_semi").groupBy(ROW).agg(F.collect_set("span").alias("_learned"))
     )
     every = F.sort_array(F.concat("_base", F.coalesce("_learned", F.array().cast(f"array<{SPAN}>"))))
     return found.join(learned, ROW, "left").select(

@@ -111,6 +111,16 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert spans[0] == [("phone", "+1 (555) 010-1000")]
 
 
+def test_short_and_varied_contexts_reveal_identifiers(spark):
+    names = ["Anna", "Ben", "Cleo", "Dan", "Eve"]
+    known = [(i, f"{name} phone number +1 (555) 010-{1000 + i} today") for i, name in enumerate(names)]
+    rows = [*known, (20, "Finn phone number 0104-77120 today"), (21, "Phone number 0104-77121"), (22, "Edition number 2024-11120")]
+    rows += [(30 + i, f"The edition number {word} is out") for i, word in enumerate(["one", "two", "three", "four", "five", "six", "seven", "eight"])]
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found.collect()}
+    assert spans[20] == [("learned", "0104-77120")] and spans[21] == [("learned", "0104-77121")] and spans[22] == []
+
+
 def test_fixed_patterns_match_their_plain_form(spark):
     texts = ["a@b@c.com x@y.z_w@v.u", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111", "+44 20 7946 0958."]
     plain = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
