@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import PLAIN_WORD, ROW, ascii_lower, let, numbered, stored, words_of
+from loglens.llm.texts import PLAIN_WORD, ROW, UPPER, let, numbered, stored, words_of
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 #: Patterns by kind, in report order.  Possessive quantifiers and start
@@ -38,24 +38,29 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of spans.
 
     Positions are code points, the end exclusive.  ``before`` keeps up to
-    64 characters of the text between the last match and this one.
+    64 characters of the text before the match, earlier matches included.
     """
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+    def last(text: Column) -> Column:
+        return F.right(text, F.lit(64))
 
     def place(found: Column, gaps: Column) -> Column:
         def step(a: Column, i: Column) -> Column:
             gap, value = F.get(gaps, i), F.get(found, i)
             begin = a["at"] + F.length(gap)
             end = begin + F.length(value)
+            before = last(F.concat(a["tail"], last(gap)))
             span = F.struct(
                 begin.alias("start"),
                 F.lit(KINDS.index(kind)).alias("rank"),
                 end.alias("end"),
                 F.lit(kind).alias("kind"),
                 value.alias("value"),
-                F.right(gap, F.lit(64)).alias("before"),
+                before.alias("before"),
             )
-            return F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).alias("spans"))
+            tail = last(F.concat(a["tail"], last(gap), last(value)))
+            return F.struct(end.alias("at"), tail.alias("tail"), F.concat(a["spans"], F.array(span)).alias("spans"))
 
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda a: a["spans"])
 
@@ -110,6 +115,11 @@ def with_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("_base", F.sort_array(base)).withColumn("_tokens", tokens)
 
 
+def context_words(text: Column) -> Column:
+    """Words of ``text`` in lower case, each digit as 0, so that one identifier can introduce the next in a list."""
+    return words_of(F.translate(text, UPPER + "123456789", UPPER.lower() + "0" * 9), PLAIN_WORD)
+
+
 def context_hash(words: Column, at: Column, length: int) -> Column:
     """Hash of ``length`` words from ``at`` on; the length is part of it."""
     return F.xxhash64(F.lit(length), *[F.get(words, at + k) for k in range(length)])
@@ -126,7 +136,7 @@ def contexts_of(before: Column) -> Column:
         ]
         return F.filter(F.array(*each), lambda c: c.isNotNull())
 
-    return let(words_of(ascii_lower(before), PLAIN_WORD), ends)
+    return let(context_words(before), ends)
 
 
 def context_places(texts: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
@@ -138,7 +148,7 @@ def context_places(texts: DataFrame, text: str, contexts: DataFrame) -> DataFram
 
         return F.when(F.size(w) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), starting)))
 
-    found = texts.select(F.explode(let(words_of(ascii_lower(F.col(text)), PLAIN_WORD), every)).alias("context"))
+    found = texts.select(F.explode(let(context_words(F.col(text)), every)).alias("context"))
     return found.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("places"))
 
 

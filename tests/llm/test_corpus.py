@@ -121,6 +121,14 @@ def test_short_and_varied_contexts_reveal_identifiers(spark):
     assert spans[20] == [("learned", "0104-77120")] and spans[21] == [("learned", "0104-77121")] and spans[22] == []
 
 
+def test_numbers_nearby_leave_the_context_whole(spark):
+    known = [(i, f"please call desk {10 + i}: +1 (555) 010-{1000 + i} today") for i in range(9)]
+    rows = [*known, (20, "please call desk 42: 0104-77120")]
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [s.value for s in r.spans] for r in found.collect()}
+    assert spans[20] == ["0104-77120"]
+
+
 def test_fixed_patterns_match_their_plain_form(spark):
     texts = ["a@b@c.com x@y.z_w@v.u", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111", "+44 20 7946 0958."]
     plain = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
