@@ -9,7 +9,7 @@ on the words at the end.
 
 Most lines have no near copy.  One changed word leaves the beginning or
 the end of a line intact, so only lines that share one of these with a
-different line take part.
+different line take part.  Short lines are compared as a whole only.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 
 from loglens.llm.texts import ROW, let, numbered, stored
 
-#: In shorter lines one changed word is more than a fifth of the line.
+#: In shorter lines one changed word is more than a fifth of the line; they repeat only lines equal to them.
 LEAST_WORDS = 5
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line_no, line, words, hash) of every line of enough words; in lower case, outer white space cut."""
+    """(key, line_no, line, words, hash) of every line that is not blank; in lower case, outer white space cut."""
     each = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n", -1)).alias("line_no", "raw"))
     lines = each.select("key", "line_no", F.lower(F.btrim("raw", F.lit(" \t\r\x0b\x0c"))).alias("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).withColumn("hash", F.xxhash64("line"))
+    return lines.withColumn("words", words).where("line <> ''").withColumn("hash", F.xxhash64("line"))
 
 
 def end_hashes(line: Column, words: Column) -> Column:
@@ -36,7 +36,8 @@ def end_hashes(line: Column, words: Column) -> Column:
 
     Both hold the same power of two of words, at most half of the line.
     Lines at a step to a larger power emit the smaller one too, so that
-    they meet lines with a word less.
+    they meet lines with a word less.  Lines of fewer than ``LEAST_WORDS``
+    words have none.
     """
 
     def size(of: Column) -> Column:
@@ -48,7 +49,8 @@ def end_hashes(line: Column, words: Column) -> Column:
         return F.array(F.xxhash64(F.lit("head"), count, head), F.xxhash64(F.lit("tail"), count, tail))
 
     fewer = F.greatest(words - 1, F.lit(LEAST_WORDS))
-    return F.flatten(F.transform(F.array_distinct(F.array(size(words), size(fewer))), ends))
+    both = F.flatten(F.transform(F.array_distinct(F.array(size(words), size(fewer))), ends))
+    return F.when(words >= LEAST_WORDS, both).otherwise(F.array().cast("array<bigint>"))
 
 
 def running_xor(hashes: Column, step: int = 32) -> Column:
@@ -119,8 +121,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Lines are in order of ``key`` (null first), then line number; a line is
     repeated if any earlier line equals it or is one word away, whether or
     not that one is itself repeated.  Lines of fewer than ``LEAST_WORDS``
-    words are left alone and not counted.  Null and empty texts have no
-    lines; rows that share a key count as one document; other columns of
+    words must be equal.  Blank lines are left alone and not counted.
+    Null and empty texts have no lines; rows that share a key count as one document; other columns of
     ``docs`` are ignored.
     """
     lines = lines_of(docs, key, text)

@@ -155,6 +155,12 @@ def test_repeated_lines_allow_one_changed_word(spark):
     assert lines.without_repeated_lines(df).where("doc_id = 3").first().text == text[3] + "\nshort line"
 
 
+def test_short_lines_repeat_when_equal(spark):
+    rows = [(1, "Read more\n\n全著作権所有。無断転載を禁じます\na\tb"), (2, "read more \n\n全著作権所有。無断転載を禁じます\na\tb\nRead less")]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_lines, r.repeated) for r in found.collect()} == {1: (3, []), 2: (4, [0, 2, 3])}
+
+
 def test_near_copies_form_groups_without_losing_links():
     rng = np.random.default_rng(5)
     prints = np.unique(rng.integers(0, 2**12, 600).astype(np.uint64) * np.uint64(0x1001001001))
