@@ -5,7 +5,7 @@ and long hexadecimal strings.  Beyond these, a window slides over every
 unbroken run of key-like characters.  The Shannon entropy of the window
 is kept up to date from the counts of the characters that enter and
 leave; windows above the limit of their character class are reported
-unless an allow-list knows the string.
+unless they overlap a string that an allow-list knows.
 """
 
 from __future__ import annotations
@@ -30,12 +30,17 @@ WINDOW = 20
 #: Per character class: runs of its characters, kinds of character that a window must hold, entropy limit in bits.
 CLASSES = [
     (re.compile(r"[0-9A-Fa-f]{20,}"), ("digit", "letter"), 3.0),
+    (re.compile(r"[a-z0-9]{20,}"), ("digit", "lower"), 3.5),
+    (re.compile(r"[A-Z0-9]{20,}"), ("digit", "upper"), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), ("digit", "lower", "upper"), 3.7),
 ]
 #: Random-looking strings that are public: identifiers in UUID form, digests of empty input, alphabets and placeholders.
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|d41d8cd98f00b204|da39a3ee5e6b4b0d|e3b0c44298fc1c14"
-    r"|0123456789|abcdefghij|example|placeholder",
+    r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|d41d8cd98f00b204(?:e9800998ecf8427e)?"
+    r"|da39a3ee5e6b4b0d(?:3255bfef95601890afd80709)?"
+    r"|e3b0c44298fc1c14(?:9afbf4c8996fb92427ae41e4649b934ca495991b7852b855)?"
+    r"|0123456789(?:abcdef)?|abcdefghij(?:klmnopqrstuvwxyz(?:234567)?)?"
+    r"|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|example|placeholder",
     re.IGNORECASE,
 )
 
@@ -71,6 +76,15 @@ def random_parts(run: str, needed: tuple[str, ...], limit: float, window: int =
     return parts
 
 
+def unknown_parts(run: str) -> list[tuple[int, str]]:
+    """Start and text of what lies between the allowed strings of ``run``."""
+    parts, at = [], 0
+    for m in ALLOWED.finditer(run):
+        parts.append((at, run[at : m.start()]))
+        at = m.end()
+    return [*parts, (at, run[at:])]
+
+
 def secrets_in(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret in ``text``, sorted; positions are code points."""
     if not text:
@@ -84,9 +98,7 @@ def secrets_in(text: str | None) -> list[tuple[int, int, int]]:
     runs = [(m.start(), m[0]) for m in CLASSES[-1][0].finditer(text)]
     found += [(at + m.start(), 2, at + m.end()) for at, run in runs for m in HEX.finditer(run)]
     known, extra = sorted((start, end) for start, _, end in found), []
-    for at, run in runs:
-        if ALLOWED.search(run):
-            continue
+    for at, run in [(at + start, part) for at, run in runs for start, part in unknown_parts(run)]:
         for pattern, needed, limit in CLASSES:
             for m in pattern.finditer(run):
                 for start, end in random_parts(m[0], needed, limit):

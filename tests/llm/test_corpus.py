@@ -102,6 +102,17 @@ def test_secrets_by_form_and_by_entropy():
     assert secrets.secrets_in("password=short token=x ſecret=abcdefgh") == []
 
 
+def test_random_keys_beside_allowed_strings_and_of_one_case():
+    # Keys made up for the test.
+    mixed, lower, upper = "Zk3vQ9xT7mB2pL8wR5yN1cJ6", "q7x2m9vk4tz8w1hj6rc3ybn5pd0sgf8l", "MZ4XQ7TR2KVB5YHN3WJC6PLDG2SAEU7F"
+    uuid = "550e8400-e29b-41d4-a716-446655440000"
+    for text, key in [(f"/example/hooks/{mixed}", mixed), (f"{uuid}/sig={mixed}", mixed), (f"key-{lower}", lower), (f"seed {upper}", upper)]:
+        ((start, kind, end),) = secrets.secrets_in(text)
+        assert secrets.KINDS[kind] == "entropy" and key in text[start:end] and "example" not in text[start:end] and uuid not in text[start:end]
+    for text in [uuid, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "DA39A3EE5E6B4B0D3255BFEF95601890AFD80709", "internationalization2024"]:
+        assert secrets.secrets_in(text) == []
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     known = [(i, f"You can reach our office at +1 (555) 010-{1000 + i} today") for i in range(9)]
     rows = [*known, (20, "You can reach our office at 0104-77120 today"), (21, "The year of the 2024-11120 edition")]
