@@ -2,12 +2,14 @@
 
 Each rule rejects documents whose share of something unwanted (symbols,
 repeated lines, repeated passages, capitals) is above a cutoff.  The
-cutoffs come from people's labels: on the labelled holdout of a stratum,
-every cutoff of a fixed grid is tested against the hypothesis that it
-rejects more than the allowed share of good documents, with the exact
-binomial tail and a Bonferroni correction over all tests made.  Only
-certified cutoffs can be chosen, so that with the stated confidence no
-rule in any stratum rejects more good documents than allowed.
+cutoffs come from people's labels: all rules of a stratum are tightened
+together along one path from the loosest to the strictest cutoffs, and
+each point is tested on the stratum's good documents against the
+hypothesis that it rejects more than the allowed share of them, with the
+exact binomial tail.  The path ends at the first failure, so that its
+tests need no correction among each other.  Only certified points can be
+chosen, so that with the stated confidence the rules of no stratum reject
+more good documents than allowed.
 """
 
 from __future__ import annotations
@@ -156,45 +158,77 @@ def certified_cutoffs(
 
     ``measured`` holds ``key``, ``stratum`` and ``measures``; ``labels``
     holds ``key`` and ``quality`` (1 good, 0 bad, null ignored).  All
-    labelled documents that pass the basic checks are the holdout.  With
-    chance ``confidence`` all chosen rules of a stratum together reject at
-    most the share ``false_rejections`` of its good documents.  Of the
-    certified cutoffs, the one that rejects most bad documents is taken,
-    each good one lost weighing ten bad ones; where none gains, the rule
-    is left out of the map.  Null is a stratum of its own; without labels
-    the result is empty.
+    good documents that pass the basic checks are the holdout.  With
+    chance ``confidence`` all chosen rules of all strata reject at most
+    the share ``false_rejections`` of the good documents of each stratum.
+    The order of the path comes from the other documents alone: cutoffs
+    come first where most of what they reject is labelled bad.  Of the
+    certified points, the one that rejects most bad documents is taken,
+    each good one lost weighing ten bad ones.  Null is a stratum of its
+    own.  A stratum without a certified point has no row: it has too few
+    good labels (with four strata it takes 217) or no bad ones.
     """
     m = F.col(measures)
-    known = measured.where(F.col(key).isNotNull() & ~fails_basics(m)).join(
-        labels.where(F.col("quality").isNotNull()).select(key, "quality").dropDuplicates(), key
-    )
-    steps = known.select(
-        F.col(stratum).alias("stratum"),
-        "quality",
-        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), grid_step(m, r).alias("step")) for r in SHARES])).alias("s"),
+    marks = labels.where(F.col("quality").isNotNull()).select(F.col(key).alias("_key"), "quality").dropDuplicates()
+    sound = measured.where(~fails_basics(m)).select(
+        F.col(key).alias("_id"), F.col(stratum).alias("stratum"), F.array(*[grid_step(m, r) for r in SHARES]).alias("steps")
     )
     counts = stored(
-        steps.groupBy("stratum", "s.rule", "s.step").agg(
-            F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")
+        sound.join(marks, F.col("_id") == F.col("_key"), "left")
+        .groupBy("stratum", "steps")
+        .agg(
+            F.count_if(F.col("quality") == 1).alias("good"),
+            F.count_if(F.col("quality") == 0).alias("bad"),
+            F.count_if(F.coalesce("quality", F.lit(0)) != 1).alias("others"),
         ),
         "quality-counts",
     )
+    each = counts.select("*", F.posexplode("steps").alias("rule", "step"))
+
     # The strata times rules times grid steps are few; each step's row sums up what a cutoff just below it rejects.
     above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
-    every = Window.partitionBy("stratum", "rule")
-    tests = max(1, counts.select("stratum").distinct().count()) * len(SHARES) * GRID
-    tried = (
-        counts.withColumn("good_lost", F.sum("good").over(above))
-        .withColumn("bad_caught", F.sum("bad").over(above))
-        .withColumn("n_good", F.sum("good").over(every))
+    stricter = Window.partitionBy("stratum", "rule").orderBy("step")
+    path = (
+        each.groupBy("stratum", "rule", "step")
+        .agg(F.sum("bad").alias("bad"), F.sum("others").alias("others"))
+        .withColumn("purity", F.try_divide(F.sum("bad").over(above), F.sum("others").over(above)))
         .where("step > 0")
+        # A cutoff comes as early as the best one that is at least as strict, so that each rule is only ever tightened.
+        .withColumn("purity", F.max("purity").over(stricter))
+        .where("purity > 0")
+        .withColumn("at", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("purity"), F.desc("step"), "rule")))
+        .select(F.col("stratum").alias("_stratum"), F.col("rule").alias("_rule"), F.col("step").alias("_step"), "at")
+    )
+    path = stored(path, "quality-path")
+    same = F.col("stratum").eqNullSafe(F.col("_stratum"))
+    rejected = (
+        each.join(path, same & (F.col("rule") == F.col("_rule")) & (F.col("step") == F.col("_step")))
+        .groupBy("stratum", "steps")
+        .agg(F.min("at").alias("at"), F.first("good").alias("good"), F.first("bad").alias("bad"))
+        .groupBy("stratum", "at")
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     )
-    chance = binomial_tail(F.col("good_lost"), F.col("n_good"), false_rejections / len(SHARES))
+    sizes = stored(counts.groupBy("stratum").agg(F.sum("good").alias("n_good")).where("n_good > 0"), "quality-strata")
+    share = (1 - confidence) / max(1, sizes.count())
+    sizes = sizes.withColumnRenamed("stratum", "_stratum")
+    so_far = Window.partitionBy("stratum").orderBy("at")
+    chance = binomial_tail(F.col("good_lost"), F.col("n_good"), false_rejections)
     gain = F.col("bad_caught") - 10 * F.col("good_lost")
-    certified = tried.where((gain > 0) & (chance <= (1 - confidence) / tests))
-    best = certified.groupBy("stratum", "rule").agg(F.max_by("step", F.struct(gain, F.col("step"))).alias("step"))
-    return best.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", (F.col("step") - 1).alias("cutoff")))).alias("cutoffs")
+    certified = (
+        rejected.join(sizes, same)
+        .withColumn("good_lost", F.sum("good").over(so_far))
+        .withColumn("bad_caught", F.sum("bad").over(so_far))
+        .withColumn("chance", chance)
+        .withColumn("worst", F.max("chance").over(so_far))
+        .where((F.col("worst") <= share) & (gain > 0))
+    )
+    best = certified.groupBy("stratum").agg(F.max_by("at", F.struct(gain, -F.col("at"))).alias("last"))
+    names = F.array(*map(F.lit, SHARES))
+    chosen = best.join(path, same & (F.col("at") <= F.col("last"))).groupBy("stratum", "_rule").agg(F.min("_step").alias("step"))
+    return chosen.groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.get(names, F.col("_rule")).alias("rule"), (F.col("step") - 1).alias("cutoff")))).alias(
+            "cutoffs"
+        )
     )
 
 

@@ -95,6 +95,16 @@ def test_certified_rules_spare_good_documents(spark):
     assert kept == set(range(4000))
 
 
+def test_few_good_labels_certify_a_rule(spark):
+    rows = []
+    for k, lang in enumerate(["en", "de", "fr", None]):
+        rows += [(1000 * k + i, f"{PROSE} {i}", lang, 1) for i in range(217 if k else 216)]
+        rows += [(1000 * k + 500 + i, f"buy ### now $$$ at %%% our &&& shop ### {i} $$$ today", lang, 0) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = quality.good_documents(df.drop("quality"), df.select("doc_id", "quality")).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in kept} == {"en": 236, "de": 217, "fr": 217, None: 217}
+
+
 def test_secrets_by_form_and_by_entropy():
     text = 'token: "abc123" id 550e8400-e29b-41d4-a716-446655440000 key Zk3vQ9xT7mB2pL8wR5yN1cJ6 antidisestablishmentarianism'
     kinds = [(secrets.KINDS[k], text[a:b]) for a, k, b in secrets.secrets_in(text)]
