@@ -1,12 +1,13 @@
 """License notices in texts: named phrases, and known notices found by aligned word groups.
 
-Every group of four consecutive words of a text is joined to the places
+Every group of three consecutive words of a text is joined to the places
 of the same group in known notices.  Matches of one notice line up: text
 position minus notice position, the diagonal, stays the same where the
 text copies the notice, and shifts a little where words were added or
 left out.  Votes are counted per diagonal, neighbouring diagonals are
 merged into one span, and the span is accepted if it covers enough of the
-notice's words.
+notice's words.  Notices of related licenses share most of their wording;
+of several at one place, the one that covers most words is meant.
 """
 
 from __future__ import annotations
@@ -16,13 +17,31 @@ from pyspark.sql import functions as F
 
 from loglens.llm.texts import PLAIN_WORD, ROW, ascii_lower, let, stored, words_of
 
-GROUP = 4
+#: Short, so that notices of a few words still have several groups.
+GROUP = 3
 #: Diagonals at most so many words apart belong to one copy.
 SHIFT = 4
 
 #: Phrases that name a license, by label.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
+CC_TERMS = {"by": "Attribution", "nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Short and long notices of every Creative Commons license in every version, and without one."""
+    notices = []
+    for code in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"):
+        name = "-".join(CC_TERMS[term] for term in code.split("-"))
+        notices.append((f"cc-{code}", f"licensed under the Creative Commons {name} License"))
+        for version, port in CC_VERSIONS.items():
+            own = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            notices.append((f"cc-{code}", f"Licensed under CC {code} {version}"))
+            notices += [(f"cc-{code}", f"licensed under {a} Creative Commons {own} {version} {port} License") for a in ("a", "the")]
+    return notices
+
+
 #: Wording of common notices, by label.
 NOTICES = [
     (
@@ -48,11 +67,71 @@ NOTICES = [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met""",
     ),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    (
+        "apache",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""",
+    ),
+    *[
+        (
+            label,
+            f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+            General Public License as published by the Free Software Foundation""",
+        )
+        for label, name in [("lgpl", "Lesser"), ("lgpl", "Library"), ("agpl", "Affero")]
+        for work in ["program", "library"]
+    ],
+    (
+        "isc",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    ),
+    (
+        "0bsd",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES""",
+    ),
+    (
+        "mpl",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at""",
+    ),
+    (
+        "mpl",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+        not use this file except in compliance with the License.""",
+    ),
+    (
+        "unlicense",
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+        binary, for any purpose, commercial or non-commercial, and by any means.""",
+    ),
+    (
+        "zlib",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+        and to alter it and redistribute it freely, subject to the following restrictions""",
+    ),
+    (
+        "boost",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+        display, distribute, execute, and transmit the Software""",
+    ),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "epl",
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License""",
+    ),
+    (
+        "cc0",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+        to this work""",
+    ),
+    ("cc0", "Licensed under CC0 1.0"),
+    ("cc0", "licensed under the Creative Commons CC0 1.0 Universal License"),
+    *creative_commons(),
 ]
 
 
@@ -147,9 +226,19 @@ def license_spans(
     spans = runs.groupBy(ROW, "notice", "label", "length", "run").agg(
         F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"), covered.alias("covered")
     )
-    span = F.struct("start", "end", "label", (F.col("covered") / F.col("length")).alias("coverage"))
+    span = F.struct("start", "end", "label", (F.col("covered") / F.col("length")).alias("coverage"), "covered", "notice")
     by_row = spans.groupBy(ROW).agg(F.sort_array(F.collect_list(span)).alias("seen"))
-    seen = F.coalesce("seen", F.array().cast("array<struct<start:bigint,end:bigint,label:string,coverage:double>>"))
+    seen = F.coalesce("seen", F.array().cast("array<struct<start:bigint,end:bigint,label:string,coverage:double,covered:int,notice:int>>"))
+
+    def best_at_place(accepted: Column) -> Column:
+        def beats(o: Column, s: Column) -> Column:
+            shared = F.least(o["end"], s["end"]) - F.greatest(o["start"], s["start"])
+            rank = [F.struct(x["covered"], x["coverage"], x["notice"]) for x in (o, s)]
+            return (2 * shared > s["end"] - s["start"]) & (rank[0] > rank[1])
+
+        kept = F.filter(accepted, lambda s: ~F.exists(accepted, lambda o: beats(o, s)))
+        return F.transform(kept, lambda s: F.struct(s["label"], s["start"], s["end"], s["coverage"]))
+
     return (
         hits.where("at = -1")
         .select(ROW, "own.*")
@@ -158,7 +247,7 @@ def license_spans(
             F.col("key").alias(key),
             "n_words",
             "phrases",
-            F.filter(seen, lambda s: s["coverage"] >= coverage).alias("spans"),
+            let(F.filter(seen, lambda s: s["coverage"] >= coverage), best_at_place).alias("spans"),
             F.coalesce(F.array_max(F.transform(seen, lambda s: s["coverage"])), F.lit(0.0)).alias("best"),
         )
     )

@@ -168,6 +168,22 @@ def test_license_notices_and_phrases(spark):
     assert found[3].spans == [] and found[3].phrases == []
 
 
+def test_license_notices_of_all_variants_and_versions(spark):
+    texts = {
+        "Text: Licensed under CC BY-SA 3.0.": "cc-by-sa",
+        "Licensed under CC BY 3.0": "cc-by",
+        "Licensed under CC BY-NC-SA 2.5": "cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License": "cc-by-nd",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "mpl",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans] for r in licenses.license_spans(df).collect()}
+    assert found == {i: [label] for i, label in enumerate(texts.values())}
+
+
 def test_repeated_lines_allow_one_changed_word(spark):
     text = ["one two three four five six", "one two THREE four five six", "one two other four five six", "two one three four five six"]
     rows = [(1, text[0]), (2, "\n".join(text[1:3])), (3, text[3] + "\nshort line\none two three four six")]
