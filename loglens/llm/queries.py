@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, lines, mixing, quality, secrets, sharding, simhash, texts, token_files
+from loglens.llm import decontamination, licenses, lines, mixing, neighbours, quality, secrets, sharding, simhash, texts, token_files
 from loglens.llm import private_data as personal
 from loglens.session import new_output_folder
 
@@ -149,3 +149,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus, one changed word allowed."""
     return lines.repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
