@@ -3,8 +3,8 @@
 Every ten consecutive words of a benchmark item are a window.  The hashes
 of all windows are broadcast as one sorted set; each text is turned into
 word numbers, its own windows are hashed in one vectorised pass, and hits
-are verified word by word.  The set has a fixed size bound: a larger
-benchmark is handled in parts, one pass over the texts for each.
+are verified word by word.  A benchmark too large to broadcast stays in
+Spark: its windows are joined to those of the texts.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import DataType
 
-from loglens.llm.texts import PLAIN_WORD
+from loglens.llm.texts import PLAIN_WORD, ROW, ascii_lower, let, numbered, stored, words_of
 
 WINDOW = 10
 WORD = re.compile(PLAIN_WORD)
-#: Characters of benchmark text that one broadcast may hold.
-PART_CHARACTERS = 1 << 20
+#: Characters of benchmark text up to which its windows are broadcast.
+BROADCAST_CHARACTERS = 1 << 20
 LOWER = {c: c + 32 for c in range(65, 91)}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,42 +135,66 @@ def benchmark_hits(
     is not listed.  Null and empty texts have no words; an empty benchmark
     hits nothing.  A column named ``into`` is replaced; all others stay.
     """
-    spark = docs.sparkSession
     known = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("text is not null")
-    item_type = known.schema["item"].dataType
-    # Parts hold about PART_CHARACTERS, so what is collected and broadcast has a fixed bound.
-    parts = max(1, -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS))
-    found = docs
-    for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        windows = spark.sparkContext.broadcast(Windows([tuple(r) for r in rows]))
-        found = found.withColumn(f"_part{part}", scanner(windows, item_type)(F.col(text)))
-    names = [f"_part{part}" for part in range(parts)]
-    if parts == 1:
-        spans = F.col("_part0.spans")
-    else:
-        spans = union_of(F.flatten(F.array(*[F.col(f"{n}.spans") for n in names])))
-    result = F.struct(
-        F.col("_part0.n_words").alias("n_words"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"]).alias("n_hit"),
-        F.array_distinct(F.flatten(F.array(*[F.col(f"{n}.items") for n in names]))).alias("items"),
-        spans.alias("spans"),
+    if (known.agg(F.sum(F.length("text"))).first()[0] or 0) > BROADCAST_CHARACTERS:
+        return joined_hits(docs, known, text, into)
+    windows = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in known.collect()]))
+    found = docs.select(F.struct("*").alias("doc")).withColumn("found", scanner(windows, known.schema["item"].dataType)(F.col(f"doc.{text}")))
+    return with_hits(found, docs.columns, into)
+
+
+def with_hits(found: DataFrame, columns: list[str], into: str) -> DataFrame:
+    """``columns`` of the struct ``doc`` and the struct ``into``, made from ``found`` (n_words, items, spans)."""
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    hits = F.struct("found.n_words", n_hit.alias("n_hit"), "found.items", "found.spans")
+    return found.select(*[F.col(f"doc.{c}") for c in columns if c != into], hits.alias(into))
+
+
+def windows_of(words: Column, sizes: Column) -> Column:
+    """(start, size, at) of all groups of ``sizes`` consecutive words; ``at`` is their hash."""
+
+    def of_size(n: Column) -> Column:
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), n.alias("size"), F.xxhash64(F.slice(words, i + 1, n)).alias("at")))
+
+    return F.flatten(F.transform(sizes, of_size))
+
+
+def joined_hits(docs: DataFrame, known: DataFrame, text: str, into: str) -> DataFrame:
+    """As ``benchmark_hits``, for a benchmark of any size: windows of both sides are joined by hash, then word by word."""
+
+    def words(of: str) -> Column:
+        return words_of(ascii_lower(F.col(of)), PLAIN_WORD)
+
+    items = known.select("item", words("text").alias("words")).where(F.size("words") > 0)
+    sizes = F.array(F.least(F.lit(WINDOW), F.size("words")))
+    windows = items.select("item", "words", F.explode(windows_of(F.col("words"), sizes)).alias("w"))
+    windows = windows.groupBy("w.at", "w.size", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("window"))
+    windows = stored(windows.agg(F.collect_set("item").alias("items")), "leak-windows")
+    lengths = F.array(*[F.lit(r[0]) for r in windows.select("size").distinct().collect()]).cast("array<int>")
+
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "leak-documents")
+    own = words(f"doc.{text}")
+    likely = rows.select(ROW, F.explode(let(own, lambda w: windows_of(w, lengths))).alias("w")).select(ROW, "w.*")
+    likely = likely.join(windows.select("at"), "at", "left_semi").groupBy(ROW).agg(F.collect_list(F.struct("start", "size", "at")).alias("likely"))
+    texts = F.transform("likely", lambda h: F.struct(h["start"].alias("start"), h["at"].alias("at"), F.slice("words", h["start"] + 1, h["size"]).alias("window")))
+    sure = rows.select(ROW, own.alias("words")).join(likely, ROW).select(ROW, F.explode(texts).alias("h")).select(ROW, "h.*")
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    hits = sure.join(windows, ["at", "window"]).groupBy(ROW).agg(F.sort_array(F.collect_set(span)).alias("spans"), F.flatten(F.collect_set("items")).alias("items"))
+
+    @F.arrow_udf("array<struct<start:int,end:int>>")
+    def joined(spans: pa.Array) -> pa.Array:
+        kind = result_type(pa.int64()).field("spans").type
+        return pa.array([[{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in own])] for own in spans.to_pylist()], kind)
+
+    hits = hits.select(ROW, joined("spans").alias("spans"), F.array_distinct("items").alias("items"))
+    none = F.array()
+    found = F.struct(
+        F.size(own).cast("long").alias("n_words"),
+        F.coalesce("items", none.cast(hits.schema["items"].dataType)).alias("items"),
+        F.coalesce("spans", none.cast(hits.schema["spans"].dataType)).alias("spans"),
     )
-    return found.withColumn(into, result).drop(*names)
-
-
-def union_of(spans: Column) -> Column:
-    """Sorted disjoint ranges that cover what ``spans`` cover."""
-    kind = "array<struct<start:int,end:int>>"
-
-    def add(a: Column, s: Column) -> Column:
-        last = F.get(a, F.size(a) - 1)
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when((F.size(a) > 0) & (s["start"] <= last["end"]), F.concat(F.slice(a, 1, F.size(a) - 1), F.array(wider))).otherwise(
-            F.concat(a, F.array(s))
-        )
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(kind), add)
+    return with_hits(rows.join(hits, ROW, "left").select("doc", found.alias("found")), docs.columns, into)
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", remove: str = "documents") -> DataFrame:
@@ -181,13 +205,14 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", re
     """
     if remove not in ("documents", "spans"):
         raise ValueError('remove must be "documents" or "spans"')
-    found = benchmark_hits(docs, benchmark, text, into="_hits")
+    found = benchmark_hits(docs.select(F.struct("*").alias("doc")), benchmark, f"doc.{text}")
     if remove == "documents":
-        return found.where("_hits.n_hit = 0").select(*docs.columns)
+        return found.where("hits.n_hit = 0").select("doc.*")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([without_words(t, [(s["start"], s["end"]) for s in own]) if own else t for t, own in pairs], pa.string())
 
-    return found.withColumn(text, cut(F.col(text), F.col("_hits.spans"))).select(*docs.columns)
+    clean = cut(F.col(f"doc.{text}"), F.col("hits.spans"))
+    return found.select(*[clean.alias(c) if c == text else F.col(f"doc.{c}") for c in docs.columns])

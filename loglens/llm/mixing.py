@@ -6,12 +6,13 @@ the mix; a multinomial draw spreads them over the output shards.  Slots
 are mapped to blocks by a pseudorandom permutation of the source's block
 numbers, a new one for each pass over the source, so that every block is
 used once before any is used again.  A join on the block numbers then
-gives what each document contributes.
+gives what each document contributes to which shard.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,20 +112,22 @@ def mixed_pieces(
     seed: int = 0,
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
+    row: str | None = None,
 ) -> DataFrame:
     """What a mix takes of each row of ``docs``.
 
     ``weight`` gives a source's weight from the columns ``source`` and
     ``number`` (its place by code point from 0, null last).  Columns:
-    ``_row``, ``key``, source, size, source_size, target, taken and pieces,
-    the taken word ranges (start, end, uses).  ``docs`` may bring ``_row``
-    itself.  Texts that are null or without words have size 0 and give
+    ``_row``, key, source, size, source_size, target, taken and pieces,
+    the taken word ranges (start, end, shards), with one output shard for
+    each use.  ``row`` names a column with a unique number per row; without
+    it, rows are numbered here.  Texts that are null or without words have size 0 and give
     nothing.  Repeated and null keys are told apart row by row.
     """
-    own = [ROW] if ROW in docs.columns else []
+    own = [F.col(row).alias(ROW)] if row else []
     words = F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
     sized = docs.select(*own, F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size"), F.xxhash64(text).alias("hash"))
-    sized = stored(sized, "mix-sizes") if own else numbered(sized, "mix-sizes")
+    sized = stored(sized, "mix-sizes") if row else numbered(sized, "mix-sizes")
     by_place = Window.orderBy(F.asc_nulls_last("source"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sources.withColumn("number", F.row_number().over(by_place) - 1).withColumn("weight", weight.cast("double"))
@@ -136,19 +139,19 @@ def mixed_pieces(
     end = F.col("start") + F.col("size")
     first, last = F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)
     parts = placed.where("size > 0").select(ROW, "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
-    uses = block_uses(targets, seed, block_words, shard_words).groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = block_uses(targets, seed, block_words, shard_words).groupBy("number", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     uses = stored(uses, "mix-blocks")  # its size is then known, so it is broadcast only if small
     piece = F.struct(
         F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("start"),
         F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("end"),
-        "uses",
+        "shards",
     )
     pieces = parts.join(uses, ["number", "block"]).groupBy(ROW).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda a, p: a + (p["end"] - p["start"]) * p["uses"])
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda a, p: a + (p["end"] - p["start"]) * F.size(p["shards"]))
     return placed.join(pieces, ROW, "left").select(
         ROW,
-        F.col("key").alias(key),
-        F.col("source").alias(source),
+        "key",
+        "source",
         "size",
         "source_size",
         "target",
@@ -157,32 +160,49 @@ def mixed_pieces(
     )
 
 
-def parts_of(text: str, pieces: list[dict]) -> list[str]:
-    """The text once for each use, with only the pieces used that often.
+def parts_of(text: str, pieces: list[dict], by_shard: bool) -> list[tuple[int | None, str]]:
+    """(shard, text) once for each use of ``text``, with only the pieces used that often.
 
-    A piece reaches from its first word to the first word of the next
-    piece, so that a text used in full stays as it was.
+    With ``by_shard``, uses are counted in each shard by itself; else the
+    shard is None.  A piece reaches from its first word to the first word
+    of the next piece, so that a text used in full stays as it was.
     """
     starts = [m.start() for m in WORD.finditer(text)]
     starts = [0, *starts[1:], len(text)]
-    copies = []
-    for use in range(1, max(p["uses"] for p in pieces) + 1):
-        copies.append("".join(text[starts[p["start"]] : starts[p["end"]]] for p in pieces if p["uses"] >= use))
-    return copies
+    copies: dict[tuple[int | None, int], list[str]] = defaultdict(list)
+    for piece in pieces:
+        uses: Counter[int | None] = Counter()
+        for shard in piece["shards"] if by_shard else [None] * len(piece["shards"]):
+            copies[shard, uses[shard]].append(text[starts[piece["start"]] : starts[piece["end"]]])
+            uses[shard] += 1
+    return [(shard, "".join(parts)) for (shard, _), parts in copies.items()]
 
 
-def mixed_documents(docs: DataFrame, weight: Column, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weight: Column,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    seed: int = 0,
+    shard: str | None = None,
+) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
     A document appears once for each time that any of its blocks is used,
-    with the text of the blocks used that often.
+    with the text of the blocks used that often.  With ``shard``, a column
+    of this name says which output shard drew the blocks, and a document
+    whose blocks went to several shards is divided among them.
     """
-    rows = numbered(docs, "mix-documents")
-    pieces = mixed_pieces(rows, weight, key, source, text, seed).where("taken > 0").select(ROW, "pieces")
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "mix-documents")
+    pieces = mixed_pieces(rows, weight, f"doc.{key}", f"doc.{source}", f"doc.{text}", seed, row=ROW)
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<shard:bigint,text:string>>")
     def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
-        return pa.array([parts_of(t.as_py(), p.as_py()) for t, p in zip(texts, pieces)], pa.list_(pa.string()))
+        parts = [[{"shard": s, "text": t} for s, t in parts_of(t.as_py(), p.as_py(), shard is not None)] for t, p in zip(texts, pieces)]
+        return pa.array(parts, pa.list_(pa.struct([("shard", pa.int64()), ("text", pa.string())])))
 
-    mixed = rows.join(pieces, ROW).withColumn(text, F.explode(cut(F.col(text), F.col("pieces"))))
-    return mixed.select(*docs.columns)
+    used = rows.join(pieces.where("taken > 0").select(ROW, "pieces"), ROW)
+    parts = used.select("doc", F.explode(cut(F.col(f"doc.{text}"), F.col("pieces"))).alias("part"))
+    columns = [F.col("part.text" if c == text else f"doc.{c}").alias(c) for c in docs.columns if c != shard]
+    return parts.select(*columns, *([F.col("part.shard").alias(shard)] if shard else []))

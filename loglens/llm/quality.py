@@ -260,7 +260,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ke
     The texts are read twice, once for the cutoffs and once to filter, and
     never shuffled.  An empty table gives an empty table.
     """
-    measured = stored(with_measures(docs.select(key, stratum, text), text, "_measures").drop(text), "quality-measures")
-    cutoffs = stored(certified_cutoffs(measured, labels, stratum, key, measures="_measures"), "quality-cutoffs")
-    judged = with_verdict(with_measures(docs, text, "_measures"), cutoffs, stratum, "_measures", "_kept")
-    return judged.where("_kept").select(*docs.columns)
+    whole = with_measures(docs.select(F.struct("*").alias("doc")), f"doc.{text}")
+    measured = stored(whole.select(f"doc.{key}", F.col(f"doc.{stratum}").alias("stratum"), "measures"), "quality-measures")
+    cutoffs = stored(certified_cutoffs(measured, labels, "stratum", key), "quality-cutoffs")
+    return with_verdict(whole, cutoffs, f"doc.{stratum}").where("kept").select("doc.*")

@@ -119,16 +119,17 @@ def token_files_written(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def training_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
     """Write all documents as shuffled shards and list where each one stands."""
     path = new_output_folder(spark, "shards")
-    sharding.write_shards(table(spark, tables_dir, "documents"), path, shards)
-    text = F.coalesce("text", F.lit(""))
-    return sharding.read_shards(spark, path).select(
-        "doc_id",
-        sharding.record_bytes(F.col("text")).alias("size"),
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    sharding.write_shards(docs, path, shards)
+    text = F.coalesce("record.text", F.lit(""))
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "record.doc_id",
+        sharding.record_bytes(F.col("record.text")).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        F.col("_shard").alias("shard"),
-        F.col("_slot").cast("long").alias("slot"),
-        sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        sharding.shard_of(F.col("record.doc_id"), shards + 1).alias("grown_shard"),
     )
 
 
@@ -143,7 +144,7 @@ def source_weight() -> Column:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with weighted sources takes of every document."""
     found = mixing.mixed_pieces(table(spark, tables_dir, "documents"), source_weight())
-    return found.select("doc_id", "size", "source_size", "target", "taken")
+    return found.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,14 +60,14 @@ def random_parts(run: str, needed: tuple[str, ...], limit: float, window: int =
     kinds: Counter[str] = Counter()
     weight, parts = 0.0, []
     for end, character in enumerate(run, 1):
-        weight += bits[counts[character] + 1] - bits[counts[character]]
-        counts[character] += 1
-        kinds.update(kinds_of(character))
         if end > window:
             left = run[end - window - 1]
             weight += bits[counts[left] - 1] - bits[counts[left]]
             counts[left] -= 1
             kinds.subtract(kinds_of(left))
+        weight += bits[counts[character] + 1] - bits[counts[character]]
+        counts[character] += 1
+        kinds.update(kinds_of(character))
         if end >= window and log2(window) - weight / window >= limit and all(kinds[k] for k in needed):
             if parts and end - window <= parts[-1][1]:
                 parts[-1] = (parts[-1][0], end)
@@ -97,14 +97,16 @@ def secrets_in(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     runs = [(m.start(), m[0]) for m in CLASSES[-1][0].finditer(text)]
     found += [(at + m.start(), 2, at + m.end()) for at, run in runs for m in HEX.finditer(run)]
-    known, extra = sorted((start, end) for start, _, end in found), []
+    taken, extra = bytearray(len(text)), []
+    for start, _, end in found:
+        taken[start:end] = b"\1" * (end - start)
     for at, run in [(at + start, part) for at, run in runs for start, part in unknown_parts(run)]:
         for pattern, needed, limit in CLASSES:
             for m in pattern.finditer(run):
                 for start, end in random_parts(m[0], needed, limit):
                     begin, stop = at + m.start() + start, at + m.start() + end
-                    if not any(a < stop and begin < b for a, b in known):
-                        known.append((begin, stop))
+                    if not any(taken[begin:stop]):
+                        taken[begin:stop] = b"\1" * (stop - begin)
                         extra.append((begin, 3, stop))
     return sorted(found + extra)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm.texts import stored
 
@@ -46,15 +47,16 @@ def write_shards(
     """Write the rows of ``docs`` to the new folder ``path``, one sub-folder ``shard=<n>`` per shard.
 
     Files keep all columns of ``docs`` as one struct ``record``, in
-    training order, with ``bucket`` and ``position`` before it.  Rows with
+    training order, with ``bucket`` and ``position`` before it, so columns
+    of any name are kept.  An empty table leaves an empty folder.  Rows with
     the same ``key``, null included, share a shard; equal keys with
     different texts still spread over its buckets.  The same rows, seed
     and sizes give the same order on every run.
     """
-    placed = docs.select(shard_of(F.col(key), shards, seed).alias("shard"), F.col(key), F.col(text), F.struct("*").alias("record"))
-    sizes = placed.groupBy("shard").agg(F.sum(record_bytes(F.col(text))).alias("bytes"))
+    placed = docs.select(shard_of(F.col(key), shards, seed).alias("shard"), F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("record"))
+    sizes = placed.groupBy("shard").agg(F.sum(record_bytes(F.col("text"))).alias("bytes"))
     buckets = max(1, -(-(sizes.agg(F.max("bytes")).first()[0] or 0) // bucket_bytes))
-    at = F.xxhash64(F.lit(seed), key, text)
+    at = F.xxhash64(F.lit(seed), "key", "text")
     dealt = placed.select(
         (F.col("shard") * buckets + F.pmod(at, F.lit(buckets))).cast("int").alias("bucket"), F.struct(at.alias("at"), "record").alias("r")
     ).repartitionById(shards * buckets, F.col("bucket"))
@@ -65,13 +67,17 @@ def write_shards(
     ).write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written documents with ``_shard`` and ``_slot``, their place in the shard from 0 without gaps."""
-    rows = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """(shard, slot, record) of all documents written to ``path``; ``schema`` is theirs.
+
+    ``slot`` is the place in the shard, from 0 without gaps.
+    """
+    fields = StructType().add("bucket", "integer").add("position", "integer").add("record", schema).add("shard", "integer")
+    rows = spark.read.schema(fields).parquet(path)
     counts = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket.  Stored, its size is known, so Spark broadcasts it if small and no document is shuffled.
     starts = stored(counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip")), "shard-buckets")
     return rows.join(starts, "bucket").select(
-        "record.*", F.col("shard").alias("_shard"), (F.col("skip") + F.col("position")).alias("_slot")
+        "shard", (F.col("skip") + F.col("position")).alias("slot"), "record"
     )

@@ -153,7 +153,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 4, distance: int = 4
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 4, distance: int = 4, row: str | None = None
 ) -> DataFrame:
     """One row per row of ``docs``: ``_row``, ``key``, ``fingerprint``, ``label`` and ``component``.
 
@@ -162,12 +162,14 @@ def near_duplicates(
     ``label`` the smallest fingerprint among them.
     Equal fingerprints are linked and handled once, however many texts
     share them.  Rows without words share fingerprint 0.  A null ``key``
-    names a component only if none of its rows has one.  ``docs`` may bring
-    ``_row`` itself; its other columns are ignored.
+    names a component only if none of its rows has one.  ``row``
+    names a column with a unique number per row; without it, rows are
+    numbered here.  Other columns are ignored.
     """
-    own = [ROW] if ROW in docs.columns else []
-    rows = docs.select(*own, key, fingerprints(F.col(text), length).alias("fingerprint"))
-    rows = stored(rows, "simhash-prints") if own else numbered(rows, "simhash-prints")
+    own = [F.col(row).alias(ROW)] if row else []
+    rows = docs.select(*own, F.col(key).alias(key.split(".")[-1]), fingerprints(F.col(text), length).alias("fingerprint"))
+    rows = stored(rows, "simhash-prints") if row else numbered(rows, "simhash-prints")
+    key = key.split(".")[-1]
     nodes = rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min(key).alias("least"))
     nodes = stored(nodes, "simhash-nodes")
     labels = components(near_links(nodes.select("print"), distance))
@@ -185,7 +187,7 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Rows without a key come after all others.  Rows with the same key and
     text count as copies too.
     """
-    rows = numbered(docs, "simhash-documents")
-    groups = near_duplicates(rows, key, text, length, distance)
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "simhash-documents")
+    groups = near_duplicates(rows, f"doc.{key}", f"doc.{text}", length, distance, ROW)
     kept = groups.groupBy("label").agg(F.min_by(ROW, F.struct(F.col(key).isNull(), key, ROW)).alias(ROW))
-    return rows.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
+    return rows.join(kept.select(ROW), ROW, "left_semi").select("doc.*")

@@ -132,7 +132,7 @@ def variants_in(residents: pd.DataFrame, askers: pd.DataFrame) -> pd.DataFrame:
         known = letters_of(residents["word"])
         counts = letter_counts(known)
         tree = grown(counts, LEAF_WORDS)
-        for _, own in askers.groupby("letters"):
+        for _, own in askers.groupby(["letters", np.arange(len(askers)) // BOX_WORDS]):
             found, first = np.zeros(len(own), np.int64), np.full(len(own), len(known))
             for i, j in near_pairs(tree, known, counts, letters_of(own["word"])):
                 np.add.at(found, i, 1)

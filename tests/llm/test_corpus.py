@@ -72,8 +72,7 @@ def test_operators_take_odd_and_empty_tables(spark, odd, empty):
         assert quality.good_documents(docs, labels).columns == docs.columns
         path = new_output_folder(spark, "test-shards")
         sharding.write_shards(docs, path, 3)
-        if n:
-            assert sharding.read_shards(spark, path).count() == n
+        assert sharding.read_shards(spark, path, docs.schema).count() == n
 
 
 def test_quality_measures_and_binomial_tail(spark, odd):
@@ -226,8 +225,8 @@ def test_one_copy_stays(spark):
 def test_benchmark_passages_are_found_and_cut(spark, monkeypatch):
     items = spark.createDataFrame([(7, PROSE), (8, "tiny item")], "item_id long, text string")
     docs = spark.createDataFrame([(1, f"Before. {PROSE.title()}! After"), (2, "a tiny, item"), (3, "clean")], "doc_id long, text string")
-    for characters in (decontamination.PART_CHARACTERS, 60):  # in one part and in several
-        monkeypatch.setattr(decontamination, "PART_CHARACTERS", characters)
+    for characters in (decontamination.BROADCAST_CHARACTERS, 60):  # broadcast and joined
+        monkeypatch.setattr(decontamination, "BROADCAST_CHARACTERS", characters)
         found = {r.doc_id: r.hits for r in decontamination.benchmark_hits(docs, items).collect()}
         assert (found[1].n_hit, found[1].items) == (len(PROSE.split()), [7]) and found[2].items == [8] and found[3].n_hit == 0
     cut = decontamination.decontaminated(docs, items, remove="spans")
@@ -262,12 +261,12 @@ def test_shards_are_gapless_and_grow_by_one(spark):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("text "), 9).alias("text"))
     path = new_output_folder(spark, "test-shards")
     sharding.write_shards(docs, path, 4, bucket_bytes=2000)
-    rows = sharding.read_shards(spark, path).withColumn("grown", sharding.shard_of(F.col("doc_id"), 5)).collect()
+    rows = sharding.read_shards(spark, path, docs.schema).select("shard", "slot", "record.doc_id").withColumn("grown", sharding.shard_of(F.col("doc_id"), 5)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(500))
     for shard in range(4):
-        own = sorted((r._slot, r.doc_id) for r in rows if r._shard == shard)
+        own = sorted((r.slot, r.doc_id) for r in rows if r.shard == shard)
         assert [s for s, _ in own] == list(range(len(own))) and own != sorted(own, key=lambda r: r[1])
-    assert all(r.grown in (r._shard, 4) for r in rows)
+    assert all(r.grown in (r.shard, 4) for r in rows)
 
 
 def test_mix_reaches_its_targets(spark):
