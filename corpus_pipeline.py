@@ -40,10 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write shuffled shards and return their documents with shard and slot."""
+    """Write shuffled shards and return their documents with shard and slot, which replace columns of these names."""
     path = new_output_folder(spark, "training-shards")
     sharding.write_shards(docs, path, SHARDS)
-    return sharding.read_shards(spark, path).withColumnsRenamed({"_shard": "shard", "_slot": "slot"})
+    own = [f"record.{c}" for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return sharding.read_shards(spark, path, docs.schema).select(*own, "shard", "slot")
 
 
 STAGES = [
