@@ -11,7 +11,7 @@ though no fixed pattern knows their form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.texts import PLAIN_WORD, ROW, UPPER, let, numbered, stored, words_of
@@ -31,6 +31,8 @@ LEARNED = "learned"
 KINDS = [*PATTERNS, LEARNED]
 #: Numbers of words before an identifier that form its contexts.
 CONTEXTS = (1, 2, 3)
+#: Matches of a text whose places are worked out together.
+PART = 64
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>"
 
 
@@ -40,12 +42,30 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     Positions are code points, the end exclusive.  ``before`` keeps up to
     64 characters of the text before the match, earlier matches included.
     """
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def last(text: Column) -> Column:
         return F.right(text, F.lit(64))
 
+    def part_length(found: Column, gaps: Column, part: Column) -> Column:
+        """Characters that a part of the matches and the gaps before them take."""
+        both = F.concat(F.slice(found, part * PART + 1, PART), F.slice(gaps, part * PART + 1, F.least(F.lit(PART), F.size(found) - part * PART)))
+        return F.aggregate(both, F.lit(0).cast("long"), lambda n, piece: n + F.length(piece))
+
     def place(found: Column, gaps: Column) -> Column:
+        # An array that grows match by match is copied each time, so only the starts of parts are gathered for the whole text.
+        begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        starts = F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.size(found) - 1) / PART).cast("int")),
+            begin,
+            lambda a, part: F.struct((a["at"] + part_length(found, gaps, part)).alias("at"), F.concat(a["starts"], F.array(a["at"])).alias("starts")),
+            lambda a: a["starts"],
+        )
+        return F.flatten(F.transform(starts, lambda at, part: place_part(found, gaps, at, part)))
+
+    def place_part(found: Column, gaps: Column, at: Column, part: Column) -> Column:
+        before = F.substr(text, F.greatest(at - 63, F.lit(1)).cast("int"), F.least(at, F.lit(64)).cast("int"))
+        start = F.struct(at.alias("at"), before.alias("tail"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
         def step(a: Column, i: Column) -> Column:
             gap, value = F.get(gaps, i), F.get(found, i)
             begin = a["at"] + F.length(gap)
@@ -62,7 +82,9 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
             tail = last(F.concat(a["tail"], last(gap), last(value)))
             return F.struct(end.alias("at"), tail.alias("tail"), F.concat(a["spans"], F.array(span)).alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda a: a["spans"])
+        return F.aggregate(
+            F.sequence(part * PART, F.least(part * PART + PART, F.size(found)) - 1), start, step, lambda a: a["spans"]
+        )
 
     return let(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -228,17 +250,21 @@ def private_spans(
     """
     plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = numbered(with_patterns(plain).drop("text"), "private-found")
-    apart = F.filter(
-        "_tokens",
-        lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
-    )
     marked = F.concat(
         F.transform("_base", lambda s: F.struct(s.alias("span"), F.lit(True).alias("seed"))),
-        F.transform(apart, lambda s: F.struct(s.alias("span"), F.lit(False).alias("seed"))),
+        F.transform("_tokens", lambda s: F.struct(s.alias("span"), F.lit(False).alias("seed"))),
     )
+    # A token is dropped if the last match before it or the first one after it overlaps it.
+    # Both look backwards, the second one in reverse order, as Spark works a frame that grows ahead out anew for each row.
+    text_rows = Window.partitionBy(ROW)
+    reached = F.max(F.when(F.col("seed"), F.col("span.end"))).over(text_rows.orderBy("span.start").rangeBetween(Window.unboundedPreceding, 0))
+    ahead = F.min(F.when(F.col("seed"), F.col("span.start"))).over(text_rows.orderBy(F.desc("span.start")).rangeBetween(Window.unboundedPreceding, 0))
     mentions = (
         found.select(ROW, F.explode(marked).alias("m"))
-        .select(ROW, "m.span", "m.seed", F.explode(contexts_of(F.col("m.span.before"))).alias("c"))
+        .select(ROW, "m.span", "m.seed")
+        .select("*", reached.alias("reached"), ahead.alias("ahead"))
+        .where("seed or (coalesce(reached, 0) <= span.start and coalesce(ahead, span.end) >= span.end)")
+        .select(ROW, "span", "seed", F.explode(contexts_of(F.col("span.before"))).alias("c"))
         .select(ROW, "span", "seed", "c.*", F.lower("span.value").alias("value"))
     )
     mentions = stored(mentions, "private-mentions")
