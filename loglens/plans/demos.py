@@ -64,19 +64,12 @@ def products_by_price_then_amount(spark: SparkSession, tables_dir: str) -> DataF
 def zip_rows_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The i-th member line paired with the i-th viewing line, in (file, line_no) order.
 
-    The two files differ in length, so the longer side's extra lines pair
-    with nulls instead of being dropped.
+    Past the end of the shorter input its line is null; no line is dropped.
     """
     left = read_table(spark, tables_dir, "members").select("file", "line_no", "line")
     right = read_table(spark, tables_dir, "watch_log").select("file", "line_no", "line")
     order = [F.col("file").asc(), F.col("line_no").asc()]
     zipped = zip_rows(left, right, order, order, strict=False)
     return zipped.select(
-        "pos",
-        F.col("left_file").alias("member_file"),
-        F.col("left_line_no").alias("member_line_no"),
-        F.col("left_line").alias("member_line"),
-        F.col("right_file").alias("viewing_file"),
-        F.col("right_line_no").alias("viewing_line_no"),
-        F.col("right_line").alias("viewing_line"),
+        F.col("pos").alias("position"), F.col("left_line").alias("member_line"), F.col("right_line").alias("viewing_line")
     )

@@ -21,11 +21,9 @@ SELECT row_number() OVER (ORDER BY p_retailprice DESC NULLS LAST, p_size ASC NUL
 FROM part"""
 
 ZIP_ROWS_BY_POSITION_SQL = """
-WITH l AS (SELECT row_number() OVER (ORDER BY file COLLATE "C", line_no) AS pos, file, line_no, line FROM members),
-     r AS (SELECT row_number() OVER (ORDER BY file COLLATE "C", line_no) AS pos, file, line_no, line FROM watch_log)
-SELECT coalesce(l.pos, r.pos) AS pos, l.file AS member_file, l.line_no AS member_line_no, l.line AS member_line,
-       r.file AS viewing_file, r.line_no AS viewing_line_no, r.line AS viewing_line
-FROM l FULL JOIN r ON l.pos = r.pos"""
+WITH l AS (SELECT row_number() OVER (ORDER BY file COLLATE "C", line_no) AS position, line FROM members),
+     r AS (SELECT row_number() OVER (ORDER BY file COLLATE "C", line_no) AS position, line FROM watch_log)
+SELECT position, l.line AS member_line, r.line AS viewing_line FROM l FULL JOIN r USING (position)"""
 
 PER_PARTITION_TRANSFORM_SQL = r"""
 SELECT DISTINCT ON (file, line_no) file, line_no,

@@ -121,7 +121,8 @@ def retention_curve(spark: SparkSession, tables_dir: str, max_days: int = 7) ->
     equi-joined to the (name, day) logins, so the join emits only matching
     pairs rather than every login day of the name.
     """
-    daily = _daily(spark, tables_dir, ["role_name"], once=False)
+    # Three parts of the curve read these rows, one per name and day.
+    daily = durable(_daily(spark, tables_dir, ["role_name"], once=False))
     cohort = daily.where(F.col("registrations") > 0).select("role_name", F.col("day").alias("cohort_day"))
     logins = daily.where(F.col("logged_in")).select("role_name", F.col("day").alias("target_day"))
     targets = cohort.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_days)))).withColumn(

@@ -41,6 +41,7 @@ from loglens.sources.logs import (
     load,
     parse_access_hits,
     parse_ip_rules,
+    well_formed,
 )
 from loglens.session import durable, new_output_folder
 from loglens.sources.raw import once_per_line, read_table
@@ -55,21 +56,24 @@ UNKNOWN = "unknown"
 
 def well_formed_rules(rule_lines: DataFrame) -> DataFrame:
     """Distinct well-formed rules ``(lo, hi, province, city)``, overlaps kept."""
-    parsed = parse_ip_rules(rule_lines)
-    return parsed.where(F.col("reason").isNull()).select(*RULE_KEY).distinct()
+    return well_formed(parse_ip_rules(rule_lines)).select(*RULE_KEY).distinct()
 
 
 def accepted_rules(rule_lines: DataFrame) -> DataFrame:
     """Disjoint rules: well-formed rules that overlap no other rule."""
-    parsed = parse_ip_rules(rule_lines).where(F.col("reason").isNull()).select(*RULE_KEY)
-    flags = flag_overlaps(parsed, ["province", "city"])
+    return disjoint_rules(well_formed(parse_ip_rules(rule_lines)).select(*RULE_KEY))
+
+
+def disjoint_rules(rules: DataFrame) -> DataFrame:
+    """Those of ``rules`` that overlap no other rule, each once."""
+    flags = flag_overlaps(rules, ["province", "city"])
     return flags.where(~F.col("overlaps")).select(*RULE_KEY)
 
 
 def load_rules(rule_lines: DataFrame) -> Loaded:
     """Accepted rules as typed rows; the quarantine adds lines of overlapping rules."""
     parsed = parse_ip_rules(rule_lines)
-    flags = flag_overlaps(parsed.where(F.col("reason").isNull()).select(*RULE_KEY), ["province", "city"])
+    flags = flag_overlaps(well_formed(parsed).select(*RULE_KEY), ["province", "city"])
     flagged = parsed.join(flags, RULE_KEY, "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("overlaps"), F.lit("overlap")))
     )
@@ -81,21 +85,14 @@ def valid_hits(hit_lines: DataFrame, columns: list[str], once: bool = True) -> D
     return kept(parse_access_hits(hit_lines), columns, once)
 
 
-def rule_bucket_bound(rule_lines: DataFrame) -> int:
-    """Upper bound on bucketed rows of any subset of the well-formed rules (one scan, no shuffle)."""
-    parsed = parse_ip_rules(rule_lines)
-    return bucket_rows(parsed.where(F.col("reason").isNull()))
-
-
 def locate(facts: DataFrame, rule_lines: DataFrame, point: str = "ip_num") -> DataFrame:
     """Add ``province`` and ``city`` of the covering accepted rule, else ``unknown``.
 
-    The broadcast size of the accepted rules is bounded by that of the
-    well-formed rules (a superset), which one aggregation over the rule
-    file gives without deriving the accepted set twice.
+    The rule file is parsed once.  The broadcast size of the accepted rules
+    is bounded by that of the well-formed rules, a superset.
     """
-    bound = rule_bucket_bound(rule_lines)
-    return range_lookup(facts, accepted_rules(rule_lines), point, ["province", "city"], UNKNOWN, row_bound=bound)
+    rules = durable(well_formed_rules(rule_lines))
+    return range_lookup(facts, disjoint_rules(rules), point, ["province", "city"], UNKNOWN, row_bound=bucket_rows(rules))
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -166,8 +163,9 @@ def hit_province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hits_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner range join of valid hits to every well-formed covering rule."""
-    hits, rules = _tables(spark, tables_dir)
-    joined = range_join(valid_hits(hits, ["ip_num"]), well_formed_rules(rules), "ip_num", row_bound=rule_bucket_bound(rules))
+    hits, rule_lines = _tables(spark, tables_dir)
+    rules = durable(well_formed_rules(rule_lines))
+    joined = range_join(valid_hits(hits, ["ip_num"]), rules, "ip_num", row_bound=bucket_rows(rules))
     return joined.select("file", "line_no", "ip_num", "lo", "hi", "province", "city")
 
 

@@ -46,7 +46,7 @@ hits AS (
   SELECT DISTINCT ON (file, line_no) file, line_no,
          CASE WHEN regexp_full_match(substr(f[1], 1, 14), '[0-9]{14}')
               THEN try_strptime(substr(f[1], 1, 14), '%Y%m%d%H%M%S') END AS hit_time,
-         ip, f[3] AS host, f[5] AS agent, f[6] AS referrer,
+         ip, f[3] AS host, f[4] AS page, f[5] AS agent, f[6] AS referrer,
          CAST(o[1] AS BIGINT) * 16777216 + CAST(o[2] AS BIGINT) * 65536
            + CAST(o[3] AS BIGINT) * 256 + CAST(o[4] AS BIGINT) AS ip_num
   FROM hit_parts

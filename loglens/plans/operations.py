@@ -46,23 +46,15 @@ def daily_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).groupBy("day").agg(*[F.sum(f).cast("bigint").alias(f) for f in FIGURES])
 
 
-def newest_figures(history: DataFrame) -> DataFrame:
-    """The last written row of each day of the report table."""
-    row = F.max_by(F.struct(*FIGURES), "written_at").alias("row")
-    return history.groupBy("day").agg(row).select("day", "row.*")
-
-
 def daily_business_report(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Key figures of the access, purchase, game, ad and visit logs per landing day.
 
-    Rows are appended to report table ``daily_business`` with the time of
-    the run in ``written_at``.  A day that is run again gets a new row that
-    replaces the old one for readers of ``newest_figures``; nothing is
-    deleted, so a failing run leaves the report as it was.
+    They go to report table ``daily_business``, where the row of a day that
+    is run again replaces the old one.
     """
     figures = durable(daily_figures(spark, tables_dir))
-    types = ", ".join(["day DATE", *[f"{f} BIGINT" for f in FIGURES], "written_at TIMESTAMP"])
-    report_target(spark, target).append(figures.withColumn("written_at", F.current_timestamp()), "daily_business", types)
+    types = ", ".join(["day DATE", *[f"{f} BIGINT" for f in FIGURES]])
+    report_target(spark, target).replace(figures, "daily_business", "day", types)
     return figures
 
 

@@ -100,15 +100,15 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_purchases(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
-    """Purchases tagged with each product label, sorted, appended to ``order_4``."""
-    rows = labelled_rows(spark, tables_dir).orderBy("user_id", "product", "label")
-    return publish(
-        rows,
-        "order_4",
-        ["id", "pro", "lable"],
-        _target(spark, target),
-        "id VARCHAR(255), pro VARCHAR(255), lable VARCHAR(255)",
-    )
+    """Purchases tagged with each product label, sorted, appended to ``order_4``.
+
+    There are more of these rows than purchases, so they go straight to the
+    table.  The returned rows are worked out anew if they are used.
+    """
+    rows = labelled_rows(spark, tables_dir)
+    types = "id VARCHAR(255), pro VARCHAR(255), lable VARCHAR(255)"
+    _target(spark, target).append(rows.toDF("id", "pro", "lable"), "order_4", types)
+    return rows.orderBy("user_id", "product", "label")
 
 
 def buyers_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from loglens.sources.sinks import write_tuple_lines
 
 def line_words(line: Column) -> Column:
     """The words of one line (see module notes)."""
-    trimmed = F.regexp_replace(line, " +\\z", "")
+    trimmed = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -32,8 +32,9 @@ def line_words(line: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines of a text; one final line break is not a line of its own."""
-    body = F.regexp_replace(text, "(?:\\r\\n|\\r|\\n)\\z", "")
-    return F.split(body, "\\r\\n|\\r|\\n", -1)
+    breaks = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    lines = F.split(breaks, "\n", -1)
+    return F.when(F.endswith(breaks, F.lit("\n")), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
 
 
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:

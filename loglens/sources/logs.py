@@ -77,6 +77,17 @@ class Loaded:
         return written.where(F.col("part") == "rows").select(*self.columns)
 
 
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The lines without a ``reason`` to reject them.
+
+    The filter also names the partition, which Spark only knows while it
+    runs.  This keeps Spark from moving the filter below the parser, where
+    it would parse each line a second time.
+    """
+    staged = parsed.withColumn("_part", F.spark_partition_id())
+    return staged.where(F.col("reason").isNull() & (F.col("_part") >= 0)).drop("_part")
+
+
 def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame:
     """Kept lines with ``columns`` (plus ``file``, ``line_no``), once per line.
 
@@ -87,9 +98,9 @@ def kept(parsed: DataFrame, columns: list[str], dedup: bool = True) -> DataFrame
     distinct count; this saves the shuffle.
     """
     cols = list(dict.fromkeys(["file", "line_no", *columns]))
-    selected = parsed.select(*cols, F.col("reason").isNull().alias("_kept"))
-    once = once_per_line(selected) if dedup else selected
-    return once.where("_kept").drop("_kept")
+    if not dedup:
+        return well_formed(parsed).select(*cols)
+    return once_per_line(parsed.select(*cols, F.col("reason").isNull().alias("_kept"))).where("_kept").drop("_kept")
 
 
 def load_delimited(

@@ -14,7 +14,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import durable
+from loglens.session import durable, path_exists
+
+
+#: How a prepared statement takes values of a column type, with the type's SQL code.
+SQL_SETTERS = {"bigint": ("setLong", -5), "int": ("setInt", 4), "double": ("setDouble", 8), "date": ("setDate", 91), "string": ("setString", 12)}
+
+
+def _without(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows of ``old`` whose ``key``, null included, has no row in ``new``."""
+    keys = new.select(F.col(key).alias("_key")).distinct()
+    return old.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
 
 
 @dataclass
@@ -34,6 +44,48 @@ class JdbcTarget:
             writer = writer.option("numPartitions", str(self.num_partitions))
         writer.jdbc(self.url, table, properties=dict(self.properties))
 
+    def replace(self, df: DataFrame, table: str, key: str, column_types: str | None = None) -> None:
+        """Put ``df`` in place of the rows of ``table`` with the same ``key``, in one transaction.
+
+        For reports of a few rows: all of them pass through one connection.
+        """
+        self.append(df.limit(0), table, column_types)
+        jvm = df.sparkSession.sparkContext._jvm
+        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        options = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            options.setProperty(name, value)
+        rows, kinds = df.collect(), dict(df.dtypes)
+
+        def run(sql: str, *values: tuple[str, object]) -> None:
+            statement = connection.prepareStatement(sql)
+            for at, (column, value) in enumerate(values, 1):
+                setter, code = SQL_SETTERS[kinds[column]]
+                if value is None:
+                    statement.setNull(at, code)
+                else:
+                    getattr(statement, setter)(at, jvm.java.sql.Date.valueOf(str(value)) if setter == "setDate" else value)
+            statement.executeUpdate()
+            statement.close()
+
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, options)
+        try:
+            connection.setAutoCommit(False)
+            for value in {row[key] for row in rows}:
+                if value is None:
+                    run(f"DELETE FROM {table} WHERE {quote(key)} IS NULL")
+                else:
+                    run(f"DELETE FROM {table} WHERE {quote(key)} = ?", (key, value))
+            columns, marks = ", ".join(map(quote, df.columns)), ", ".join("?" * len(df.columns))
+            for row in rows:
+                run(f"INSERT INTO {table} ({columns}) VALUES ({marks})", *row.asDict().items())
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
 
 @dataclass
 class FolderTarget:
@@ -44,6 +96,28 @@ class FolderTarget:
     def append(self, df: DataFrame, table: str, column_types: str | None = None) -> None:
         df.write.mode("append").parquet(f"{self.root.rstrip('/')}/{table}")
 
+    def replace(self, df: DataFrame, table: str, key: str, column_types: str | None = None) -> None:
+        """Put ``df`` in place of the rows of ``table`` with the same ``key``.
+
+        Writes a new version of the table, ``version=<n>``, so that a run
+        that fails leaves the table as it was; ``read`` gives the newest.
+        Nothing is deleted, older versions included.
+        """
+        version, old = self._newest(df.sparkSession, table)
+        rows = df if old is None else df.unionByName(_without(old, df, key))
+        rows.write.parquet(f"{self.root.rstrip('/')}/{table}/version={version + 1}")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The newest version of a table that ``replace`` keeps."""
+        return self._newest(spark, table)[1]
+
+    def _newest(self, spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+        path = f"{self.root.rstrip('/')}/{table}"
+        version = 0
+        while path_exists(spark, f"{path}/version={version + 1}/_SUCCESS"):
+            version += 1
+        return version, spark.read.parquet(f"{path}/version={version}") if version else None
+
 
 def target_from_conf(spark: SparkSession) -> JdbcTarget | FolderTarget | None:
     """The report target named in the session conf, if any.
