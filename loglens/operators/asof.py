@@ -1,4 +1,4 @@
-"""As-of join: for each row, the latest event of the same key that is not later."""
+"""Looking back in time: the latest event before a row, and the row before it, of the same key."""
 
 from __future__ import annotations
 
@@ -32,3 +32,24 @@ def last_event(facts: DataFrame, events: DataFrame, key: str, time: str, at: str
     hours = hours.select(F.col(key).alias("_key"), F.col("_hour").alias("_of"), F.max("_event").over(earlier).alias("_before"))
     same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_hour").eqNullSafe(F.col("_of"))
     return met.join(hours, same, "left").select("_fact.*", F.coalesce("_same_hour", "_before").alias(into))
+
+
+def with_previous(rows: DataFrame, key: str, order: list[str], values: list[str], into: str = "previous") -> DataFrame:
+    """``rows`` with the struct ``into`` of ``values`` of the row before it with equal ``key``; null for the first.
+
+    ``order`` starts with a time and must tell the rows of a key apart.
+    ``rows`` is read twice, so store it first if it is costly.
+
+    Rows meet in windows of one key and hour.  The first row of an hour
+    takes the last one of the hours before from a summary of one row per
+    key and hour, so that a key with a large share of all rows is spread
+    over many tasks.
+    """
+    hourly = rows.withColumn("_hour", full_hour(F.col(order[0])))
+    value = F.struct(*values)
+    inside = hourly.withColumn("_same_hour", F.lag(value).over(Window.partitionBy(key, "_hour").orderBy(*order)))
+    hours = hourly.groupBy(key, "_hour").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy("_hour"))
+    hours = hours.select(F.col(key).alias("_key"), F.col("_hour").alias("_of"), before.alias("_before"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hour") == F.col("_of"))
+    return inside.join(hours, same, "left").select(*rows.columns, F.coalesce("_same_hour", "_before").alias(into))

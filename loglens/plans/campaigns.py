@@ -1,14 +1,14 @@
-"""Jobs that bring sales, web traffic and play together: attribution, totals, alerts and a funnel."""
+"""Jobs that bring sales, web traffic and play together: attribution, totals, alerts, stolen accounts and a funnel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import file_day, full_hour
-from loglens.operators.asof import last_event
+from loglens.operators.asof import last_event, with_previous
 from loglens.plans.game import LOGIN, PURCHASE, REGISTRATION, game_events
-from loglens.plans.geo import locate, valid_hits
+from loglens.plans.geo import locate, valid_hits, with_coordinates
 from loglens.plans.orders import orders
 from loglens.session import durable
 from loglens.sources.logs import kept, parse_timed_purchases
@@ -43,6 +43,38 @@ def purchase_last_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+EARTH_RADIUS_KM = 6371
+
+
+def distance_km(longitude: Column, latitude: Column, other_longitude: Column, other_latitude: Column) -> Column:
+    """Great-circle distance between two places given in degrees."""
+    east, north = F.radians(other_longitude - longitude), F.radians(other_latitude - latitude)
+    half = F.sin(north / 2) ** 2 + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * F.sin(east / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def impossible_travel_orders(spark: SparkSession, tables_dir: str, least_km: int = 100, km_per_hour: int = 1000) -> DataFrame:
+    """Orders too far from the same user's order before them for the time in between, a sign of stolen accounts.
+
+    Orders from addresses without a known place are passed over.
+    """
+    bought = timed_orders(spark, tables_dir, ["order_time", "user_id", "ip_num"])
+    placed = durable(with_coordinates(bought, read_table(spark, tables_dir, "ip_ranges")))
+    pairs = with_previous(placed, "user_id", ["order_time", "file", "line_no"], ["order_time", "longitude", "latitude"])
+    here, before = [F.col(c) for c in ("longitude", "latitude")], [F.col(f"previous.{c}") for c in ("longitude", "latitude")]
+    # An interval between wall-clock times has no daylight saving.
+    seconds = (F.col("order_time") - F.col("previous.order_time")).cast("interval second").cast("bigint")
+    found = pairs.where("previous is not null").withColumn("km", distance_km(*here, *before))
+    return found.where((F.col("km") > least_km) & (F.col("km") > km_per_hour * seconds / 3600)).select(
+        "file",
+        "line_no",
+        "user_id",
+        F.col("order_time").alias("ordered_at"),
+        F.col("previous.order_time").alias("previous_at"),
+        "km",
+    )
+
+
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, buyers and revenue of all shops by day, province and category, with every subtotal.
 

@@ -31,6 +31,32 @@ ranked AS (
 )
 SELECT file, line_no, ordered_at, price, hit_time, host, page, referrer FROM ranked WHERE place = 1"""
 
+DEGREES = r"'[-+]?[0-9]+(\.[0-9]+)?'"
+
+IMPOSSIBLE_TRAVEL_ORDERS_SQL = f"""WITH {RULES_CTE}, {TIMED_CTE},
+places AS (
+  SELECT TRY_CAST(f[3] AS BIGINT) AS lo, TRY_CAST(f[4] AS BIGINT) AS hi, f[7] AS province, f[8] AS city,
+         CASE WHEN regexp_full_match(f[14], {DEGREES}) AND abs(TRY_CAST(f[14] AS DOUBLE)) <= 180 THEN TRY_CAST(f[14] AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(f[15], {DEGREES}) AND abs(TRY_CAST(f[15] AS DOUBLE)) <= 90 THEN TRY_CAST(f[15] AS DOUBLE) END AS lat
+  FROM rule_fields WHERE len(f) >= 8
+),
+placed AS (
+  SELECT lo, hi, min(lon) AS lon, min(lat) AS lat FROM accepted JOIN places USING (lo, hi, province, city) GROUP BY lo, hi
+  HAVING count(*) = count(lon) AND count(*) = count(lat) AND min(lon) = max(lon) AND min(lat) = max(lat)
+),
+bought AS (SELECT t.*, lon, lat FROM timed t JOIN placed p ON t.ip_num BETWEEN p.lo AND p.hi),
+pairs AS (
+  SELECT *, lag(ordered_at) OVER w AS previous_at, lag(lon) OVER w AS lon0, lag(lat) OVER w AS lat0
+  FROM bought WINDOW w AS (PARTITION BY user_id ORDER BY ordered_at, file COLLATE "C", line_no)
+),
+distances AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1.0, sin(radians(lat - lat0) / 2) ^ 2
+           + cos(radians(lat)) * cos(radians(lat0)) * sin(radians(lon - lon0) / 2) ^ 2))) AS km
+  FROM pairs WHERE previous_at IS NOT NULL
+)
+SELECT file, line_no, user_id, ordered_at, previous_at, km FROM distances
+WHERE km > 100 AND km > 1000 * date_diff('second', previous_at, ordered_at) / 3600"""
+
 SALES_CUBE_SQL = f"""WITH {RULES_CTE}, {ORDERS_CTE}, {TIMED_CTE},
 sold AS (
   SELECT {FILE_DAY} AS day, province, category, user_id, price FROM located_orders
@@ -68,3 +94,7 @@ reached AS (
 grid AS (SELECT DISTINCT cohort_day, CAST(s.stage AS INT) AS stage FROM reached, range(1, 5) AS s(stage)),
 counted AS (SELECT g.cohort_day, g.stage, count(r.stage) AS players FROM grid g LEFT JOIN reached r ON r.cohort_day = g.cohort_day AND r.stage = g.stage GROUP BY ALL)
 SELECT cohort_day, stage, players, players / first_value(players) OVER (PARTITION BY cohort_day ORDER BY stage) AS share FROM counted"""
+
+DOUBLE_ORDERS_SQL = f"""WITH {TIMED_CTE}
+SELECT ordered_at, user_id, ip_num, category, product, price, count(*) AS lines, (count(*) - 1) * price AS excess
+FROM timed GROUP BY ordered_at, user_id, ip_num, category, product, price HAVING count(*) > 1"""

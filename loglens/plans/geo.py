@@ -95,6 +95,21 @@ def locate(facts: DataFrame, rule_lines: DataFrame, point: str = "ip_num") -> Da
     return range_lookup(facts, disjoint_rules(rules), point, ["province", "city"], UNKNOWN, row_bound=bucket_rows(rules))
 
 
+def with_coordinates(facts: DataFrame, rule_lines: DataFrame, point: str = "ip_num") -> DataFrame:
+    """``facts`` whose address has a place, with its ``longitude`` and ``latitude`` in degrees.
+
+    The place is that of the covering accepted rule.  A rule whose lines
+    lack a coordinate or name different ones has no place.
+    """
+    rules = durable(well_formed(parse_ip_rules(rule_lines)).select(*RULE_KEY, "longitude", "latitude").distinct())
+    places = rules.groupBy(*RULE_KEY).agg(
+        F.count(F.lit(1)).alias("_places"), F.first("longitude").alias("longitude"), F.first("latitude").alias("latitude")
+    )
+    places = places.where((F.col("_places") == 1) & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    known = disjoint_rules(rules.select(*RULE_KEY)).join(places, RULE_KEY).select("lo", "hi", "longitude", "latitude")
+    return range_join(facts, known, point, row_bound=bucket_rows(rules)).drop("lo", "hi")
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "access_hits"), read_table(spark, tables_dir, "ip_ranges")
 

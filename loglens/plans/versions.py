@@ -1,4 +1,4 @@
-"""App-launch jobs: version spans, version changes, adoption and a latest-version table.
+"""App-launch jobs: version spans, version changes, adoption, a latest-version table and a history.
 
 Launch lines are ``day,user,app,channel,city,vX.Y`` with a numeric
 version (``v1.10`` is 1.1, ``v2`` is 2.0, ``v1.2.3`` is rejected), once
@@ -9,6 +9,7 @@ per ``(file, line_no)``.  The log has no time of day, so line order
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,30 +106,38 @@ def merge_lines(latest: DataFrame, rows: DataFrame) -> DataFrame:
     return last.select("user_name", "app", "_l.*", "_at.*")
 
 
-def merge_latest_versions(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
-    """Merge every day of ``rows`` that has new lines into the table under ``state_dir``.
+def merge_new_days(
+    spark: SparkSession, rows: DataFrame, state_dir: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge every day of ``rows`` that has new lines into the table of ``schema`` under ``state_dir``.
 
-    The merge log notes each merged day with its number of lines; a day is
-    merged again when that number has grown.  All days due are merged in
-    one go into a new snapshot, and logging them is the last step, so a
-    stopped run leaves the table as it was and the next one does the same
-    days.  Returns the newest snapshot; older ones may be deleted.
+    ``merge`` takes the table and the lines of those days and returns the
+    new table.  The merge log notes each merged day with its number of
+    lines; a day is merged again when that number has grown.  All days due
+    are merged in one go into a new snapshot, and logging them is the last
+    step, so a stopped run leaves the table as it was and the next one does
+    the same days.  Returns the newest snapshot; older ones may be deleted.
     """
     root = state_dir.rstrip("/")
     log_path = f"{root}/merged_days"
     log = spark.read.parquet(log_path) if path_exists(spark, log_path) else spark.createDataFrame([], MERGE_LOG_SCHEMA)
     newest = log.agg(F.max("seq"), F.max_by("snapshot", "seq")).first()
-    latest = spark.read.parquet(f"{root}/{newest[1]}") if newest[1] else spark.createDataFrame([], LATEST_SCHEMA)
+    table = spark.read.parquet(f"{root}/{newest[1]}") if newest[1] else spark.createDataFrame([], schema)
     merged = log.groupBy("day").agg(F.max("lines").alias("known"))
     found = rows.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
     due = durable(found.join(merged, "day", "left").where(F.col("lines") > F.coalesce("known", F.lit(0))).select("day", "lines"))
     if not due.isEmpty():
         snapshot = f"snapshots/{uuid.uuid4().hex}"
-        merge_lines(latest, rows.join(due.select("day"), "day", "left_semi")).write.parquet(f"{root}/{snapshot}")
-        latest = spark.read.parquet(f"{root}/{snapshot}")
+        merge(table, rows.join(due.select("day"), "day", "left_semi")).write.parquet(f"{root}/{snapshot}")
+        table = spark.read.parquet(f"{root}/{snapshot}")
         done = due.select(F.lit((newest[0] or 0) + 1).alias("seq"), F.lit(snapshot).alias("snapshot"), "day", "lines")
         done.write.mode("append").parquet(log_path)
-    return latest.select(*LATEST_COLUMNS)
+    return table
+
+
+def merge_latest_versions(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
+    """Merge new days of ``rows`` into the latest-version table under ``state_dir`` and return it."""
+    return merge_new_days(spark, rows, state_dir, LATEST_SCHEMA, merge_lines).select(*LATEST_COLUMNS)
 
 
 def latest_app_versions_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -141,3 +150,35 @@ def latest_app_versions_merge(spark: SparkSession, tables_dir: str, state_dir: s
     rows = _launches(spark, tables_dir, columns, once=False)
     folder = state_dir or state_folder(spark, f"latest-app-versions-{uuid.uuid4().hex}")
     return merge_latest_versions(spark, rows, folder)
+
+
+# --- version history -----------------------------------------------------------
+
+DAILY_SCHEMA = "user_name string, app string, day string, version double, file string, line_no bigint"
+
+
+def merge_daily_versions(daily: DataFrame, rows: DataFrame) -> DataFrame:
+    """``daily`` with launch ``rows`` merged in: each user's last version of each app on each day."""
+    last = daily.unionByName(rows).groupBy("user_name", "app", "day").agg(
+        F.max_by("version", F.struct("file", "line_no")).alias("version"), F.max(F.struct("file", "line_no")).alias("_at")
+    )
+    return last.select("user_name", "app", "day", "version", "_at.*")
+
+
+def validity_periods(daily: DataFrame) -> DataFrame:
+    """Unbroken runs of days with the same version; ``valid_to`` is the next run's first day, null for the latest."""
+    by_day = Window.partitionBy("user_name", "app").orderBy("day")
+    starts = daily.withColumn("_before", F.lag("version").over(by_day)).where(~F.col("_before").eqNullSafe(F.col("version")))
+    return starts.select("user_name", "app", "version", F.col("day").alias("valid_from"), F.lead("day").over(by_day).alias("valid_to"))
+
+
+def app_version_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Which version of each app a user had on any day, to trace crash reports to versions.
+
+    The table under ``state_dir`` (by default a new folder under the
+    session's checkpoint root) keeps one row per user, app and day, so that
+    lines that arrive late can still split or join earlier periods.
+    """
+    rows = _launches(spark, tables_dir, ["day", "user_name", "app", "version"], once=False)
+    folder = state_dir or state_folder(spark, f"app-version-history-{uuid.uuid4().hex}")
+    return validity_periods(merge_new_days(spark, rows, folder, DAILY_SCHEMA, merge_daily_versions))

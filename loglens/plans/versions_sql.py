@@ -50,3 +50,9 @@ SELECT user_name, app, arg_max(channel, (day, file, line_no)) AS channel,
        arg_max(version, (day, file, line_no)) AS version,
        arg_max(day, (day, file, line_no)) AS last_day
 FROM launches GROUP BY user_name, app"""
+
+APP_VERSION_HISTORY_SQL = f"""WITH {LAUNCHES_CTE},
+daily AS (SELECT user_name, app, day, arg_max(version, (file, line_no)) AS version FROM launches GROUP BY ALL),
+marked AS (SELECT *, lag(version) OVER (PARTITION BY user_name, app ORDER BY day COLLATE "C") AS before FROM daily)
+SELECT user_name, app, version, day AS valid_from, lead(day) OVER (PARTITION BY user_name, app ORDER BY day COLLATE "C") AS valid_to
+FROM marked WHERE before IS DISTINCT FROM version"""

@@ -174,13 +174,22 @@ def _pick(f: DataFrame, keep: list[str], picks: dict[str, int]) -> DataFrame:
 IP_RULE_COLUMNS = ["file", "line_no", "lo", "hi", "province", "city"]
 
 
+def _degrees(text: Column, most: int) -> Column:
+    """A decimal number from ``-most`` to ``most``, else null."""
+    number = F.when(text.rlike("\\A[-+]?[0-9]+(\\.[0-9]+)?\\z"), text.try_cast("double"))
+    return F.when(F.abs(number) <= most, number)
+
+
 def parse_ip_rules(raw: DataFrame) -> DataFrame:
-    """Pipe-separated IP rules: 2 ``lo`` and 3 ``hi`` (inclusive), 6 province, 7 city."""
+    """Pipe-separated IP rules: 2 ``lo`` and 3 ``hi`` (inclusive), 6 province, 7 city, 13 longitude, 14 latitude.
+
+    A coordinate that is missing or impossible is null and rejects no rule.
+    """
     keep = ["file", "line_no"]
     picked = _pick(
         _fields(raw, strip_trailing_cr(F.col("line")), "|", keep),
         keep,
-        {"_lo": 2, "_hi": 3, "province": 6, "city": 7},
+        {"_lo": 2, "_hi": 3, "province": 6, "city": 7, "_longitude": 13, "_latitude": 14},
     )
     typed = picked.select(
         *keep,
@@ -190,13 +199,15 @@ def parse_ip_rules(raw: DataFrame) -> DataFrame:
         (is_ascii_digits(F.col("_lo")) & is_ascii_digits(F.col("_hi"))).alias("_digits"),
         digits_to_long(F.col("_lo"), MAX_IPV4).alias("lo"),
         digits_to_long(F.col("_hi"), MAX_IPV4).alias("hi"),
+        _degrees(F.col("_longitude"), 180).alias("longitude"),
+        _degrees(F.col("_latitude"), 90).alias("latitude"),
     )
     reason = _first_reason(
         (F.col("_n") >= 8, "field_count"),
         (F.col("_digits"), "bound_not_number"),
         (F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")), "bound_range"),
     )
-    return typed.select(*keep, "lo", "hi", "province", "city", reason.alias("reason"))
+    return typed.select(*keep, "lo", "hi", "province", "city", "longitude", "latitude", reason.alias("reason"))
 
 
 # --- access log ------------------------------------------------------------

@@ -2,11 +2,11 @@
 
 Landed rows are read as a file stream.  Each job parses them with the
 same column expressions as the batch loaders, drops repeated landings of
-a ``(file, line_no)`` in the state store, aggregates, and after every
-micro-batch writes the complete current result as a new version of the
-result table.  Progress (offsets and state) lives in a checkpoint folder,
-so a restarted job resumes where it stopped; a replayed micro-batch
-rewrites the same version, so nothing is counted twice.
+a ``(file, line_no)`` in the state store, and after every micro-batch adds
+the sums of its new lines to a table of totals.  Progress (offsets and
+state) lives in a checkpoint folder, so a restarted job resumes where it
+stopped; a replayed micro-batch finds its sums written, so nothing is
+counted twice.
 
 There is no watermark, so a line counts however late it lands; the keys of
 counted lines stay in the state store, on disk.
@@ -14,6 +14,7 @@ counted lines stay in the state store, on disk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.session import is_folder, path_exists, state_folder
+from loglens.session import is_folder, state_folder
 
-RESULT_VERSION = "version"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -60,11 +60,12 @@ def once_per_line_stream(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["file", "line_no"])
 
 
-def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest complete version of a result table."""
-    versions = spark.read.parquet(result_dir)
-    newest = versions.agg(F.max(RESULT_VERSION)).first()[0]
-    return versions.where(F.col(RESULT_VERSION) == newest).drop(RESULT_VERSION)
+def complete_batches(spark: SparkSession, totals_dir: str) -> dict[str, str]:
+    """The folder of totals of every micro-batch that was written in full."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{totals_dir}/batch=*/attempt=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [status.getPath().getParent() for status in found]
+    return {folder.getParent().getName(): folder.toString() for folder in folders}
 
 
 def run_to_completion(
@@ -72,44 +73,47 @@ def run_to_completion(
     spec: StreamSpec,
     schema: StructType,
     build: Callable[[DataFrame], DataFrame],
+    keys: list[str],
 ) -> DataFrame:
-    """Process every file landed so far, then return the current result.
+    """Process every file landed so far, then return the current totals per ``keys``.
 
-    ``build`` turns the stream of landed rows into a streaming aggregate.
-    Each micro-batch writes that aggregate in full as version
-    ``batch_id`` of the result table under ``spec.state_dir``.
+    ``build`` turns the stream of landed rows into rows of ``keys`` and
+    numbers, each line once.  Each micro-batch adds the sums of its own new
+    lines to the table of totals under ``spec.state_dir``, so its work does
+    not grow with what was counted before.  A total is the sum over all
+    batches.  A batch that is run again after a failure is not added twice.
     """
-    result_dir = f"{spec.state_dir.rstrip('/')}/result"
+    totals_dir = f"{spec.state_dir.rstrip('/')}/totals"
+    rows = build(landed_rows(spark, spec, schema))
+    numbers = [c for c in rows.columns if c not in keys]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(RESULT_VERSION, F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{result_dir}/{RESULT_VERSION}={batch_id}"
-        )
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in numbers])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if f"batch={batch_id}" not in complete_batches(spark, totals_dir):
+            summed(batch).write.parquet(f"{totals_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    aggregate = build(landed_rows(spark, spec, schema))
     previous = spark.conf.get(STATE_STORE_CONF)
     spark.conf.set(STATE_STORE_CONF, spec.state_store)
     try:
         query = (
-            aggregate.writeStream.outputMode("complete")
+            rows.writeStream.outputMode("append")
             .option("checkpointLocation", f"{spec.state_dir.rstrip('/')}/progress")
-            .foreachBatch(publish)
+            .foreachBatch(add)
             .trigger(availableNow=True)
             .start()
         )
     finally:
         spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
-    if not path_exists(spark, result_dir):
-        # Nothing has landed yet: the result is empty.
-        return spark.createDataFrame([], aggregate.schema)
-    return latest_result(spark, result_dir)
+    result = summed(spark.createDataFrame([], rows.schema))
+    folders = complete_batches(spark, totals_dir).values()
+    return summed(spark.read.schema(result.schema).parquet(*folders)) if folders else result
 
 
 def default_spec(spark: SparkSession, tables_dir: str, table: str, name: str, state_dir: str | None) -> StreamSpec:
     """Stream ``<table>.parquet`` of ``tables_dir``, a file or a folder of files; state in ``state_dir`` or a new folder."""
-    import uuid
-
     state = state_dir or state_folder(spark, f"{name}-{uuid.uuid4().hex}")
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     if is_folder(spark, path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Observation
 
@@ -26,6 +28,7 @@ CASES = [
     (versions.transitions_by_channel, versions_sql.TRANSITIONS_BY_CHANNEL_SQL),
     (versions.app_version_adoption, versions_sql.APP_VERSION_ADOPTION_SQL),
     (versions.latest_app_versions_merge, versions_sql.LATEST_APP_VERSIONS_MERGE_SQL),
+    (versions.app_version_history, versions_sql.APP_VERSION_HISTORY_SQL),
 ]
 
 
@@ -104,3 +107,19 @@ def test_latest_versions_merge_takes_late_lines_and_is_idempotent(spark, scratch
     merged = spark.read.parquet(f"{state}/merged_days").count()
     assert sorted(spark_rows(versions.latest_app_versions_merge(spark, scratch_dir, state))) == both
     assert spark.read.parquet(f"{state}/merged_days").count() == merged
+
+
+def test_version_history_takes_late_days(spark, scratch_dir):
+    """Made-up launches: a day between two others arrives last and splits their period."""
+    state, schema = os.path.join(scratch_dir, "state"), "day string, user_name string, app string, version double, file string, line_no long"
+
+    def periods(*lines):
+        rows = spark.createDataFrame([(day, "ann", "maps", version, file, 1) for day, version, file in lines], schema)
+        merged = versions.merge_new_days(spark, rows, state, versions.DAILY_SCHEMA, versions.merge_daily_versions)
+        return sorted(versions.validity_periods(merged).select("valid_from", "version", "valid_to").collect())
+
+    first = [("20240301", 1.1, "a"), ("20240303", 1.1, "c"), ("20240304", 1.0, "d")]
+    assert periods(*first) == periods(*first) == [("20240301", 1.1, "20240304"), ("20240304", 1.0, None)]
+    assert periods(*first, ("20240302", 2.0, "b")) == [
+        ("20240301", 1.1, "20240302"), ("20240302", 2.0, "20240303"), ("20240303", 1.1, "20240304"), ("20240304", 1.0, None)
+    ]

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (campaigns.purchase_last_hit, campaigns_sql.PURCHASE_LAST_HIT_SQL),
+    (campaigns.impossible_travel_orders, campaigns_sql.IMPOSSIBLE_TRAVEL_ORDERS_SQL),
     (campaigns.sales_cube, campaigns_sql.SALES_CUBE_SQL),
     (campaigns.traffic_alerts, campaigns_sql.TRAFFIC_ALERTS_SQL),
     (campaigns.new_player_funnel, campaigns_sql.NEW_PLAYER_FUNNEL_SQL),

@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.plans import ads, game, geo, orders
+from loglens.plans import ads, campaigns_sql, game, geo, orders
 from loglens.streaming import jobs
 from loglens.streaming.incremental import StreamSpec
-from tests.oracle import spark_rows
+from tests.oracle import assert_same_rows, spark_rows
 
 STREAMS = [
     ("access_hits", jobs.streaming_province_hits, geo.province_hits_report),
@@ -47,6 +47,24 @@ def test_stream_matches_batch_across_restart(spark, sf_small, scratch_dir, table
     assert sorted(spark_rows(result)) == sorted(spark_rows(batch_job(spark, sf_small)))
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_double_orders_match_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(jobs.streaming_double_orders(spark, tables), tables, campaigns_sql.DOUBLE_ORDERS_SQL)
+
+
+def test_double_orders_across_files_and_restarts(spark, scratch_dir):
+    """Made-up orders: the second line of an order lands in another file, in a later run; a file lands twice."""
+    order = "2024-03-01T10:00:00 ann 10.0.0.1 books atlas 30"
+    found = []
+    for file, line in [("a", order), ("a", order), ("b", order.replace("10.0.0.1", "10.0.0.01")), ("c", order + "1")]:
+        rows = spark.createDataFrame([(file, 1, line)], "file string, line_no long, line string")
+        rows.write.mode("append").parquet(os.path.join(scratch_dir, "timed_purchases.parquet"))
+        result = jobs.streaming_double_orders(spark, scratch_dir, os.path.join(scratch_dir, "state"))
+        found.append([(r.user_id, r.lines, r.excess) for r in result.collect()])
+    assert found == [[], [], [("ann", 2, 30)], [("ann", 2, 30)]]
+
+
 def test_default_stream_reads_whole_table(spark, sf_small):
     got = sorted(spark_rows(jobs.streaming_province_hits(spark, sf_small)))
     assert got == sorted(spark_rows(geo.province_hits_report(spark, sf_small)))
