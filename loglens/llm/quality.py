@@ -257,10 +257,11 @@ def with_verdict(
 def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged.
 
-    The texts are read twice, once for the cutoffs and once to filter, and
-    never shuffled.  An empty table gives an empty table.
+    Each text is measured once and stored with its measures, which takes a
+    copy of ``docs`` on disk; texts are never shuffled.  An empty table
+    gives an empty table.
     """
-    whole = with_measures(docs.select(F.struct("*").alias("doc")), f"doc.{text}")
-    measured = stored(whole.select(f"doc.{key}", F.col(f"doc.{stratum}").alias("stratum"), "measures"), "quality-measures")
+    whole = stored(with_measures(docs.select(F.struct("*").alias("doc")), f"doc.{text}"), "quality-measures")
+    measured = whole.select(f"doc.{key}", F.col(f"doc.{stratum}").alias("stratum"), "measures")
     cutoffs = stored(certified_cutoffs(measured, labels, "stratum", key), "quality-cutoffs")
     return with_verdict(whole, cutoffs, f"doc.{stratum}").where("kept").select("doc.*")
