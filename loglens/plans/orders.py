@@ -8,6 +8,7 @@ located with the accepted IP rules exactly like access hits.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -235,3 +236,29 @@ def products_bought_together(spark: SparkSession, tables_dir: str, n: int = 5) -
     buyers = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
     share = (F.col("common_buyers") / F.col("buyers")).alias("share")
     return top.join(buyers, "product").select("product", F.col("rank").cast("int"), "companion", "common_buyers", share)
+
+
+def frequent_sets(baskets: DataFrame, least: int, size: int = 1) -> DataFrame:
+    """Sets of ``size`` or more products that occur together in at least ``least`` baskets, with their ``buyers``.
+
+    ``baskets`` has one row per buyer and product bought.  Products with
+    too few buyers cannot be part of a set and are left out first.
+    """
+    common = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).select("product")
+    items = durable(baskets.join(common, "product").groupBy("user_id").agg(F.collect_set("product").alias("items")))
+    # Spark rounds the share times the number of baskets up; the half keeps that from passing ``least``.
+    share = (least - 0.5) / max(items.count(), least)
+    sets = FPGrowth(itemsCol="items", minSupport=share).fit(items).freqItemsets.where(F.size("items") >= size)
+    return sets.select(F.sort_array("items").alias("products"), F.col("freq").alias("buyers"))
+
+
+def frequent_baskets(spark: SparkSession, tables_dir: str, least_buyers: int = 10, least_percent: int = 1) -> DataFrame:
+    """Groups of three or more products that many of the same customers bought, for bundle offers.
+
+    They were bought by at least ``least_buyers`` and ``least_percent`` of
+    a hundred buyers, in one order or several.
+    """
+    baskets = durable(_orders(spark, tables_dir, ["user_id", "product"]).select("user_id", "product").distinct())
+    users = baskets.select("user_id").distinct().count()
+    sets = frequent_sets(baskets, max(least_buyers, -(-users * least_percent // 100)), size=3)
+    return sets.withColumn("share", F.col("buyers") / F.lit(users))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.operators.asof import last_event
+from loglens.operators.asof import last_event, with_previous
 from loglens.plans import campaigns, campaigns_sql, orders, partitions
 from tests.oracle import assert_same_rows
 
@@ -33,6 +33,13 @@ def test_last_event_over_hours(spark):
     assert found == {(1, "01 10"): None, (1, "05 00"): "c", (1, "01 11"): "a", (1, "01 12"): "c", (2, "05 00"): None}
 
 
+def test_previous_row_over_hours(spark):
+    rows = [("a", "2024-03-01 10:59:59", 1), ("a", "2024-03-01 10:59:59", 2), ("a", "2024-03-01 13:00:00", 3), ("b", "2024-03-01 14:00:00", 4), (None, "2024-03-01 14:00:00", 5), (None, "2024-03-02 14:00:00", 6)]
+    timed = spark.createDataFrame(rows, "k string, t string, n int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    found = {r.n: r.previous and r.previous.n for r in with_previous(timed, "k", ["t", "n"], ["n"]).collect()}
+    assert found == {1: None, 2: 1, 3: 2, 4: None, 5: None, 6: 5}
+
+
 def test_receipts_agree_with_the_sink(spark, sf_mid):
     count, revenue = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from loglens.plans import demos, game, geo, models, partitions, versions
+from loglens.plans import campaigns, demos, game, geo, models, orders, partitions, versions, warehouse
 from loglens.streaming import jobs as streams
 
 
@@ -28,7 +28,12 @@ JOBS = [
     game.shared_ip_player_groups,
     game.retention_curve,
     game.player_sessions,
+    streams.streaming_double_orders,
     versions.latest_app_versions_merge,
+    versions.app_version_history,
+    campaigns.impossible_travel_orders,
+    orders.frequent_baskets,
+    warehouse.log_warehouse_load,
     demos.products_by_price,
     demos.zip_rows_by_position,
     geo.province_hits_report,

@@ -75,3 +75,35 @@ def test_orders_by_hand(spark, scratch_dir):
     assert profiles["u3"] == (1, 10, "unknown", "c1", [])
     together = {tuple(r) for r in orders.products_bought_together(spark, scratch_dir).collect()}
     assert together == {("cup", 1, "pen", 1, 0.5), ("pen", 1, "cup", 1, 1.0)}
+
+
+def _plain_sets(baskets, least):
+    """Every set of three or more products in ``least`` baskets, grown by one product at a time."""
+    found, level = {}, {(p,) for b in baskets.values() for p in b}
+    while level:
+        counts = {s: sum(b.issuperset(s) for b in baskets.values()) for s in level}
+        level = {s for s, n in counts.items() if n >= least}
+        found |= {s: counts[s] for s in level if len(s) >= 3}
+        singles = {s[-1] for s in level}
+        level = {(*s, p) for s in level for p in singles if p > s[-1]}
+    return found
+
+
+def test_frequent_sets_equal_plain_search(spark):
+    """Made-up baskets: three groups of buyers share four, three and two products; one buyer has them all."""
+    groups = [("abcd", 6), ("cde", 5), ("xy", 9), ("abcdexyz", 1)]
+    baskets = {f"{products}{n}": set(products) for products, times in groups for n in range(times)}
+    rows = spark.createDataFrame([(u, p) for u, b in baskets.items() for p in b], "user_id string, product string")
+    for least in (1, 6, 7, 30):
+        got = {tuple(r.products): r.buyers for r in orders.frequent_sets(rows, least, 3).collect()}
+        assert got == _plain_sets(baskets, least)
+
+
+def test_frequent_baskets_of_all_orders(spark, sf_small):
+    baskets = {}
+    for row in orders.load_purchases(spark, sf_small).select("user_id", "product").distinct().collect():
+        baskets.setdefault(row.user_id, set()).add(row.product)
+    want = _plain_sets(baskets, max(2, -(-len(baskets) * 3 // 100)))
+    got = orders.frequent_baskets(spark, sf_small, least_buyers=2, least_percent=3).collect()
+    assert {tuple(r.products): r.buyers for r in got} == want
+    assert all(r.share == r.buyers / len(baskets) for r in got)
