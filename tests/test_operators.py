@@ -101,3 +101,23 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert all(got[f"e{i:03d}"] == ("e000", 200) for i in range(200))
     assert all(got[f"f{i:02d}"] == ("f00", 50) for i in range(50))
     assert got["z"] == ("z", 1)
+
+
+def test_components_store_settled_entities_once(spark, monkeypatch):
+    from loglens.operators import graph
+
+    stored, durable = [], graph.durable
+
+    def counted(df):
+        kept = durable(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "durable", counted)
+    # A chain that takes several rounds, beside many entities that share nothing.
+    lone, chain = 4000, 100
+    edges = spark.range(lone).selectExpr("concat('z', id) name", "concat('own', id) ip")
+    linked = spark.range(chain).selectExpr("concat('e', 1000 + id) name", "explode(array(concat('v', id), concat('v', id + 1))) ip")
+    groups = graph.connected_components(edges.union(linked), "name", "ip").groupBy("component_size").count().collect()
+    assert {(r.component_size, r["count"]) for r in groups} == {(1, lone), (chain, chain)}
+    assert sum(stored) < 5 * lone
