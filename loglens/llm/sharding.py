@@ -64,7 +64,7 @@ def write_shards(
     rows = shuffled.select("bucket", F.posexplode("rows").alias("position", "r"))
     rows.select(
         F.floor(F.col("bucket") / buckets).cast("int").alias("shard"), "bucket", "position", "r.record"
-    ).write.partitionBy("shard").parquet(path)
+    ).write.partitionBy("shard").parquet(path, compression="zstd")
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -37,11 +37,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back.
 
     Cuts lineage, so later steps survive lost executors without repeating
-    the work, and several steps can read the result.
+    the work, and several steps can read the result.  These tables stay on
+    disk while later steps run, so they are packed more tightly than
+    Spark's default, which takes a third less room for text.
     """
     spark = df.sparkSession
     path = new_output_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

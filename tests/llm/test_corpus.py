@@ -10,6 +10,7 @@ import re
 import zlib
 from math import comb
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from loglens.llm import (
     secrets,
     sharding,
     simhash,
+    texts,
     token_files,
 )
 from loglens.session import new_output_folder
@@ -257,6 +259,15 @@ def test_token_files_round_trip(spark, odd):
     assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
 
 
+def test_stored_texts_take_less_than_half_their_size(spark):
+    draw = np.random.default_rng(0)
+    words = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), n)) for n in draw.integers(3, 10, 2000)]
+    docs = [(i, " ".join(draw.choice(words, 500))) for i in range(300)]
+    kept = texts.stored(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), "test-texts")
+    files = sum(os.path.getsize(unquote(urlparse(f).path)) for f in kept.inputFiles())
+    assert kept.count() == 300 and 2 * files < sum(len(text) for _, text in docs)
+
+
 def test_shards_are_gapless_and_grow_by_one(spark):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("text "), 9).alias("text"))
     path = new_output_folder(spark, "test-shards")
