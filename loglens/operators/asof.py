@@ -18,12 +18,18 @@ def last_event(facts: DataFrame, events: DataFrame, key: str, time: str, at: str
     Both sides meet in windows of one key and hour, so that a key with a
     large share of all events is spread over many tasks.  What was last
     before an hour comes from a summary of one row per key and hour.
+
+    Events of keys without facts are dropped first.  They stream past the
+    hashed keys of the facts, because a sort would hold all events of a
+    frequent key in the memory of one task.  The others are dealt by key
+    and hour before anything sorts them.
     """
     rest = [c for c in events.columns if c not in (key, time)]
-    wanted = events.join(facts.select(key).distinct(), key, "left_semi")
-    event = wanted.select(key, full_hour(F.col(time)).alias("_hour"), F.col(time).alias("_at"), F.struct(time, *rest).alias("_event"))
+    wanted = events.join(facts.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
+    event = wanted.select(key, full_hour(F.col(time)).alias("_hour"), F.struct(time, *rest).alias("_event")).repartition(key, "_hour")
+    event = event.withColumn("_at", F.col(f"_event.{time}"))
     fact = facts.select(key, full_hour(F.col(at)).alias("_hour"), F.col(at).alias("_at"), F.struct(*facts.columns).alias("_fact"))
-    both = event.unionByName(fact, allowMissingColumns=True)
+    both = event.unionByName(fact.repartition(key, "_hour"), allowMissingColumns=True)
 
     so_far = Window.partitionBy(key, "_hour").orderBy("_at", F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     met = both.withColumn("_same_hour", F.max("_event").over(so_far)).where(F.col("_fact").isNotNull())

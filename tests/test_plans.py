@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from loglens.plans import ads, game, geo, orders, versions, visits
+from loglens.plans import ads, campaigns, game, geo, orders, versions, visits
 from tests.oracle import spark_rows
 
 RANGE_JOBS = [geo.hit_province_lookup, geo.hits_range_join, geo.province_hits_sql, geo.top_hosts_by_province, orders.province_revenue]
@@ -32,6 +32,17 @@ def test_repeated_lines_are_dropped_without_sorting(spark, sf_small):
     assert "SortAggregate" not in _plan(geo.hit_province_lookup(spark, sf_small))
 
 
+def test_last_hits_are_dealt_by_hour_before_sorting(spark, sf_small):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(campaigns.purchase_last_hit(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # A sort by address alone holds all hits of a frequent address in one task.
+    assert re.search(r"ShuffledHashJoin .*LeftSemi", plan) and not re.search(r"SortMergeJoin .*LeftSemi", plan)
+
+
 @pytest.mark.parametrize("job", [game.retention_curve, versions.version_span, game.approx_daily_active_players], ids=lambda j: j.__name__)
 def test_jobs_that_repeats_cannot_change_shuffle_no_lines(spark, sf_small, job):
     assert not re.search(r"hashpartitioning\([^)]*line_no", _plan(job(spark, sf_small)))
