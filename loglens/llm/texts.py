Match words by what they hold in op7_license_labels

Symptom: Finding license notices took 418 CPU seconds per GB of documents, nearly all of it in the stage that splits texts into words.
Evidence: Counting words with the old pattern took 19.7 s on 0.1 GB; with a class that lists digits, letters and all beyond ASCII it took 3.3 s. Java tests each character against a negated set of ranges much more slowly.
Fix: The word pattern lists the characters of a word instead of those between words. It matches the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 509 -> 463 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3182 -> 2231 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 68 -> 48 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 285 -> 280 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,7 +12,8 @@ from loglens.session import new_output_folder
 #: A word of running text: anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 #: A word without punctuation, for text whose A-Z are in lower case: digits, letters and all non-ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: It lists what a word holds: Java tests a character against "none of these ranges" many times slower.
+PLAIN_WORD = "[0-9a-z\u0080-\U0010FFFF]+"
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROW = "_row"

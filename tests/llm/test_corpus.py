@@ -161,6 +161,14 @@ def test_fixed_patterns_match_their_plain_form(spark):
     assert spans[2] == [(0, 19, "card")] and spans[3] == [(0, 16, "phone")]
 
 
+def test_words_hold_digits_letters_and_all_beyond_ascii(spark):
+    characters = [chr(i) for i in (*range(0x250), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF)]
+    kept = [c for c in characters if c > "\x7f" or c in "0123456789abcdefghijklmnopqrstuvwxyz"]
+    assert [c for c in characters if re.fullmatch(texts.PLAIN_WORD, c)] == kept
+    line = spark.createDataFrame([("|".join(characters),)], "text string")
+    assert line.select(texts.words_of(F.col("text"), texts.PLAIN_WORD)).first()[0] == kept
+
+
 def test_license_notices_and_phrases(spark):
     rows = [(1, "Licensed under CC BY-NC 4.0."), (2, "the MIT License, the mit license"), (3, "a driving license")]
     found = {r.doc_id: r for r in licenses.license_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
