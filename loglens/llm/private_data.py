Search texts with less processor time in op6_private_data

Symptom: Finding personal data took 790 JVM CPU seconds on 0.5 GB of documents, over half of it to count where contexts stand and most of the rest to try patterns.
Evidence: Context hashes were worked out by functions of array elements, which Spark interprets for each word. The patterns for addresses and identifiers looked around themselves at each word of texts that hold no @ or digit.
Fix: Words become rows with the next words beside them, so Spark compiles the hashing. Texts without what a pattern needs are not searched by it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 863 -> 477 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6453 -> 2759 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.37 GB, longest task 80 -> 32 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 422 -> 335 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -29,6 +29,8 @@ PATTERNS = {
 TOKEN = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]++"
 LEARNED = "learned"
 KINDS = [*PATTERNS, LEARNED]
+#: What every match holds.  A text without it is not searched by the pattern, which would look around itself at each word.
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", LEARNED: "[0-9]"}
 #: Numbers of words before an identifier that form its contexts.
 CONTEXTS = (1, 2, 3)
 #: Matches of a text whose places are worked out together.
@@ -86,8 +88,9 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
             F.sequence(part * PART, F.least(part * PART + PART, F.size(found)) - 1), start, step, lambda a: a["spans"]
         )
 
+    every = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        F.when(text.rlike(HINTS[kind]), every) if kind in HINTS else every,
         lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: place(found, gaps))).otherwise(
             F.array().cast(f"array<{SPAN}>")
         ),
@@ -164,13 +167,11 @@ def contexts_of(before: Column) -> Column:
 def context_places(texts: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
     """How often each of ``contexts`` stands in ``texts``, as rows of ``context`` and ``places``."""
 
-    def every(w: Column) -> Column:
-        def starting(i: Column) -> Column:
-            return F.array(*[context_hash(w, i, n) for n in CONTEXTS])
-
-        return F.when(F.size(w) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), starting)))
-
-    found = texts.select(F.explode(let(context_words(F.col(text)), every)).alias("context"))
+    # One row per word, with the words after it beside it: Spark compiles the hashing of columns, but not that of array elements.
+    words = texts.select(context_words(F.col(text)).alias("words"))
+    following = [F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(max(CONTEXTS))]
+    starts = words.select(F.inline(F.arrays_zip(*following)))
+    found = starts.select(F.explode(F.array(*[F.xxhash64(F.lit(n), *starts.columns[:n]) for n in CONTEXTS])).alias("context"))
     return found.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("places"))
 
 

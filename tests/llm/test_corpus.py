@@ -161,6 +161,29 @@ def test_fixed_patterns_match_their_plain_form(spark):
     assert spans[2] == [(0, 19, "card")] and spans[3] == [(0, 16, "phone")]
 
 
+def test_texts_without_the_hint_of_a_kind_hold_no_match():
+    found = {"email": "a.b+c@d-e.org", "ip": "999.1.1.1", private_data.LEARNED: "-x-4"}  # made up for the test
+    for kind, hint in private_data.HINTS.items():
+        pattern = private_data.PATTERNS.get(kind, private_data.TOKEN)
+        assert re.search(hint, found[kind]) and re.search(pattern.replace(r"\G|", ""), found[kind])
+        assert not re.search(pattern.replace(r"\G|", ""), re.sub(hint, " ", found[kind]))
+
+
+def test_places_of_contexts_are_counted_in_compiled_code(spark):
+    rows = ["", None, "?!", "Call", "call ME, at 17 é", "Call me at 99 É call", "call me"]
+    words = [re.findall("[0-9a-z\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda c: c[0].lower(), re.sub("[1-9]", "0", t or ""))) for t in rows]
+    every = [tuple(w[i : i + n]) for w in words for i in range(len(w)) for n in private_data.CONTEXTS if i + n <= len(w)]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    wanted = spark.createDataFrame([(list(c),) for c in set(every)], "words array<string>")
+    hashed = F.coalesce(*[F.when(F.size("words") == n, private_data.context_hash(F.col("words"), F.lit(0), n)) for n in private_data.CONTEXTS])
+    contexts = wanted.select("words", hashed.alias("context"))
+    places = private_data.context_places(docs, "text", contexts.select("context"))
+    counted = {tuple(r["words"]): r["places"] for r in contexts.join(places, "context").collect()}
+    assert counted == {c: every.count(c) for c in set(every)}
+    # Spark interprets functions of array elements for each element.
+    assert "lambda" not in places._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_words_hold_digits_letters_and_all_beyond_ascii(spark):
     characters = [chr(i) for i in (*range(0x250), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF)]
     kept = [c for c in characters if c > "\x7f" or c in "0123456789abcdefghijklmnopqrstuvwxyz"]
